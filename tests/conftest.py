@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from boardtape.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import AS_IF_LARGE, configured, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -32,3 +33,24 @@ def tiny() -> str:
 @pytest.fixture(scope="session")
 def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield

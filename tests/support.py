@@ -4,14 +4,18 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtape.plans.catalog import sql_statement
+from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import INPUTS, Table
 
 ARROW_TYPES = {
@@ -85,7 +89,8 @@ def records(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     found = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row.values()) for row in found), key=_order)
+    tuples = (tuple(row.values()) for row in found)
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -117,6 +122,27 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at_step(number: int, published: bool = False) -> Iterator[None]:
+    """Stop the block in its n-th step, with all data written, just before or after publishing."""
+    publish, calls = Warehouse._publish, count(1)
+
+    def publish_or_stop(warehouse: Warehouse) -> None:
+        stop = next(calls) == number
+        if published or not stop:
+            publish(warehouse)
+        if stop:
+            raise Stopped("stopped by the test")
+
+    with patch.object(Warehouse, "_publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _order(row: tuple) -> tuple:
     """Exact values first, so that noise in the floats cannot misalign two results."""
     floats = [round(value, 7) for value in row if isinstance(value, float)]
