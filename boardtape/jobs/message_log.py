@@ -78,8 +78,8 @@ def enrich_messages(warehouse: Warehouse, run_time: datetime) -> None:
         payloads = _parsed_payloads(warehouse)
         warehouse.append_unseen(REJECTED_PAYLOADS, payloads.where("outcome = 'malformed'"))
         patches = materialize(message_log.latest_patches(warehouse.read(MESSAGES), payloads, run_time))
-        add_boards(warehouse, patches.select("patch.board_code"), run_time)
-        warehouse.merge(MESSAGES, message_log.apply_patches(patches))
+        add_boards(warehouse, message_log.named_boards(patches))
+        warehouse.merge(MESSAGES, message_log.apply_patches(patches), superseded=patches)
 
 
 def register_boards(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -87,13 +87,13 @@ def register_boards(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     with warehouse.step():
         payloads = _parsed_payloads(warehouse)
         patches = message_log.latest_patches(warehouse.read(MESSAGES), payloads, run_time)
-        return add_boards(warehouse, patches.select("patch.board_code"), run_time)
+        return add_boards(warehouse, message_log.named_boards(patches))
 
 
-def add_boards(warehouse: Warehouse, seen: DataFrame, run_time: datetime) -> DataFrame:
-    """Append a symbols row for each unknown ``board_code`` in ``seen``, and return those rows."""
+def add_boards(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
+    """Append a symbols row for each sighted board that is unknown, and return those rows."""
     with warehouse.step():
-        return warehouse.append(SYMBOLS, symbols.new_boards(warehouse.read(SYMBOLS), seen, run_time))
+        return warehouse.append(SYMBOLS, symbols.new_boards(warehouse.read(SYMBOLS), sightings))
 
 
 def fill_missing_sentiment(warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -28,7 +28,7 @@ def preview_daily_table(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     messages = update_rows(messages, message_log.apply_patches(patches), ["message_id"])
 
     boards = read(tables.SYMBOLS)
-    boards = boards.unionByName(symbols.new_boards(boards, patches.select("patch.board_code"), run_time))
+    boards = boards.unionByName(symbols.new_boards(boards, message_log.named_boards(patches)))
     boards = materialize(symbols.resolve_tickers(boards, read(tables.PAGE_CAPTURES), run_time))
 
     history, run_date = read(tables.PRICE_BARS), run_time.astimezone(UTC).date()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardtape.functions.text import distinct_words
 
 # Hashing the words fixes the size of the model, however large the vocabulary grows.
-WORD_SLOTS = 1 << 17
+WORD_SLOTS = 1 << 15
 
 
 def with_roles(texts: DataFrame, messages: DataFrame, test_from: datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 Progress is materialized between passes, so plans stay short and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from boardtape.operators.layout import lookup
@@ -11,6 +11,12 @@ from boardtape.sources.scratch import materialize
 
 STEPS_PER_PASS = 6
 
+_PASS_MEASURES = (
+    "sum(score) AS total",
+    "sum(IF(outflow = 0, score, 0)) AS stranded",
+    "sum(abs(score - before)) AS movement",
+)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Link every ``node`` to the lowest node of its component, its ``parent``; that one has no row.
@@ -44,32 +50,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
             (damping * F.col("weight") / F.col("outflow")).alias("share"),
         )
     )
-    scores = nodes.selectExpr("node", "outflow", "1D AS score", "0D AS before")
-    while True:
-        count, total, stranded = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(IF(outflow = 0, score, 0))"
-        ).first()
-        scores = scores.withColumn("score", F.col("score") / total)
-        if not count or scores.selectExpr("sum(abs(score - before))").first()[0] < tolerance:
-            return scores.select("node", "score")
+    count, dead_ends = nodes.selectExpr("count(*)", "count_if(outflow = 0)").first()
+    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
+    stranded, movement = dead_ends / max(count, 1), float(count)
+    while movement > tolerance:
         # What every node receives besides its links is held fixed during a pass. That leaves the
         # fixed point as it is and makes the whole pass a single plan.
-        even_share = (1 - damping + damping * stranded / total) / count
-        start = scores.select(
-            "node", "outflow", F.lit(even_share).alias("score"), F.col("score").alias("before")
-        )
+        even_share = (1 - damping + damping * stranded) / count
+        start = scores.selectExpr("node", f"{even_share!r}D AS score", "outflow", "score AS before")
         for _ in range(STEPS_PER_PASS):
             scores = _pass_on(scores, links, start)
-        scores = materialize(scores)
+        observation = Observation()
+        scores = materialize(scores.observe(observation, *map(F.expr, _PASS_MEASURES)))
+        sums = observation.get
+        scores = scores.withColumn("score", F.col("score") / sums["total"])
+        stranded, movement = sums["stranded"] / sums["total"], sums["movement"]
+    return scores.select("node", "score")
 
 
 def _pass_on(scores: DataFrame, links: DataFrame, start: DataFrame) -> DataFrame:
-    passed = links.join(scores, "node").selectExpr("destination AS node", "score * share AS score")
-    return (
-        start.unionByName(passed, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("outflow", "score", "before")))
-    )
+    passed = scores.join(links, "node").selectExpr("destination", "score * share", "NULL", "NULL")
+    return start.union(passed).groupBy("node").sum(*start.columns[1:]).toDF(*start.columns)
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

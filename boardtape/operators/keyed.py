@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardtape.operators.layout import lookup
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -22,19 +24,22 @@ def greatest_per_key(
     return best.selectExpr(*columns, *([f"_rows AS {count_as}"] if count_as else []))
 
 
-def update_rows(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update_rows(
+    rows: DataFrame, updates: DataFrame, keys: list[str], row_id: str | None = None
+) -> DataFrame:
     """Overwrite the columns that ``updates`` has, even with null, on rows with a matching key.
 
-    ``updates`` holds each key once. No row is added or lost.
+    ``updates`` holds each key once, so no row is added or lost. Where many of ``rows`` can share a
+    key, name a ``row_id`` to spread them by.
     """
     changed = [name for name in updates.columns if name not in keys]
-    boxed = updates.select(*keys, F.struct(*changed).alias("_update"))
-    update = F.col("_update")
-    matched = update.isNotNull()
-    return (
-        rows.join(boxed, list(keys), "left")
-        .withColumns({name: F.when(matched, update[name]).otherwise(F.col(name)) for name in changed})
-        .select(*rows.columns)
+    boxed = updates.select(*keys, F.struct(*changed).alias("_new"))
+    joined = lookup(rows, boxed, keys, row_id, "left") if row_id else rows.join(boxed, keys, "left")
+    return joined.selectExpr(
+        *(
+            f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in changed else name
+            for name in rows.columns
+        )
     )
 
 

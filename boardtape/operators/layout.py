@@ -5,8 +5,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEYS = 1_000
-HOT_KEY_SALTS = 256
+# Any key that is not among this many most frequent holds under half a percent of the rows.
+HOT_KEYS = 200
+MIN_HOT_ROWS = 50
+HOT_KEY_SALTS = 1_024
 STREAM_SALTS = 16
 
 
@@ -30,26 +32,31 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast ``rows`` in a join, by their size and the session's limit."""
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: list[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join for ``rows`` in which a few keys may dominate.
+    """An inner or left join for ``rows`` in which a few keys, or null, may dominate.
 
-    A dimension under the session's broadcast limit needs no help. Otherwise the rows of the most
-    frequent keys are dealt over many tasks by a hash of ``row_id``, and just those keys are repeated
-    in the dimension. A stream cannot be counted beforehand, so there all keys are, but fewer times.
+    A dimension small enough to broadcast needs no help. Otherwise the rows of the most frequent keys
+    are dealt over many tasks by a hash of ``row_id``, and just those keys are repeated in the
+    dimension. A stream cannot be counted beforehand, so there all keys are, but fewer times.
     """
-    settings = _sql_settings(rows)
-    if _estimated_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
-    most = min(settings.defaultNumShufflePartitions(), STREAM_SALTS if rows.isStreaming else HOT_KEY_SALTS)
+    useful = 4 * _sql_settings(rows).defaultNumShufflePartitions()
     if rows.isStreaming:
-        salts = F.lit(most)
+        salts = F.lit(min(useful, STREAM_SALTS))
     else:
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("_hot"))
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_hot")).where(F.col("_hot") >= MIN_HOT_ROWS)
         hottest = F.broadcast(counts.orderBy(F.desc("_hot"), *keys).limit(HOT_KEYS))
         rows, dimension = (side.join(hottest, keys, "left") for side in (rows, dimension))
-        salts = F.when(F.col("_hot") > 1, most).otherwise(1)
+        crowded = " OR ".join(["_hot IS NOT NULL", *(f"{key} IS NULL" for key in keys)])
+        salts = F.expr(f"IF({crowded}, {min(useful, HOT_KEY_SALTS)}, 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt", "_hot")

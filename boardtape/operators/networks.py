@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boardtape.functions.text import cashtags
 from boardtape.operators.graphs import connected_components, pagerank
-from boardtape.operators.layout import lookup
+from boardtape.operators.layout import lookup, shared
 from boardtape.sources.scratch import materialize
 
 
@@ -46,15 +46,15 @@ def ticker_mentions(texts: DataFrame, messages: DataFrame, symbols: DataFrame, *
     tags = texts.where(F.col("body").contains("$")).select(
         "message_id", F.explode(cashtags("body")).alias("to_ticker")
     )
-    per_board = (
+    per_board = shared(
         tags.join(messages, "message_id")
         .groupBy("board_code", "to_ticker", *by)
         .agg(F.count("*").alias("mentions"))
     )
+    known = lookup(per_board, symbols.selectExpr("ticker AS to_ticker").distinct(), ["to_ticker"], "board_code")
     return (
-        per_board.join(symbols.selectExpr("board_code", "ticker AS from_ticker"), "board_code")
+        lookup(known, symbols.selectExpr("board_code", "ticker AS from_ticker"), ["board_code"], "to_ticker")
         .where("from_ticker != to_ticker")
-        .join(symbols.selectExpr("ticker AS to_ticker").distinct(), "to_ticker", "left_semi")
         .groupBy("from_ticker", "to_ticker", *by)
         .agg(F.sum("mentions").alias("mentions"))
     )

@@ -24,29 +24,26 @@ def in_even_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, weight: Column
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
 ) -> DataFrame:
-    """Add the group's ``total`` weight, and the weight of the rows ``ahead`` in a unique order."""
+    """Add each weight's sum over the group, ``<weight>_total``, and over earlier rows, ``<weight>_ahead``."""
     block_keys = [*keys, BLOCK]
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*block_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         rows.groupBy(*block_keys)
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(*(F.sum(name).alias(name) for name in weights))
         .select(
             *block_keys,
-            F.zeroifnull(F.sum("_weight").over(earlier_blocks)).alias("_offset"),
-            F.sum("_weight").over(group).alias("total"),
+            *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"{name}_ahead") for name in weights),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in weights),
         )
     )
-    earlier_rows = (
-        Window.partitionBy(*block_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        rows.join(blocks, block_keys)
-        .withColumn("ahead", F.col("_offset") + F.zeroifnull(F.sum(weight).over(earlier_rows)))
-        .drop("_offset")
+    in_block = {f"{name}_ahead": F.zeroifnull(F.sum(name).over(earlier_rows)) for name in weights}
+    return rows.join(blocks, block_keys).withColumns(
+        {name: F.col(name) + amount for name, amount in in_block.items()}
     )
 
 
@@ -75,8 +72,7 @@ def with_neighbour(
     )
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value: its ``copies``, the rows ``ahead`` and the ``total``."""
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    blocked = in_even_blocks(counted, *keys, value)
-    return with_running_total(blocked, keys, value, F.col("copies")).drop(BLOCK)
+def accumulate(rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+    """``with_running_totals`` over even blocks; without keys, the whole table is one group."""
+    blocked = in_even_blocks(rows.withColumn("_table", F.lit(0)), *keys, order)
+    return with_running_totals(blocked, keys or ["_table"], order, weights).drop(BLOCK, "_table")

@@ -8,7 +8,7 @@ from boardtape.functions.markup import first_element
 from boardtape.functions.text import quote_link_fields
 from boardtape.operators.keyed import greatest_per_key
 from boardtape.operators.layout import lookup, shared
-from boardtape.operators.ordered import BLOCK, with_neighbour, with_running_total
+from boardtape.operators.ordered import BLOCK, with_neighbour, with_running_totals
 from boardtape.settings import (
     BOARD_URL_PREFIX,
     EXPECTED_NOTICE,
@@ -57,19 +57,19 @@ def link_periods(links: DataFrame) -> DataFrame:
             BLOCK, period_number("fetched_at", HOUR)
         )
     )
-    numbered = with_running_total(sightings, board, "fetched_at", F.lit(1))
+    numbered = with_running_totals(sightings.withColumn("seen", F.lit(1)), board, "fetched_at", ["seen"])
     starts = shared(
         with_neighbour(numbered, board, ["fetched_at"], pair)
         .where(~F.struct(*pair).eqNullSafe(F.col("neighbour")))
         .drop("neighbour")
     )
-    periods = with_neighbour(starts, board, ["fetched_at"], ["fetched_at", "ahead"], following=True)
+    periods = with_neighbour(starts, board, ["fetched_at"], ["fetched_at", "seen_ahead"], following=True)
     return periods.select(
         *board,
         F.col("fetched_at").alias("valid_from"),
         F.col("neighbour.fetched_at").alias("valid_to"),
         *pair,
-        (F.coalesce("neighbour.ahead", "total") - F.col("ahead")).alias("captures"),
+        (F.coalesce("neighbour.seen_ahead", "seen_total") - F.col("seen_ahead")).alias("captures"),
     )
 
 

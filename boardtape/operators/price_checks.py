@@ -21,8 +21,8 @@ BAR_FAULTS = {
 
 def date_spans(history: DataFrame) -> DataFrame:
     """Each ticker's first and latest day, its number of days, and how far it lags the table."""
-    spans = shared(prices.date_ranges(prices.trading_days(history)))
-    newest = spans.agg(F.max("latest_date")).scalar()
+    spans = prices.date_ranges(prices.trading_days(history))
+    newest = history.agg(F.max("date")).scalar()
     return spans.withColumn("days_behind", F.datediff(newest, "latest_date"))
 
 

@@ -1,8 +1,8 @@
 """Posts and their sentiment per ticker and day.
 
-Messages are reduced to sums and counts per board and day before anything is joined, so the busiest
-board costs a shuffle no more than any other. Those tallies add up over boards, days and batches;
-means are taken last.
+Messages are reduced to sums and counts per day before they reach a shuffle, so the busiest board
+weighs on it no more than any other. Those tallies add up over boards, days and batches; means are
+taken last.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boardtape.functions.dates import utc_date
 from boardtape.operators.keyed import union_batches
-from boardtape.operators.layout import shared
+from boardtape.operators.layout import fits_broadcast, lookup, shared
 from boardtape.operators.prices import TICKER_DAY, by_ticker
 from boardtape.operators.symbols import listed_symbols
 
@@ -37,16 +37,27 @@ def board_tickers(symbols: DataFrame) -> DataFrame:
     return listed_symbols(symbols).select("board_code", "ticker")
 
 
+def messages_with_ticker(messages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The counted messages one by one, each with its board's ticker."""
+    return lookup(messages, board_tickers(symbols), ["board_code"], "message_id")
+
+
 def board_tallies(messages: DataFrame, symbols: DataFrame, *by: str) -> DataFrame:
-    """Tallies per counted board, UTC day and further message columns, with the board's ticker."""
-    per_board = messages.groupBy("board_code", utc_date("message_date").alias("date"), *by).agg(
-        F.count("*").alias("posts"),
-        F.sum("sentiment_polarity").alias("polarity_sum"),
-        F.count("sentiment_polarity").alias("polarity_count"),
-        F.sum("sentiment_subjectivity").alias("subjectivity_sum"),
-        F.count("sentiment_subjectivity").alias("subjectivity_count"),
+    """The counted messages as partial tallies by ticker, UTC day and further columns, to be summed."""
+    tallies = messages.withColumn("date", utc_date("message_date")).selectExpr(
+        "board_code",
+        "date",
+        *by,
+        "1L AS posts",
+        "sentiment_polarity AS polarity_sum",
+        "bigint(sentiment_polarity IS NOT NULL) AS polarity_count",
+        "sentiment_subjectivity AS subjectivity_sum",
+        "bigint(sentiment_subjectivity IS NOT NULL) AS subjectivity_count",
     )
-    return per_board.join(board_tickers(symbols), "board_code")
+    tickers = board_tickers(symbols)
+    if not fits_broadcast(tickers):
+        tallies = tallies.groupBy("board_code", "date", *by).agg(*summed_tallies())
+    return tallies.join(tickers, "board_code").drop("board_code")
 
 
 def daily_tallies(messages: DataFrame, symbols: DataFrame) -> DataFrame:

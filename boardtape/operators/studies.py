@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from boardtape.functions.numbers import correlation, price_ratio
 from boardtape.operators.activity import PERCENTILE_ACCURACY
-from boardtape.operators.layout import lookup, shared
-from boardtape.operators.ordered import value_positions
+from boardtape.operators.layout import lookup
+from boardtape.operators.ordered import accumulate
 from boardtape.operators.prices import TICKER_DAY, by_ticker
 from boardtape.operators.sentiment import interleave_with_bars
 from boardtape.operators.splits import FEATURES
@@ -27,15 +27,19 @@ def target_by_rank(labelled: DataFrame) -> DataFrame:
         .otherwise("101+")
     )
     tone = F.when(polarity < 0, "negative").when(polarity > 0, "positive").otherwise("neutral")
-    cells = shared(
-        labelled.groupBy(band.alias("rank_band"), tone.alias("tone")).agg(
-            F.count("*").alias("ticker_days"),
-            F.avg("target").alias("mean_target"),
-            F.avg(is_price_run().cast("int")).alias("run_share"),
+    cells = labelled.groupBy(band.alias("rank_band"), tone.alias("tone")).agg(
+        F.count("*").alias("ticker_days"),
+        F.avg("target").alias("mean_target"),
+        F.avg(is_price_run().cast("int")).alias("run_share"),
+    )
+    # There are fifteen cells at most, so they can travel through the overall aggregate.
+    return (
+        cells.selectExpr(
+            "collect_list(struct(*)) AS cells", "sum(mean_target * ticker_days) / sum(ticker_days) AS overall"
         )
+        .selectExpr("inline(cells)", "overall")
+        .selectExpr(*cells.columns, "try_divide(mean_target, overall) AS lift")
     )
-    overall = cells.selectExpr("sum(mean_target * ticker_days) / sum(ticker_days)").scalar()
-    return cells.withColumn("lift", F.try_divide("mean_target", overall))
 
 
 def feature_quantiles(
@@ -62,23 +66,43 @@ def feature_quantiles(
 def feature_correlations(labelled: DataFrame) -> DataFrame:
     """The exact Pearson and Spearman correlation of each feature with the target."""
     numbers = materialize(labelled.selectExpr("target", *(f"double({name})" for name in FEATURES)))
-    pairs = numbers.unpivot("target", FEATURES, "feature", "value").where("value IS NOT NULL")
-    sides = pairs.unpivot("feature", ["value", "target"], "side", "number")
-    mean_ranks = value_positions(sides, ["feature", "side"], "number").withColumn(
-        "rank", F.expr("ahead + (copies + 1) / 2")
+    pearson = (
+        numbers.unpivot("target", FEATURES, "feature", "value")
+        .where("value IS NOT NULL")
+        .groupBy("feature")
+        .agg(F.count("*").alias("pairs"), correlation("value", "target").alias("pearson"))
     )
-    ranked = pairs
-    for side, other in (("value", "target"), ("target", "value")):
-        ranks = mean_ranks.where(F.col("side") == side).selectExpr(
-            "feature", f"number AS {side}", f"rank AS {side}_rank"
-        )
-        ranked = lookup(ranked, ranks, ["feature", side], other)
-    found = ranked.groupBy("feature").agg(
-        F.count("*").alias("pairs"),
-        correlation("value", "target").alias("pearson"),
-        correlation("value_rank", "target_rank").alias("spearman"),
+    return _for_each(pearson, "feature", FEATURES).join(_rank_correlations(numbers), "feature", "left")
+
+
+def _rank_correlations(numbers: DataFrame) -> DataFrame:
+    """Spearman's coefficient per feature. Only distinct values are ever sorted, never the rows.
+
+    The target is ranked once per feature, among the rows that have that feature. Its ranks are then
+    summed per distinct feature value, so the feature's own ranks need no join back to the rows.
+    """
+
+    def centred_rank(copies: str) -> str:
+        return f"{copies}_ahead + ({copies} - {copies}_total) / 2"
+
+    targets = numbers.groupBy("target").agg(*(F.count(name).alias(name) for name in FEATURES))
+    target_ranks = accumulate(targets, [], "target", FEATURES).selectExpr(
+        "target", *(f"{centred_rank(name)} AS {name}_y" for name in FEATURES)
+    )
+    per_feature = ", ".join(f"'{name}', {name}, {name}_y" for name in FEATURES)
+    per_value = (
+        lookup(numbers.withColumn("row", F.hash(*FEATURES)), target_ranks, ["target"], "row")
+        .selectExpr(f"stack({len(FEATURES)}, {per_feature}) AS (feature, value, y)")
+        .where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("copies"), F.sum("y").alias("y_sum"), F.expr("sum(y * y) AS y_squares"))
+    )
+    return (
+        accumulate(per_value, ["feature"], "value", ["copies"])
+        .withColumn("x", F.expr(centred_rank("copies")))
+        .groupBy("feature")
+        .agg(F.expr("try_divide(sum(x * y_sum), sqrt(sum(copies * x * x) * sum(y_squares))) AS spearman"))
     )
-    return _for_each(found, "feature", FEATURES)
 
 
 def posts_lead_lag(features: DataFrame, offsets: range = range(-5, 6)) -> DataFrame:
@@ -109,14 +133,15 @@ def event_study(
         .withColumnRenamed("bar_date", "date")
         .withColumn("nearby", _at_offsets("ohlc", offsets))
         .where("events > 0")
-        .selectExpr("ohlc", "inline(flatten(array_repeat(nearby, int(events))))")
+        .selectExpr("ohlc", "events", "inline(nearby)")
         .where("value IS NOT NULL")
-        .selectExpr("bar_offset", "value / ohlc - 1 AS gain")
+        .selectExpr("bar_offset", "events", "value / ohlc - 1 AS gain")
     )
+    counted = returns.groupBy("bar_offset", "gain").agg(F.sum("events").alias("copies"))
     # The one or two distinct values whose copies cover the middle of the sorted returns.
-    middle = "ahead <= total DIV 2 AND ahead + copies > (total - 1) DIV 2"
+    middle = "copies_ahead <= copies_total DIV 2 AND copies_ahead + copies > (copies_total - 1) DIV 2"
     return (
-        value_positions(returns, ["bar_offset"], "gain")
+        accumulate(counted, ["bar_offset"], "gain", ["copies"])
         .groupBy("bar_offset")
         .agg(
             F.sum("copies").alias("event_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardtape.functions.text import board_code_fields
 from boardtape.operators.keyed import assign_ids, greatest_per_key, highest, update_rows
 from boardtape.operators.layout import lookup
-from boardtape.operators.ordered import value_positions
+from boardtape.operators.ordered import accumulate
 from boardtape.operators.pages import board_captures, quote_links
 from boardtape.settings import BOARD_URL_PREFIX, OTC_EXCHANGE, QUOTE_LINK_ID
 from boardtape.tables import SYMBOLS
@@ -38,7 +38,7 @@ def ticker_universe(symbols: DataFrame, shards: int = SHARDS) -> DataFrame:
 def flag_unavailable(symbols: DataFrame, failures: DataFrame) -> DataFrame:
     """Clear ``price_data_available`` on every board of a ticker whose fetch failed."""
     failed = failures.select("ticker").distinct().withColumn("price_data_available", F.lit(False))
-    return update_rows(symbols, failed, ["ticker"])
+    return update_rows(symbols, failed, ["ticker"], row_id="symbol_id")
 
 
 def parse_board_codes(boards: DataFrame) -> DataFrame:
@@ -46,21 +46,17 @@ def parse_board_codes(boards: DataFrame) -> DataFrame:
     return boards.withColumns(board_code_fields(F.col("board_code")))
 
 
-def new_boards(symbols: DataFrame, seen: DataFrame, run_time: datetime) -> DataFrame:
-    """A symbols row, still without a ticker, for each ``board_code`` in ``seen`` that is unknown."""
+def new_boards(symbols: DataFrame, sightings: DataFrame) -> DataFrame:
+    """A symbols row, still without a ticker, for each unknown ``board_code``, as first ``seen_at``."""
     unknown = (
-        seen.select("board_code")
-        .where("board_code != ''")
-        .distinct()
+        sightings.where("board_code != ''")
+        .groupBy("board_code")
+        .agg(F.min("seen_at").alias("created_date"))
         .join(symbols, "board_code", "left_anti")
+        .withColumns({"status": F.lit("active"), "price_data_available": F.lit(True)})
     )
     numbered = assign_ids(unknown, "symbol_id", ["board_code"], above=highest(symbols, "symbol_id"))
-    defaults = {"status": "active", "price_data_available": True, "created_date": run_time}
-    return SYMBOLS.conform(
-        parse_board_codes(numbered).withColumns(
-            {name: F.lit(value) for name, value in defaults.items()}
-        )
-    )
+    return SYMBOLS.conform(parse_board_codes(numbered))
 
 
 def unresolved_boards(symbols: DataFrame, url_prefix: str = BOARD_URL_PREFIX) -> DataFrame:
@@ -72,8 +68,8 @@ def unresolved_boards(symbols: DataFrame, url_prefix: str = BOARD_URL_PREFIX) ->
         "created_date",
         F.coalesce(-F.unix_micros("created_date"), F.lit(undated_first)).alias("age"),
     )
-    positions = value_positions(boards.withColumn("queue", F.lit(0)), ["queue"], "age")
-    ranks = positions.select("age", (F.col("ahead") + 1).alias("queue_rank"))
+    ages = accumulate(boards.groupBy("age").agg(F.count("*").alias("boards")), [], "age", ["boards"])
+    ranks = ages.selectExpr("age", "boards_ahead + 1 AS queue_rank")
     return lookup(boards, ranks, ["age"], "board_code").drop("age")
 
 

@@ -19,6 +19,9 @@ class Folder:
         self._system.mkdirs(self._location)
         return self
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries, leaving out hidden and bookkeeping files."""
         if not self._system.exists(self._location):

@@ -21,28 +21,24 @@ _BAR_LINE = rf"\A{_DATE}(,{_PRICE}){{4}},{_VOLUME}\z"
 
 
 def parse_price_files(files: DataFrame) -> DataFrame:
-    """One row per data line of each ``body``, with the typed bar and whether it is ``valid``.
+    """``parse_price_lines`` for every line of each ``body``, with its ``line_number`` in the file."""
+    lines = files.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("line_number", "line"))
+    return parse_price_lines(lines.drop("body").withColumn("line_number", F.col("line_number") + 1))
 
-    Blank lines and headers are skipped wherever they stand. A valid line has a real date, four
-    plain decimal prices and a 64-bit volume; an empty or ``NaN`` number is null. The files' other
-    columns, the ``line`` and its ``line_number`` are kept so that a rejection can be traced.
+
+def parse_price_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed bar of each ``line`` and whether it is ``valid``; drop blank lines and headers.
+
+    A valid line has a real date, four plain decimal prices and a 64-bit volume. An empty or ``NaN``
+    number is allowed and gives null.
     """
-    file_columns = [name for name in files.columns if name != "body"]
-    lines = (
-        files.select(*file_columns, F.posexplode(F.split("body", r"\r?\n")).alias("place", "line"))
-        .where(~F.col("line").isin("", HEADER))
-        .withColumn("fields", F.when(F.col("line").rlike(_BAR_LINE), F.split("line", ",")))
-    )
     texts = {name: F.get("fields", place) for place, name in enumerate(FIELD_TYPES)}
     given = {name: ~text.isin("", "NaN") for name, text in texts.items()}
-    bars = lines.withColumns(
-        {name: F.when(given[name], texts[name].try_cast(kind)) for name, kind in FIELD_TYPES.items()}
-    )
-    valid = F.col("date").isNotNull() & (F.col("volume").isNotNull() | ~given["volume"])
-    return bars.select(
-        *file_columns,
-        (F.col("place") + 1).alias("line_number"),
-        "line",
-        valid.alias("valid"),
-        *FIELD_TYPES,
+    typed = {name: F.when(given[name], texts[name].try_cast(kind)) for name, kind in FIELD_TYPES.items()}
+    return (
+        lines.where(~F.col("line").isin("", HEADER))
+        .withColumn("fields", F.when(F.col("line").rlike(_BAR_LINE), F.split("line", ",")))
+        .withColumns(typed)
+        .withColumn("valid", F.col("date").isNotNull() & (F.col("volume").isNotNull() | ~given["volume"]))
+        .drop("fields")
     )

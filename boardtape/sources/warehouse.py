@@ -6,6 +6,7 @@ the folders now making up each table. Until then readers, and a restart, see the
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from threading import RLock
@@ -37,6 +38,7 @@ class Warehouse:
         self._given_source = Folder(spark, source).path if source else None
         self._lock = RLock()
         self._in_step = False
+        self._step_number = 0
         self._load()
 
     @classmethod
@@ -48,14 +50,18 @@ class Warehouse:
         """The table under its declared schema, skipping folders outside ``partitions``."""
         return self._scan(table, self._select(table, partitions))
 
-    def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The part of the table that could hold the given keys."""
-        return self.read(table, self._partitions_of(table, keys))
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions of the table to which the given rows belong."""
+        return self.read(table, self._partitions_of(table, rows))
 
     def partitions(self, table: Table) -> set[int]:
         """The partitions in which jobs have stored rows of the table."""
         return set(self._folders(table).values()) - {None}
 
+    def live_folders(self) -> list[str]:
+        """The folders that make up the tables now. Others hold old versions, for the owner to clear."""
+        return sorted(path for folders in self._tables.values() for path in folders)
+
     def holds(self, table: Table) -> bool:
         """Whether a job has written the table here."""
         return table.name in self._tables
@@ -97,17 +103,25 @@ class Warehouse:
     def merge(self, table: Table, rows: DataFrame, superseded: DataFrame | None = None) -> None:
         """Add ``rows`` and drop the stored rows that they supersede, by default those with their key.
 
-        Only partitions that lose a row are rewritten, so naming ``superseded`` pays when many of
-        the rows are known to be new. Both frames are read more than once: materialize costly ones.
+        Only partitions that lose a row are rewritten. Give the ``superseded`` rows if they lie in other
+        partitions than their successors, or if many of ``rows`` are known to be new. Both frames are
+        read more than once, so materialize costly ones.
         """
-        keys = (rows if superseded is None else superseded).select(*table.key)
+        superseded = rows if superseded is None else superseded
         with self.step():
-            touched = self._partitions_of(table, keys)
+            touched = self._partitions_of(table, superseded)
             stored = self.read(table, touched).alias("stored")
             same_key = F.expr(" AND ".join(f"stored.{name} <=> gone.{name}" for name in table.key))
-            kept = stored.join(keys.alias("gone"), same_key, "left_anti")
+            kept = stored.join(superseded.select(*table.key).alias("gone"), same_key, "left_anti")
             self.replace(table, kept.unionByName(table.conform(rows)), touched)
 
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite as one folder each partition that appends have spread over more than ``max_folders``."""
+        with self.step():
+            counts = Counter(self._folders(table).values())
+            if scattered := [partition for partition, count in counts.items() if count > max_folders]:
+                self.replace(table, self.read(table, scattered), scattered)
+
     @contextmanager
     def step(self) -> Iterator[None]:
         """Publish all writes and ``marks`` of the block together, or none if it fails."""
@@ -138,17 +152,22 @@ class Warehouse:
             return True
 
     def _load(self) -> None:
-        published = self._steps.names()
-        state = json.loads(self._steps.read_text(published[-1])) if published else {}
-        self._step_number = state.get("step", 0)
+        # Steps are numbered without gaps, so the latest is found without listing them all.
+        stride = 1
+        while stride:
+            if self._steps.has(f"{self._step_number + stride}.json"):
+                self._step_number += stride
+                stride *= 2
+            else:
+                stride //= 2
+        state = json.loads(self._steps.read_text(f"{self._step_number}.json")) if self._step_number else {}
         self._source = self._given_source or state.get("source", self.root)
         self._tables: dict[str, dict[str, int | None]] = state.get("tables", {})
         self.marks: dict[str, int | str] = state.get("marks", {})
 
     def _publish(self) -> None:
-        number = self._step_number + 1
-        state = {"step": number, "source": self._source, "marks": self.marks, "tables": self._tables}
-        self._steps.create_text(f"{number:012d}.json", json.dumps(state, indent=1))
+        state = {"source": self._source, "marks": self.marks, "tables": self._tables}
+        self._steps.create_text(f"{self._step_number + 1}.json", json.dumps(state, indent=1))
 
     def _folders(self, table: Table) -> dict[str, int | None]:
         """Each folder of the table with its partition, or None if it may hold rows of any."""
@@ -162,10 +181,10 @@ class Warehouse:
         wanted = {None, *partitions} if partitions else set()
         return [path for path, partition in self._folders(table).items() if partition in wanted]
 
-    def _partitions_of(self, table: Table, keys: DataFrame) -> list[int] | None:
+    def _partitions_of(self, table: Table, rows: DataFrame) -> list[int] | None:
         if not self.partitions(table):
             return None
-        return [row[0] for row in keys.selectExpr(table.partition).distinct().collect()]
+        return [row[0] for row in rows.selectExpr(table.partition).distinct().collect()]
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
@@ -177,9 +196,10 @@ class Warehouse:
         if table.partition is None:
             rows.write.parquet(path)
             return {path: None}
-        # Rebalancing splits a large partition over many tasks and spares small ones tiny files.
-        placed = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(path)
+        # Rebalancing splits a large partition over further tasks and spares small ones tiny files.
+        writer = F.expr(f"pmod(xxhash64({', '.join(table.key)}), {table.writers})")
+        placed = rows.withColumns({"part": F.expr(table.partition), "writer": writer})
+        placed.hint("rebalance", "part", "writer").drop("writer").write.partitionBy("part").parquet(path)
         names = Folder(self.spark, path).names()
         return {f"{path}/{name}": int(name.removeprefix("part=")) for name in names}
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from boardtape.jobs.message_log import add_boards, store_frontier
 from boardtape.operators import message_log
 from boardtape.operators.frontier import slot_moves
-from boardtape.operators.layout import lookup
 from boardtape.operators.parameters import stored_frontier
 from boardtape.settings import ACTIVE_MESSAGE
 from boardtape.sources.payloads import parse_payloads
@@ -60,21 +59,20 @@ def follow_messages(
     """
 
     def patch(batch: DataFrame) -> None:
-        warehouse.append(REJECTED_PAYLOADS, batch.where("outcome = 'malformed'"))
-        waiting = parse_payloads(warehouse.read(WAITING_PAYLOADS))
-        usable = batch.where("outcome = 'usable'").unionByName(waiting)
-        ids = usable.select("message_id").distinct()
-        logged = materialize(warehouse.read_around(MESSAGES, ids).join(ids, "message_id", "left_semi"))
-        states = logged.selectExpr("message_id", "status IS NULL AS pending")
-        placed = lookup(usable, states, ["message_id"], "payload", "left")
-        warehouse.replace(WAITING_PAYLOADS, placed.where("pending IS NULL"))
+        parsed = materialize(parse_payloads(batch.unionByName(warehouse.read(WAITING_PAYLOADS))))
+        warehouse.append(REJECTED_PAYLOADS, parsed.where("outcome = 'malformed'"))
 
-        applied = materialize(message_log.until_closed(usable).join(
-            states.where("pending"), "message_id", "left_semi"))
-        newest = applied.agg(F.max("fetched_at")).first()[0]
-        if newest:
-            add_boards(warehouse, applied, newest.astimezone(UTC))
-            patches = message_log.accumulated_patches(logged, applied)
-            warehouse.merge(MESSAGES, message_log.apply_patches(patches), superseded=applied)
+        usable = parsed.where("outcome = 'usable'")
+        pending_or_fetched = usable.selectExpr("message_id", "explode(array(NULL, '')) AS status")
+        nearby = warehouse.read_around(MESSAGES, pending_or_fetched)
+        addressed = materialize(message_log.addressees(nearby, usable))
+        judged = message_log.with_fate(usable, addressed)
+        warehouse.replace(WAITING_PAYLOADS, judged.where("fate = 'waiting'"))
 
-    return start_stream(parse_payloads(payloads), warehouse, "follow_messages", patch, every)
+        applied = judged.where("fate = 'applied'")
+        add_boards(warehouse, applied.selectExpr("board_code", "fetched_at AS seen_at"))
+        patched = message_log.apply_patches(message_log.accumulated_patches(addressed, applied))
+        pending = message_log.pending_messages(addressed)
+        warehouse.merge(MESSAGES, patched, superseded=pending)
+
+    return start_stream(payloads, warehouse, "follow_messages", patch, every)

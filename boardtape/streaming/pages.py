@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardtape.operators.keyed import greatest_per_key
 from boardtape.operators.pages import CAPTURE_ORDER, notice_changes, page_notices
+from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.streaming.runner import start_stream
 from boardtape.tables import LAST_NOTICES, NOTICE_CHANGES
@@ -15,8 +16,8 @@ def follow_notices(
 ) -> StreamingQuery:
     """Append an alert whenever a page's notice differs from its last. Captures arrive in order."""
 
-    def compare(notices: DataFrame) -> None:
-        remembered = warehouse.read(LAST_NOTICES)
+    def compare(batch: DataFrame) -> None:
+        notices, remembered = materialize(batch), warehouse.read(LAST_NOTICES)
         warehouse.append(NOTICE_CHANGES, notice_changes(notices, remembered))
         newest = greatest_per_key(remembered.unionByName(notices), ["url"], CAPTURE_ORDER)
         warehouse.replace(LAST_NOTICES, newest)

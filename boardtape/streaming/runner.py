@@ -1,6 +1,7 @@
 """Running a stream into a warehouse, with each micro-batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,9 @@ from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_inbox(spark: SparkSession, folder: str, table: Table, **options: object) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream of the table's rows."""
@@ -27,27 +31,41 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
+    aggregated: bool = False,
 ) -> StreamingQuery:
     """Apply a batch ``every`` so often; without an interval, take what has arrived and stop.
 
     A batch's writes are published together with its number, so one that Spark repeats after a
-    failure is recognised and changes nothing.
+    failure is recognised and changes nothing. Batches of ``aggregated`` rows hold the changed ones.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         def work() -> None:
-            apply_batch(materialize(batch, warehouse.spark))
+            # The changes of a running aggregate must be read only once, since that commits its state.
+            apply_batch(materialize(batch, warehouse.spark) if aggregated else batch)
 
-        if not warehouse.run_once(name, batch_id, work):
-            # Stateful operators upstream still have to see the batch to rebuild their state.
+        if not warehouse.run_once(name, batch_id, work) and aggregated:
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
+    writer = (
+        rows.writeStream.outputMode("update" if aggregated else "append")
         .foreachBatch(apply_once)
         .option("checkpointLocation", f"{stream_folder(warehouse, name)}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    with _state_on_disk(rows.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session names a state store, use RocksDB: the default holds all state on the heap."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardtape.operators.keyed import union_batches
-from boardtape.operators.layout import lookup
+from boardtape.operators.layout import lookup, shared
 from boardtape.operators.lexicon import score_sentiment
 from boardtape.operators.sentiment import SCORES
 from boardtape.settings import ACTIVE_MESSAGE
-from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.streaming.runner import start_stream
-from boardtape.tables import LEXICON, SCORED_MESSAGES, SYMBOLS, UNPAIRED_MESSAGES
+from boardtape.tables import LEXICON, MESSAGE_HALVES, SCORED_MESSAGES, SYMBOLS
 
 
 def publish_scored_messages(
@@ -21,22 +20,18 @@ def publish_scored_messages(
     """Append each live message once both its record and its text have arrived, with its ticker.
 
     Either half may wait for ever, and a stream-stream join without a time limit would hold every
-    text for good. Instead a text is scored on arrival, and only unpaired halves are kept.
+    text in its state for good. Instead a text is scored on arrival, and the narrow halves are appended
+    to a table of which a batch reads only its own id ranges.
     """
 
     def pair(batch: DataFrame) -> None:
         bodies = batch.where("is_text").select("message_id", "is_text", "body")
-        arrived = union_batches(batch.where("NOT is_text"), score_sentiment(bodies, warehouse.read(LEXICON)))
-        arrived = materialize(UNPAIRED_MESSAGES.conform(arrived))
-        halves = warehouse.read_around(UNPAIRED_MESSAGES, arrived).unionByName(arrived)
-        paired = halves.where("NOT is_text").drop(*SCORES).join(
-            halves.where("is_text").select("message_id", *SCORES), "message_id"
-        )
+        scored = score_sentiment(bodies, warehouse.read(LEXICON))
+        earlier = warehouse.read_around(MESSAGE_HALVES, batch)
+        arrived = warehouse.append(MESSAGE_HALVES, union_batches(batch.where("NOT is_text"), scored))
+        paired = _pairs(earlier.unionByName(arrived), arrived).unionByName(_pairs(arrived, earlier))
         tickers = warehouse.read(SYMBOLS).select("board_code", "ticker")
-        tagged = lookup(paired, tickers, ["board_code"], "message_id", "left")
-        published = warehouse.append(SCORED_MESSAGES, tagged)
-        unpaired = arrived.join(published, "message_id", "left_anti")
-        warehouse.merge(UNPAIRED_MESSAGES, unpaired, superseded=published)
+        warehouse.append(SCORED_MESSAGES, lookup(shared(paired), tickers, ["board_code"], "message_id", "left"))
 
     records = messages.where(F.col("status") == ACTIVE_MESSAGE)
     both = union_batches(
@@ -44,3 +39,8 @@ def publish_scored_messages(
         texts.selectExpr("message_id", "body", "true AS is_text"),
     )
     return start_stream(both, warehouse, "publish_scored_messages", pair, every)
+
+
+def _pairs(records: DataFrame, texts: DataFrame) -> DataFrame:
+    scores = texts.where("is_text").select("message_id", *SCORES)
+    return records.where("NOT is_text").drop(*SCORES).join(scores, "message_id")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardtape.functions.dates import DAY, utc_date
 from boardtape.operators import sentiment
-from boardtape.operators.layout import lookup
 from boardtape.operators.prices import TICKER_DAY
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
@@ -37,7 +36,7 @@ def windowed_sentiment(
     if lateness:
         dated = dated.withWatermark("message_date", lateness)
     return (
-        lookup(dated, sentiment.board_tickers(symbols), ["board_code"], "message_id")
+        sentiment.messages_with_ticker(dated, symbols)
         .groupBy("ticker", window)
         .agg(*(F.avg(name).alias(name) for name in sentiment.SCORES), F.count("*").alias("posts"))
     )
@@ -59,7 +58,7 @@ def follow_daily_sentiment(
     by_day = F.window("message_date", "1 day")
     totals = windowed_sentiment(messages, warehouse.read(SYMBOLS), by_day, lateness)
     daily = totals.withColumn("date", utc_date("window.start")).drop("window")
-    return start_stream(daily, warehouse, "follow_daily_sentiment", store, every, "update")
+    return start_stream(daily, warehouse, "follow_daily_sentiment", store, every, aggregated=True)
 
 
 def follow_buzz(
@@ -81,7 +80,7 @@ def follow_buzz(
     def store(updated: DataFrame) -> None:
         warehouse.merge(SLIDING_BUZZ, updated)
 
-    return start_stream(buzz, warehouse, "follow_buzz", store, every, "update")
+    return start_stream(buzz, warehouse, "follow_buzz", store, every, aggregated=True)
 
 
 def publish_closed_days(
@@ -104,11 +103,10 @@ def publish_closed_days(
             return
         is_late = arrival >= closing_time(utc_date("message_date"))
         resolved = warehouse.read(SYMBOLS).where("ticker IS NOT NULL")
-        tickers = sentiment.board_tickers(resolved)
-        warehouse.append(LATE_MESSAGES, lookup(batch.where(is_late), tickers, ["board_code"], "message_id"))
+        warehouse.append(LATE_MESSAGES, sentiment.messages_with_ticker(batch.where(is_late), resolved))
 
         tallies = materialize(
-            OPEN_DAYS.conform(sentiment.board_tallies(batch.where(~is_late), resolved))
+            sentiment.board_tallies(batch.where(~is_late), resolved)
             .unionByName(warehouse.read(OPEN_DAYS))
             .groupBy(*TICKER_DAY)
             .agg(*sentiment.summed_tallies())

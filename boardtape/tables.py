@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, columns and layout.
 
-    ``key`` identifies a row in merges. ``partition`` is an integer SQL expression over the key
-    that says which folder a row is stored in; a merge rewrites only the folders that it touches.
+    ``key`` identifies a row in merges. ``partition`` is an integer SQL expression that says which
+    folder a row is stored in; a merge rewrites only the folders that it touches. ``writers`` is the
+    number of tasks that share a partition even before it is large.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    writers: int = 2
 
     @property
     def types(self) -> dict[str, str]:
@@ -66,7 +68,9 @@ MESSAGES = Table(
     "message_id bigint, status string, board_code string, message_date timestamp, "
     f"{_SCORES}, updated_date timestamp",
     ("message_id",),
-    _ID_RANGE,
+    # Pending rows are kept apart, so that patching them never rewrites the fetched ones.
+    f"({_ID_RANGE}) * 2 + int(status IS NULL)",
+    writers=16,
 )
 SYMBOLS = Table(
     "symbols",
@@ -138,7 +142,7 @@ COMBINED_DATA = Table(
 )
 PENDING_IDS = Table("pending_ids", "message_id bigint")
 STAGED_BARS = Table(
-    "staged_bars", f"shard int, {PRICE_FEED.schema}, {_BAR_METRICS}", partition="shard"
+    "staged_bars", f"shard int, {PRICE_FEED.schema}, {_BAR_METRICS}", _TICKER_DAY, "shard", writers=8
 )
 PAGE_ALERTS = Table(
     "page_alerts",
@@ -207,11 +211,12 @@ NOTICE_CHANGES = Table(
     "notice_changes",
     "capture_id bigint, url string, fetched_at timestamp, previous_notice string, notice string",
 )
-UNPAIRED_MESSAGES = Table(
-    "unpaired_messages",
+MESSAGE_HALVES = Table(
+    "message_halves",
     f"message_id bigint, board_code string, message_date timestamp, {_SCORES}, is_text boolean",
     ("message_id",),
     _ID_RANGE,
+    writers=16,
 )
 SCORED_MESSAGES = Table(
     "scored_messages", f"message_id bigint, ticker string, message_date timestamp, {_SCORES}"
