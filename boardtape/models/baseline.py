@@ -42,13 +42,13 @@ def walk_forward_errors(daily: DataFrame, min_train_rows: int = 300) -> DataFram
 
 
 def watchlist(daily: DataFrame, model: LinearModel, size: int = 50) -> DataFrame:
-    """The priced tickers of the table's newest day that the model scores highest."""
+    """The priced tickers of the table's newest day that the model scores highest; none if untrained."""
     newest = daily.where(F.col("date") == daily.agg(F.max("date")).scalar()).where("ohlc > 0")
     return (
         with_inputs(newest)
         .select("ticker", "date", "posts", model.prediction().alias("score"))
         .orderBy(F.desc("score"), "ticker")
-        .limit(size)
+        .limit(size if model.train_rows else 0)
     )
 
 

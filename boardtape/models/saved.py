@@ -10,7 +10,7 @@ from boardtape.sources.warehouse import Warehouse
 def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
     """Save the model in a new folder and make it the current one of that name."""
     with warehouse.step():
-        path = f"{warehouse.root}/{name}/{uuid4().hex}"
+        path = f"{warehouse.root}/models/{name}/{uuid4().hex}"
         model.save(path)
         warehouse.marks[name] = path
 

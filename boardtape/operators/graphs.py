@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -88,7 +88,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its parents, to the lowest of those parents."""
     return (
-        edges.join(_lowest_parents(edges), "node")
+        lookup(edges, _lowest_parents(edges), ["node"], "parent")
         .selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )

@@ -51,7 +51,8 @@ def ticker_mentions(texts: DataFrame, messages: DataFrame, symbols: DataFrame, *
         .groupBy("board_code", "to_ticker", *by)
         .agg(F.count("*").alias("mentions"))
     )
-    known = lookup(per_board, symbols.selectExpr("ticker AS to_ticker").distinct(), ["to_ticker"], "board_code")
+    tickers = symbols.selectExpr("ticker AS to_ticker").distinct()
+    known = lookup(per_board, tickers, ["to_ticker"], "board_code")
     return (
         lookup(known, symbols.selectExpr("board_code", "ticker AS from_ticker"), ["board_code"], "to_ticker")
         .where("from_ticker != to_ticker")

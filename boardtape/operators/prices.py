@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from boardtape.operators.keyed import greatest_per_key, union_batches
 from boardtape.operators.layout import shared
+from boardtape.sources.scratch import materialize
 
 TICKER_DAY = ["ticker", "date"]
 PRICES = ["open", "high", "low", "close"]
@@ -147,17 +148,17 @@ def price_upserts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def due_bars(history: DataFrame, fresh: DataFrame) -> DataFrame:
     """The fresh bars, and the stored ones whose averages change, with up-to-date averages.
 
-    Each ticker is recomputed from ten bars before its earliest bar without averages, so holes filled
-    since the last load are covered too. ``action`` tells an ``insert`` from an ``update``.
+    Only the end of each series is recomputed, unless the ticker has a bar without averages, as after a
+    backfill. ``action`` tells an ``insert`` from an ``update``.
     """
-    fresh = shared(fresh)
-    unaveraged = history.where("two_wk_vol IS NULL").select(*fresh.columns).unionByName(fresh)
-    starts = shared(unaveraged.groupBy("ticker").agg(F.min("date").alias("due_from")))
-    stored = history.select(*fresh.columns, F.struct(*AVERAGES).alias("old")).join(starts, "ticker")
+    incomplete = materialize(history.where("two_wk_vol IS NULL").select("ticker").distinct())
+    stored = history.select(*fresh.columns, F.struct(*AVERAGES).alias("old"))
     scope = union_batches(
-        last_bars(stored.where("date < due_from")), stored.where("date >= due_from"), fresh
+        stored.join(incomplete, "ticker", "left_semi"),
+        last_bars(stored).join(incomplete, "ticker", "left_anti"),
+        fresh,
     )
-    bars = greatest_per_key(scope.drop("due_from"), TICKER_DAY, BAR_PRECEDENCE, count_as="copies")
+    bars = greatest_per_key(scope, TICKER_DAY, BAR_PRECEDENCE, count_as="copies")
     return (
         forward_averages(bar_metrics(bars))
         .where((F.col("copies") > 1) | ~F.struct(*AVERAGES).eqNullSafe(F.col("old")))

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardtape.sources.scratch import scratch_path
+from boardtape.sources.scratch import is_local, scratch_path
 from boardtape.tables import Table
 
 URL_SETTING = "spark.boardtape.jdbc.url"
@@ -34,7 +34,7 @@ class Database:
         """
         if url := url or spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {URL_SETTING} to a database that every executor can reach")
         path = urlparse(scratch_path(spark, "database")).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")

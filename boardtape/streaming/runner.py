@@ -1,16 +1,15 @@
 """Running a stream into a warehouse, with each micro-batch applied exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from boardtape.sources.scratch import materialize
+from boardtape.sources.scratch import is_local, materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -54,18 +53,24 @@ def start_stream(
         .option("checkpointLocation", f"{stream_folder(warehouse, name)}/checkpoint")
         .trigger(**trigger)
     )
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession) if aggregated else nullcontext():
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session names a state store, use RocksDB: the default holds all state on the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a stream starts, the settings for its state that the session leaves open.
+
+    Spark's own defaults hold all state on the heap, and in 200 stores even on one machine.
+    """
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

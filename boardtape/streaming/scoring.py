@@ -31,7 +31,8 @@ def publish_scored_messages(
         arrived = warehouse.append(MESSAGE_HALVES, union_batches(batch.where("NOT is_text"), scored))
         paired = _pairs(earlier.unionByName(arrived), arrived).unionByName(_pairs(arrived, earlier))
         tickers = warehouse.read(SYMBOLS).select("board_code", "ticker")
-        warehouse.append(SCORED_MESSAGES, lookup(shared(paired), tickers, ["board_code"], "message_id", "left"))
+        tagged = lookup(shared(paired), tickers, ["board_code"], "message_id", "left")
+        warehouse.append(SCORED_MESSAGES, tagged)
 
     records = messages.where(F.col("status") == ACTIVE_MESSAGE)
     both = union_batches(

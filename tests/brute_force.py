@@ -108,7 +108,7 @@ def frontier_moves(folder: str) -> list[dict]:
         leads = [probe["message_id"] - frontier for probe in probed if probe["status"] == "Active"]
         if hits := [n for n in leads if 100 <= n < 200 or 1000 <= n < 2000 or 10000 <= n < 20000]:
             start = datetime.fromtimestamp(slot * 600, UTC)
-            moves.append({"slot_start": start, "old_frontier": frontier, "new_frontier": frontier + max(hits)})
+            moves.append(dict(slot_start=start, old_frontier=frontier, new_frontier=frontier + max(hits)))
             frontier += max(hits)
     return moves
 
@@ -121,7 +121,8 @@ def streamed_log(folder: str) -> tuple[list[dict], set[str]]:
     for payload in sorted(usable, key=itemgetter("fetched_at", "payload")):
         message = log.get(payload["message_id"])
         if message and message["status"] is None:
-            message.update({key: payload[key] for key in payload["known"]}, updated_date=payload["fetched_at"])
+            message.update({key: payload[key] for key in payload["known"]})
+            message["updated_date"] = payload["fetched_at"]
             codes.add(payload["board_code"])
     return list(log.values()), codes - {None, ""}
 
@@ -132,7 +133,8 @@ def streamed_history(folder: str) -> pa.Table:
     database.execute("CREATE TABLE deliveries AS FROM price_feed")
     for (day,) in database.execute("SELECT DISTINCT fetched_at::DATE FROM deliveries ORDER BY 1").fetchall():
         _store(database, "price_feed", f"FROM deliveries WHERE fetched_at::DATE = '{day}'")
-        _store(database, "price_history", sql_statement("refresh_price_history").replace("2021-12-15", str(day)))
+        load = sql_statement("refresh_price_history").replace("2021-12-15", str(day))
+        _store(database, "price_history", load)
     return pa.table(database.sql("FROM price_history"))
 
 

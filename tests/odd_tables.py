@@ -150,7 +150,8 @@ def _payloads(rng, messages) -> list[dict]:
 
 
 def _texts(rng, messages) -> list[dict]:
-    tokens = "good GOOD bad Génial genial 10x to the moon don't 株価 🚀 $HOT $aaa. $ccc.B $$bbb9 $zzz $".split()
+    tokens = "good GOOD bad Génial genial 10x to the moon don't 株価 🚀".split()
+    tokens += "$HOT $aaa. $ccc.B $$bbb9 $zzz $".split()
 
     def body() -> str | None:
         return _maybe(rng, rng.choice(" \t\n _").join(rng.choices(tokens, k=rng.randrange(7))))
@@ -176,7 +177,8 @@ def _bar(rng, ticker: str, date, level: float) -> dict:
     prices = {name: level * rng.randint(12, 20) / 16 for name in ("open", "high", "low", "close")}
     if rng.random() < 0.1:
         prices[rng.choice(list(prices))] = rng.choice([None, 0.0, -4 * level])
-    return {"ticker": ticker, "date": date, **prices, "volume": rng.choice([None, -5, 0, 100, 100, 9000, 2**33])}
+    volume = rng.choice([None, -5, 0, 100, 100, 9000, 2**33])
+    return {"ticker": ticker, "date": date, **prices, "volume": volume}
 
 
 def _history(rng) -> list[dict]:
@@ -206,9 +208,11 @@ def _price_files() -> list[dict]:
     header = "Date,Open,High,Low,Close,Volume"
     bodies = [
         f"{header}\r\n2021-12-04,1,2,0.5,1.5,100\r\n\r\n{header}\r\n2021-12-07,1,1,1,1,1\r\nTotal,1,1,1,1,1",
-        "2021-12-04,1.0,2,0.50,1.5,100\n2021-12-04,1,2,0.5,1.5,7\n2020-02-29,,NaN,-1,007,\n2021-02-29,1,1,1,1,1",
-        "2021-01-04,1,1,1,1,9223372036854775807\n2021-01-05,1,1,1,1,9223372036854775808\n2021-01-06,1,1,1,1,1.0",
-        "2021-1-7,1,1,1,1,1\n2021-01-08,1e3,1,1,1,1\n2021-01-09,.5,1,1,1,1\n2021-01-10, 1,1,1,1,1\n2021-01-11,1,1",
+        "2021-12-04,1.0,2,0.50,1.5,100\n2021-12-04,1,2,0.5,1.5,7",
+        "2020-02-29,,NaN,-1,007,\n2021-02-29,1,1,1,1,1",
+        "2021-01-04,1,1,1,1,9223372036854775807\n2021-01-05,1,1,1,1,9223372036854775808",
+        "2021-01-06,1,1,1,1,1.0\n2021-1-7,1,1,1,1,1\n2021-01-08,1e3,1,1,1,1",
+        "2021-01-09,.5,1,1,1,1\n2021-01-10, 1,1,1,1,1\n2021-01-11,1,1",
         "2021-01-12,1,1,1,1,1,\n2021-01-13,N/A,1,1,1,1.2K\n2021-01-14,1,1,1,1,1\r",
         "<html>Session expired</html>",
         "",
@@ -232,12 +236,13 @@ def _captures(rng) -> list[dict]:
     watched_pages = [notice(EXPECTED_NOTICE)] * 3 + [notice("On sale &amp; more"), notice(""), "503", None]
     board_urls = [BOARD_URL_PREFIX + code for code in CODES[:1] * 8 + CODES + NEW_CODES]
     watched_urls = [WATCHED_URL_PREFIX + path for path in ("a", "a", "a", "A", "b")]
-    kinds = [(board_urls, board_pages)] * 3 + [(watched_urls, watched_pages), (["https://other.example/"], listings)]
+    elsewhere = (["https://other.example/"], listings)
+    kinds = [(board_urls, board_pages)] * 3 + [(watched_urls, watched_pages), elsewhere]
     return [
         {
             "capture_id": capture_id,
             "url": rng.choice(urls),
-            "fetched_at": at("2021-11-01") + timedelta(days=10 * rng.randrange(3), minutes=20 * rng.randrange(6)),
+            "fetched_at": at("2021-11-01") + timedelta(10 * rng.randrange(3), minutes=20 * rng.randrange(6)),
             "html": rng.choice(pages),
         }
         for capture_id, (urls, pages) in enumerate(rng.choices(kinds, k=240))

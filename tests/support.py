@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import count
@@ -14,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from boardtape.plans.catalog import sql_statement
+from boardtape.plans.catalog import entry_points, sql_statement
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import INPUTS, Table
 
@@ -122,6 +123,13 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def run_together(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """The results of many entry points. On small tables each mostly waits, so they share the cores."""
+    functions = entry_points()
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(lambda n: functions[n](spark, folder).toArrow(), name) for name in names}
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -1,12 +1,13 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from boardtape.jobs import daily_table as jobs
 from boardtape.operators import daily_table, prices, splits
 from boardtape.operators.target import attach_target, target_score
 from boardtape.plans import daily_table as plans
 from boardtape.settings import LAST_FULL_BUILD
-from boardtape.jobs import daily_table as jobs
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import BOARD_DATE, COMBINED_DATA, MESSAGES, PRICE_BARS, SYMBOLS
 from tests.support import (
@@ -47,7 +48,15 @@ def test_forward_frames_count_the_tickers_own_bars(spark):
 
 
 def test_only_the_two_week_rise_is_halved(spark):
-    cases = [(0.5, 0.5, 0), (1, 1, 0), (3, 2, 0.75), (5, 3, 1.5), (6, 4, 1.5), (0.5, 4, 0.5), ("NULL", 2, "NULL")]
+    cases = [
+        (0.5, 0.5, 0),
+        (1, 1, 0),
+        (3, 2, 0.75),
+        (5, 3, 1.5),
+        (6, 4, 1.5),
+        (0.5, 4, 0.5),
+        ("NULL", 2, "NULL"),
+    ]
     rows = ", ".join(f"(1D, {week}, {weeks}, double({wanted}))" for week, weeks, wanted in cases)
     days = spark.sql(f"VALUES {rows} AS days(ohlc, one_wk_avg, two_wk_avg, wanted)")
     assert all(got == wanted for got, wanted in days.select(target_score(), "wanted").collect())
@@ -150,7 +159,8 @@ def test_training_set_has_nested_splits_of_the_labelled_rows(spark, sample, targ
     rows = records(examples)
     for flag, share in (("working_train", 0.75), ("model_development_train", 0.5625)):
         assert abs(sum(row[flag] for row in rows) - share * len(rows)) <= 2.5 * len(rows) ** 0.5
-    names = {(row["ticker"], row["date"]): row["split"] for row in records(plans.disjoint_splits(spark, sample))}
+    named = records(plans.disjoint_splits(spark, sample))
+    names = {(row["ticker"], row["date"]): row["split"] for row in named}
     assert len(names) == len(rows)
     flags = COMBINED_DATA.columns[-4:]
     assert {(names[row["ticker"], row["date"]], *(row[flag] for flag in flags)) for row in rows} == {
@@ -161,12 +171,14 @@ def test_training_set_has_nested_splits_of_the_labelled_rows(spark, sample, targ
 
 
 def test_a_rows_split_depends_on_nothing_but_its_key_and_favours_none(spark):
-    rows = spark.range(40_000).selectExpr("string(id % 20) AS ticker", "DATE '2015-01-01' + int(id DIV 20) AS date")
+    rows = spark.range(40_000).selectExpr(
+        "string(id % 20) AS ticker", "DATE '2015-01-01' + int(id DIV 20) AS date"
+    )
     flagged = splits.split_flags(rows)
     subset = splits.split_flags(rows.where("ticker < '2'").repartition(7))
     assert set(values(subset)) < set(values(flagged))
     for group in ("ticker", "year(date)", "dayofweek(date)"):
-        shares = flagged.selectExpr(f"{group} AS part", "int(working_train) AS drawn").groupBy("part").avg("drawn")
+        shares = flagged.groupBy(F.expr(group)).agg(F.avg(F.col("working_train").cast("int")))
         assert all(abs(share - 0.75) < 0.05 for _, share in shares.collect())
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from boardtape.plans.catalog import entry_points
+from tests.support import run_together
 
 # Reports that list a fixed set of headings whatever the data.
 FIXED_ROWS = {
@@ -13,6 +14,11 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty):
+    return run_together(spark, empty, entry_points())
+
+
 @pytest.mark.parametrize("name", entry_points())
-def test_empty_tables(spark, empty, name):
-    assert entry_points()[name](spark, empty).toArrow().num_rows == FIXED_ROWS.get(name, 0)
+def test_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

@@ -50,12 +50,15 @@ def test_fetch_delays(spark, folder):
     delays = defaultdict(list)
     for row in read_input(folder, "messages"):
         if row["message_date"] and row["updated_date"]:
-            delays[row["message_date"].date()].append((row["updated_date"] - row["message_date"]).total_seconds())
+            delay = row["updated_date"] - row["message_date"]
+            delays[row["message_date"].date()].append(delay.total_seconds())
     rows = records(approx_fetch_delay(spark, folder))
-    assert {row["date"]: row["message_count"] for row in rows} == {date: len(found) for date, found in delays.items()}
+    counts = {date: len(found) for date, found in delays.items()}
+    assert {row["date"]: row["message_count"] for row in rows} == counts
     for row in rows:
         for percentile in (50, 90, 99):
-            assert_near_rank(sorted(delays[row["date"]]), row[f"p{percentile}_seconds"], percentile / 100, 0.002)
+            estimate = row[f"p{percentile}_seconds"]
+            assert_near_rank(sorted(delays[row["date"]]), estimate, percentile / 100, 0.002)
 
 
 def test_feature_quantiles(spark, folder):

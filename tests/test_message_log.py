@@ -38,19 +38,22 @@ def parsed(spark, texts, column: str) -> dict:
     ("live", "expected"), [([150, 1500], 1500), ([50, 200, 2000, 20000], 0), ([100], 100), ([19999], 19999)]
 )
 def test_frontier_moves_only_within_the_bands(spark, live, expected):
-    probes = [{"message_id": n, "status": "Active"} for n in live] + [{"message_id": 1999, "status": "active"}]
+    probes = [{"message_id": n, "status": "Active"} for n in live]
+    probes.append({"message_id": 1999, "status": "active"})
     assert values(advance_frontier(frame(spark, ID_PROBES, probes), 0)) == [(expected,)]
 
 
 @pytest.mark.parametrize(("frontier", "last_stub"), [(103, 103), (100, 100), (90, 100), (50_000, 10_100)])
 def test_stubs_run_up_to_the_frontier_or_the_limit(spark, frontier, last_stub):
-    assert values(message_stubs(spark, 100, frontier), "message_id") == [(n,) for n in range(101, last_stub + 1)]
+    stubs = message_stubs(spark, 100, frontier)
+    assert values(stubs, "message_id") == [(n,) for n in range(101, last_stub + 1)]
 
 
 def test_an_empty_log_starts_from_zero_and_records_its_frontier(spark, tmp_path, target):
     folder = write_inputs(tmp_path / "inputs", id_probes=[{"message_id": 120, "status": "Active"}])
     assert plans.update_job_parameters(spark, folder, target).isEmpty()
-    assert values(plans.extend_message_log(spark, folder, target), "message_id") == [(n,) for n in range(1, 121)]
+    log = plans.extend_message_log(spark, folder, target)
+    assert values(log, "message_id") == [(n,) for n in range(1, 121)]
     assert values(read_table(spark, target, JOB_PARAMETERS)) == [("max_post_number", 120, None)]
 
 
@@ -101,7 +104,8 @@ def test_unreadable_payload_values_become_null(spark):
     assert parsed(spark, expected, "sentiment_polarity") == expected
 
     times = {"2020-02-29 23:59:59": at("2020-02-29 23:59:59"), "2021-09-26 02:30:00": at("2021-09-26 02:30")}
-    times |= dict.fromkeys(["2021-02-29 00:00:00", "2021-01-01 24:00:00", "2021-01-01T00:00:00", "2021-01-01"])
+    unreal = ["2021-02-29 00:00:00", "2021-01-01 24:00:00", "2021-01-01T00:00:00", "2021-01-01"]
+    times |= dict.fromkeys(unreal)
     expected = {f'{{"message_date": "{text}"}}': value for text, value in times.items()}
     assert parsed(spark, expected, "message_date") == expected
 
@@ -118,7 +122,8 @@ def test_enrichment_loses_and_repeats_nothing_after_a_stop(spark, odd, target):
     assert_same_rows(added.drop("symbol_id"), stated(odd, "new_boards"))
     malformed = [row for row in records(stated(odd, "typed_payloads")) if row["outcome"] == "malformed"]
     assert_same_rows(read_table(spark, target, REJECTED_PAYLOADS), frame(spark, REJECTED_PAYLOADS, malformed))
-    assert values(plans.pending_messages(spark, odd, target)) == values(log.where("status IS NULL"), "message_id")
+    queue = plans.pending_messages(spark, odd, target)
+    assert values(queue) == values(log.where("status IS NULL"), "message_id")
 
 
 def test_boards_are_registered_once_under_fresh_ids(spark, sample, target):

@@ -105,7 +105,8 @@ def test_each_month_is_predicted_from_labels_final_before_it(spark, sample, labe
 def test_watchlist_holds_the_best_scores_of_the_newest_day(spark, sample, daily, labelled):
     newest = daily[(daily.date == daily.date.max()) & (daily.ohlc > 0)]
     best = newest.assign(score=design(newest) @ least_squares(labelled)).nlargest(50, "score")
-    assert_same_rows(plans.latest_watchlist(spark, sample), best[[*KEY, "posts", "score"]].to_dict("records"), 1e-7)
+    expected = best[[*KEY, "posts", "score"]].to_dict("records")
+    assert_same_rows(plans.latest_watchlist(spark, sample), expected, 1e-7)
 
 
 def test_tuned_model_holds_up_on_validation_rows_and_reloads(spark, sample, target, labelled, daily_frame):
@@ -179,7 +180,8 @@ def test_text_model_imitates_the_scorer_on_later_messages(spark, sample, target)
     predicted = plans.learn_text_sentiment(spark, sample, target)
     rows = table(predicted).merge(pd.DataFrame(read_input(sample, "messages")), on="message_id", how="left")
     assert len(rows) == sum(text["body"] is not None for text in read_input(sample, "message_texts"))
-    roles = np.select([rows.sentiment_polarity.isna(), rows.message_date < TEXT_TEST_START], ["unscored", "train"], "test")
+    roles = np.where(rows.message_date < TEXT_TEST_START, "train", "test")
+    roles = np.where(rows.sentiment_polarity.isna(), "unscored", roles)
     assert (rows.role == roles).all() and rows.predicted_polarity.between(-1, 1).all()
     train, test = rows[rows.role == "train"], rows[rows.role == "test"]
     guessing = mean_square(train.stored_polarity.mean() - test.stored_polarity)
@@ -190,12 +192,14 @@ def test_text_model_imitates_the_scorer_on_later_messages(spark, sample, target)
     shouted = text_polarity.predict_polarity(texts.withColumn("body", F.upper("body")), reloaded)
     assert_same_rows(shouted, predicted.select("message_id", "predicted_polarity"))
     unseen = frame(spark, MESSAGE_TEXTS, [{"body": ""}, {"body": "qqqq ??"}])
-    assert all(-1 <= row["predicted_polarity"] <= 1 for row in records(text_polarity.predict_polarity(unseen, reloaded)))
+    guesses = records(text_polarity.predict_polarity(unseen, reloaded))
+    assert all(-1 <= row["predicted_polarity"] <= 1 for row in guesses)
 
 
 def test_clusters_are_tight_and_settled(spark, sample, labelled):
     rows = table(plans.cluster_tickers(spark, sample)).set_index("ticker").sort_index()
-    traits = pd.DataFrame(np.column_stack([design(labelled)[:, 1:4], labelled.target])).groupby(labelled.ticker.values)
+    daily_traits = pd.DataFrame(np.column_stack([design(labelled)[:, 1:4], labelled.target]))
+    traits = daily_traits.groupby(labelled.ticker.values)
     clusters = rows.pop("cluster_id")
     assert np.allclose(rows, traits.mean()[traits.size() >= 20])
 

@@ -48,7 +48,8 @@ def test_components_span_long_chains_and_large_stars(spark, as_if_large):
 
 def test_attention_rank_is_the_fixed_point(spark, sample):
     edges = [tuple(row.values()) for row in stated(sample, "ticker_mentions").to_pylist()]
-    assert dict(values(ticker_attention_rank(spark, sample))) == pytest.approx(exact_pagerank(edges), rel=1e-7)
+    scores = dict(values(ticker_attention_rank(spark, sample)))
+    assert scores == pytest.approx(exact_pagerank(edges), rel=1e-7)
 
 
 def test_pagerank_settles_with_a_closed_loop_and_a_dead_end(spark):

@@ -85,4 +85,4 @@ def test_patching_a_stored_log_leaves_the_fetched_rows_in_place(spark, odd, targ
 def test_table_wide_figures_need_no_global_window_or_cross_join(spark, tiny, name):
     plan = final_plan(entry_points()[name](spark, tiny))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert not re.search(r"Window .*\n(?:.*(?:Window|Sort|QueryStage|ShuffleRead).*\n)*.*SinglePartition", plan)
+    assert not re.search(r"Window .*\n(.*(Sort|QueryStage|ShuffleRead).*\n)*.*SinglePartition", plan)

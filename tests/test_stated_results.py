@@ -2,24 +2,22 @@
 
 import pytest
 
-from boardtape.plans.catalog import entry_points, sql_statements
-from tests.support import assert_same_rows, stated
+from boardtape.plans.catalog import sql_statements
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, run_together, stated
 
-each_statement = pytest.mark.parametrize("name", sql_statements())
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def run(request, spark):
+    """The odd tables are planned as if they were large, so both kinds of plan are covered."""
+    folder = request.getfixturevalue(request.param)
+    with configured(spark, AS_IF_LARGE if request.param == "odd" else {}):
+        return folder, run_together(spark, folder, sql_statements())
 
-def check(spark, folder: str, name: str) -> None:
-    actual, expected = entry_points()[name](spark, folder).toArrow(), stated(folder, name)
+
+@pytest.mark.parametrize("name", sql_statements())
+def test_result_is_as_stated(run, name):
+    folder, results = run
+    actual, expected = results[name].result(), stated(folder, name)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
-
-
-@each_statement
-def test_on_sample_tables(spark, sample, name):
-    check(spark, sample, name)
-
-
-@each_statement
-def test_on_odd_tables_without_broadcasts(spark, odd, as_if_large, name):
-    check(spark, odd, name)

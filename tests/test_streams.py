@@ -63,7 +63,8 @@ def one_board(spark, tmp_path, target) -> Warehouse:
 
 
 def post(message_id: int, posted: str, fetched: str | None = None) -> dict:
-    return {"message_id": message_id, "board_code": "A", "message_date": at(posted), "updated_date": at(fetched or posted)}
+    times = {"message_date": at(posted), "updated_date": at(fetched or posted)}
+    return {"message_id": message_id, "board_code": "A", **times}
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
@@ -103,7 +104,8 @@ def test_a_slot_cut_by_a_batch_moves_the_frontier_once(one_board, deliver):
 def test_payload_batches_may_be_cut_anywhere(spark, odd, target, deliver, as_if_large):
     warehouse = Warehouse(spark, target, odd)
     extend_message_log(warehouse)
-    payloads = sorted(records(stated(odd, "typed_payloads")), key=lambda row: (row["fetched_at"], row["payload"] or ""))
+    payloads = records(stated(odd, "typed_payloads"))
+    payloads.sort(key=lambda row: (row["fetched_at"], row["payload"] or ""))
     for batch in (payloads[:101], payloads[101:]):
         deliver(follow_messages, warehouse, tables.MESSAGE_PAYLOADS, batch)
 
@@ -145,7 +147,10 @@ def test_a_closed_day_is_never_revised(spark, one_board, target, deliver):
 
 
 def test_a_lateness_limit_drops_stragglers(one_board, deliver):
-    batches = [[post(1, "2021-03-01"), post(2, "2021-03-10")], [post(3, "2021-03-01"), post(4, "2021-03-09 12:00")]]
+    batches = [
+        [post(1, "2021-03-01"), post(2, "2021-03-10")],
+        [post(3, "2021-03-01"), post(4, "2021-03-09 12:00")],
+    ]
     for batch in batches:
         deliver(follow_daily_sentiment, one_board, tables.MESSAGES, batch, lateness="1 day")
     assert values(one_board.read(tables.DAILY_SENTIMENT), "date", "posts") == [
