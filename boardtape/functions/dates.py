@@ -1,6 +1,6 @@
 """UTC days and periods that do not depend on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
+def day_of(moment: datetime) -> date:
+    """The UTC day of a Python time."""
+    return moment.astimezone(UTC).date()
+
+
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """Which period of the given length, counted from the epoch, holds the instant."""
     return F.floor(F.unix_seconds(instant) / length.total_seconds())

@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLASS_NAME = re.compile(r"[^ \t\n\r\f]+")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z!?/]")
+# Python raises on a character number of thousands of digits.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 def first_element(
@@ -41,15 +43,15 @@ def first_element(
         return pa.array(results, pa.struct({"found": pa.bool_(), "value": pa.string()}))
 
     # Otherwise a filter on the result is pushed below it, and every page is parsed twice.
-    return search_pages.asNondeterministic()(html)
+    return search_pages.asNondeterministic()(F.make_valid_utf8(html))
 
 
 def search_page(
     html: str | None, element_id: str | None, css_class: str | None, attribute: str | None
 ) -> tuple[bool, str | None]:
     """``first_element`` for one page."""
-    name = element_id or css_class
-    if html is None or (name not in html and name not in unescape(html)):
+    name, html = element_id or css_class, _ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html or "")
+    if name not in html and name not in unescape(html):
         return False, None
     search = _ElementSearch(element_id, css_class, wants_text=attribute is None)
     with suppress(_SearchOver):

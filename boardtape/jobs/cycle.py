@@ -38,5 +38,4 @@ def run_daily_cycle(warehouse: Warehouse, run_time: datetime) -> list[str]:
         "build_board_date": partial(build_board_date, warehouse),
         "build_training_set": partial(build_training_set, warehouse),
     }
-    run = int(run_time.timestamp())
-    return [name for name, job in jobs.items() if warehouse.run_once(name, run, job)]
+    return [name for name, job in jobs.items() if warehouse.run_once(name, run_time, job)]

@@ -1,10 +1,11 @@
 """Jobs that store the daily table and the training set drawn from it."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardtape.functions.dates import day_of
 from boardtape.operators import daily_table
 from boardtape.operators.keyed import assign_ids, highest
 from boardtape.operators.prices import TICKER_DAY
@@ -20,7 +21,7 @@ def build_board_date(warehouse: Warehouse, known_before: datetime | None = None)
         history, messages, symbols = map(warehouse.read, DAILY_SOURCES)
         if known_before:
             fetched = F.col("updated_date")
-            history = history.where(F.col("date") < F.lit(known_before.astimezone(UTC).date()))
+            history = history.where(F.col("date") < F.lit(day_of(known_before)))
             messages = messages.where(fetched.isNull() | (fetched < F.lit(known_before)))
         return warehouse.replace(BOARD_DATE, daily_table.build_board_date(history, messages, symbols))
 

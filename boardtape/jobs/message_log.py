@@ -27,11 +27,17 @@ from boardtape.tables import (
 def extend_message_log(warehouse: Warehouse) -> None:
     """Move the frontier once, store it, and append stubs for the ids up to it."""
     with warehouse.step():
-        current = parameters.stored_frontier(warehouse.read(JOB_PARAMETERS))
-        moved = frontier.advance_frontier(warehouse.read(ID_PROBES), current).first().frontier
-        last_id = highest(warehouse.read(MESSAGES), "message_id")
+        moved, stubs = next_extension(warehouse)
         store_frontier(warehouse, moved)
-        warehouse.append(MESSAGES, message_log.message_stubs(warehouse.spark, last_id, moved))
+        warehouse.append(MESSAGES, stubs)
+
+
+def next_extension(warehouse: Warehouse) -> tuple[int, DataFrame]:
+    """The frontier after one more move, and the stubs that go with it."""
+    current = parameters.stored_frontier(warehouse.read(JOB_PARAMETERS))
+    moved = frontier.advance_frontier(warehouse.read(ID_PROBES), current).first().frontier
+    last_id = highest(warehouse.read(MESSAGES), "message_id")
+    return moved, message_log.message_stubs(warehouse.spark, last_id, moved)
 
 
 def catch_up_message_log(warehouse: Warehouse) -> DataFrame:
@@ -75,7 +81,7 @@ def enrich_messages(warehouse: Warehouse, run_time: datetime) -> None:
     """Patch the pending messages from their payloads, and register the boards that those name."""
     with warehouse.step():
         queue_pending_messages(warehouse)
-        payloads = _parsed_payloads(warehouse)
+        payloads = parsed_payloads(warehouse)
         warehouse.append_unseen(REJECTED_PAYLOADS, payloads.where("outcome = 'malformed'"))
         patches = materialize(message_log.latest_patches(warehouse.read(MESSAGES), payloads, run_time))
         add_boards(warehouse, message_log.named_boards(patches))
@@ -85,7 +91,7 @@ def enrich_messages(warehouse: Warehouse, run_time: datetime) -> None:
 def register_boards(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Register the boards that ``enrich_messages`` would, without patching; return the new rows."""
     with warehouse.step():
-        payloads = _parsed_payloads(warehouse)
+        payloads = parsed_payloads(warehouse)
         patches = message_log.latest_patches(warehouse.read(MESSAGES), payloads, run_time)
         return add_boards(warehouse, message_log.named_boards(patches))
 
@@ -105,5 +111,6 @@ def fill_missing_sentiment(warehouse: Warehouse, run_time: datetime) -> DataFram
     return repaired
 
 
-def _parsed_payloads(warehouse: Warehouse) -> DataFrame:
+def parsed_payloads(warehouse: Warehouse) -> DataFrame:
+    """The delivered payloads, parsed once for all their readers."""
     return materialize(parse_payloads(spread(warehouse.read(MESSAGE_PAYLOADS), "payload")))

@@ -1,36 +1,31 @@
-"""What the daily cycle would make of the fetches, worked out without storing anything."""
+"""What the daily cycle would make of the fetches, worked out without changing any table."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from boardtape import tables
-from boardtape.operators import frontier, message_log, parameters, prices, symbols
+from boardtape.functions.dates import day_of
+from boardtape.jobs.message_log import next_extension, parsed_payloads
 from boardtape.operators.daily_table import daily_rows
-from boardtape.operators.keyed import highest, union_batches, update_rows
-from boardtape.operators.layout import spread
-from boardtape.sources.payloads import parse_payloads
+from boardtape.operators.keyed import union_batches, update_rows
+from boardtape.operators.message_log import apply_patches, latest_patches, named_boards
+from boardtape.operators.prices import fresh_bars
+from boardtape.operators.symbols import new_boards, resolve_tickers, ticker_universe
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
+from boardtape.tables import DAILY_SOURCES, PAGE_CAPTURES, PRICE_FEED
 
 
 def preview_daily_table(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """The daily table, without row ids, as ``run_daily_cycle`` would leave it."""
-    read = warehouse.read
-    current = parameters.stored_frontier(read(tables.JOB_PARAMETERS))
-    moved = frontier.advance_frontier(read(tables.ID_PROBES), current).first().frontier
-    messages = read(tables.MESSAGES)
-    stubs = message_log.message_stubs(warehouse.spark, highest(messages, "message_id"), moved)
+    history, messages, symbols = map(warehouse.read, DAILY_SOURCES)
+    _, stubs = next_extension(warehouse)
     messages = messages.unionByName(stubs)
 
-    payloads = materialize(parse_payloads(spread(read(tables.MESSAGE_PAYLOADS), "payload")))
-    patches = materialize(message_log.latest_patches(messages, payloads, run_time))
-    messages = update_rows(messages, message_log.apply_patches(patches), ["message_id"])
+    patches = materialize(latest_patches(messages, parsed_payloads(warehouse), run_time))
+    messages = update_rows(messages, apply_patches(patches), ["message_id"])
+    symbols = symbols.unionByName(new_boards(symbols, named_boards(patches)))
+    symbols = materialize(resolve_tickers(symbols, warehouse.read(PAGE_CAPTURES), run_time))
 
-    boards = read(tables.SYMBOLS)
-    boards = boards.unionByName(symbols.new_boards(boards, message_log.named_boards(patches)))
-    boards = materialize(symbols.resolve_tickers(boards, read(tables.PAGE_CAPTURES), run_time))
-
-    history, run_date = read(tables.PRICE_BARS), run_time.astimezone(UTC).date()
-    fresh = prices.fresh_bars(read(tables.PRICE_FEED), history, symbols.ticker_universe(boards), run_date)
-    return daily_rows(union_batches(history, fresh), messages, boards)
+    fresh = fresh_bars(warehouse.read(PRICE_FEED), history, ticker_universe(symbols), day_of(run_time))
+    return daily_rows(union_batches(history, fresh), messages, symbols)

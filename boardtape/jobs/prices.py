@@ -1,11 +1,12 @@
 """Jobs that add bars to the price history and keep its forward averages current."""
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardtape.functions.dates import day_of
 from boardtape.operators import prices
 from boardtape.operators.layout import lookup, spread
 from boardtape.operators.symbols import SHARDS, flag_unavailable, ticker_universe
@@ -22,46 +23,35 @@ from boardtape.tables import (
     SYMBOLS,
 )
 
-_LAST_LOAD = "last_price_load"
+_DERIVED = "price_history_derived"
 
 
 def refresh_price_history(warehouse: Warehouse, run_time: datetime) -> None:
     """Load the feed, and then take the tickers whose fetch failed out of later loads."""
     with warehouse.step():
-        load_feed(warehouse, warehouse.read(PRICE_FEED), run_time.astimezone(UTC).date())
+        load_feed(warehouse, warehouse.read(PRICE_FEED), day_of(run_time))
         flag_unavailable_tickers(warehouse)
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame, run_date: date) -> None:
-    """Add the feed's fresh bars to the history and bring the averages up to date.
-
-    The first load derives every row. Later ones rewrite only the months in which a row changes.
-    """
+    """Add the feed's fresh bars to the history and bring the averages up to date."""
     with warehouse.step():
-        history = warehouse.read(PRICE_HISTORY)
-        fresh = prices.fresh_bars(feed, history, ticker_universe(warehouse.read(SYMBOLS)), run_date)
-        if _LAST_LOAD in warehouse.marks:
-            _merge_upserts(warehouse, prices.due_bars(history, fresh))
-        else:
-            bars = prices.bar_metrics(prices.one_bar_per_day(history).unionByName(fresh))
-            warehouse.replace(PRICE_HISTORY, _flag_averaged(prices.forward_averages(bars)))
-        warehouse.marks[_LAST_LOAD] = run_date.isoformat()
+        _add_bars(warehouse, _fresh_bars(warehouse, feed, run_date))
 
 
 def derive_history(warehouse: Warehouse) -> None:
     """Fill the derived columns of a history that no load has touched yet."""
-    if _LAST_LOAD not in warehouse.marks:
-        load_feed(warehouse, PRICE_FEED.frame(warehouse.spark), date(1970, 1, 1))
+    if _DERIVED not in warehouse.marks:
+        with warehouse.step():
+            _add_bars(warehouse, PRICE_FEED.frame(warehouse.spark).drop("fetched_at"))
 
 
 def apply_price_upserts(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Merge in the fresh bars and the ten before each ticker's, touching nothing else."""
     with warehouse.step():
-        history, feed = warehouse.read(PRICE_HISTORY), warehouse.read(PRICE_FEED)
-        universe = ticker_universe(warehouse.read(SYMBOLS))
-        fresh = prices.fresh_bars(feed, history, universe, run_time.astimezone(UTC).date())
-        upserts = prices.price_upserts(prices.daily_bars(history), prices.bar_metrics(fresh))
-        return _merge_upserts(warehouse, upserts)
+        stored = prices.daily_bars(warehouse.read(PRICE_HISTORY))
+        fresh = _fresh_bars(warehouse, warehouse.read(PRICE_FEED), day_of(run_time))
+        return _merge_upserts(warehouse, prices.price_upserts(stored, prices.bar_metrics(fresh)))
 
 
 def flag_unavailable_tickers(warehouse: Warehouse) -> DataFrame:
@@ -97,6 +87,22 @@ def backfill_price_files(warehouse: Warehouse) -> DataFrame:
     return added.select(*missing.columns)
 
 
+def _fresh_bars(warehouse: Warehouse, feed: DataFrame, run_date: date) -> DataFrame:
+    universe = ticker_universe(warehouse.read(SYMBOLS))
+    return prices.fresh_bars(feed, warehouse.read(PRICE_HISTORY), universe, run_date)
+
+
+def _add_bars(warehouse: Warehouse, fresh: DataFrame) -> None:
+    """The first load derives every row. Later ones rewrite only the months in which a row changes."""
+    history = warehouse.read(PRICE_HISTORY)
+    if _DERIVED in warehouse.marks:
+        _merge_upserts(warehouse, prices.due_bars(history, fresh))
+    else:
+        bars = prices.bar_metrics(prices.one_bar_per_day(history).unionByName(fresh))
+        warehouse.replace(PRICE_HISTORY, _flag_averaged(prices.forward_averages(bars)))
+        warehouse.marks[_DERIVED] = True
+
+
 def _merge_upserts(warehouse: Warehouse, upserts: DataFrame) -> DataFrame:
     upserts = materialize(upserts)
     warehouse.merge(PRICE_HISTORY, _flag_averaged(upserts), upserts.where("action = 'update'"))

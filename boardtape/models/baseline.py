@@ -1,15 +1,17 @@
 """The baseline: a plain linear model of the target, its honest error, and its daily picks."""
 
 import math
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtape.models.inputs import with_inputs
-from boardtape.models.least_squares import INTERCEPT, LinearModel, moments
+from boardtape.models.least_squares import INTERCEPT, LINEAR_TERMS, LinearModel, Moments, moments
 from boardtape.operators.prices import TWO_WEEK_BARS, by_ticker
 from boardtape.operators.splits import labelled_rows
+from boardtape.operators.target import is_price_run
 from boardtape.tables import MONTHLY_ERRORS
 
 
@@ -18,11 +20,10 @@ def fit_baseline(daily: DataFrame) -> LinearModel:
     return moments(with_inputs(labelled_rows(daily)))[0].fit()
 
 
-def walk_forward_errors(daily: DataFrame, min_train_rows: int = 300) -> DataFrame:
-    """Each month's error of a model fitted only to labels that were final when the month began.
+def walk_forward(daily: DataFrame, min_train_rows: int = 300) -> Iterator[tuple[date, Moments, Moments]]:
+    """Each month's first day, the moments of the labels that were final by then, and those of its own.
 
-    A label is final once ten more bars have followed. ``baseline_rmse`` is the error of always
-    predicting the training mean.
+    A label is final once ten more bars have followed. All months come from one pass over the rows.
     """
     final_on = F.lead("date", TWO_WEEK_BARS).over(by_ticker())
     rows = with_inputs(labelled_rows(daily.withColumn("final_on", final_on), "final_on"))
@@ -30,14 +31,20 @@ def walk_forward_errors(daily: DataFrame, min_train_rows: int = 300) -> DataFram
     uses = F.array_compact(F.array(_month_number("date"), -_month_number("final_on")))
     by_month = moments(rows, group=F.explode(uses))
 
-    errors, training = [], by_month[0]
+    training = Moments.of_nothing(LINEAR_TERMS)
     for month in sorted({abs(key) for key in by_month}):
-        test = by_month[month]
-        if test.rows and training.rows >= min_train_rows:
-            fits = training.fit(), training.fit([INTERCEPT])
-            rmse = [math.sqrt(test.mean_squared_error(model)) for model in fits]
-            errors.append((date(month // 12, month % 12 + 1, 1), training.rows, test.rows, *rmse))
+        if by_month[month].rows and training.rows >= min_train_rows:
+            yield date(month // 12, month % 12 + 1, 1), training, by_month[month]
         training += by_month[-month]
+
+
+def walk_forward_errors(daily: DataFrame) -> DataFrame:
+    """Each month's error of the model known at its start, beside that of predicting the mean."""
+    errors = []
+    for month, training, test in walk_forward(daily):
+        fits = training.fit(), training.fit([INTERCEPT])
+        rmse = [math.sqrt(test.mean_squared_error(model)) for model in fits]
+        errors.append((month, training.rows, test.rows, *rmse))
     return MONTHLY_ERRORS.frame(daily.sparkSession, errors)
 
 
@@ -52,5 +59,32 @@ def watchlist(daily: DataFrame, model: LinearModel, size: int = 50) -> DataFrame
     )
 
 
+def backtest_watchlist(daily: DataFrame, size: int = 50) -> DataFrame:
+    """Per month, how the daily watchlists of the model known at its start fared, beside all tickers.
+
+    The figures cover the ticker-days that went on to get a target. ``daily`` is read three times.
+    """
+    month = F.col("month_start")
+    scores = [F.when(month == start, known.fit().prediction()) for start, known, _ in walk_forward(daily)]
+    scored = (
+        with_inputs(daily.where("ohlc > 0"))
+        .withColumn("month_start", F.trunc("date", "month"))
+        .withColumn("score", F.coalesce(*scores, F.lit(None).cast("double")))
+        .where("score IS NOT NULL")
+    )
+    # Every task keeps only its own best of each day, so no day is ever sorted whole.
+    place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("score"), "ticker"))
+    picks = scored.withColumn("place", place).where(F.col("place") <= size)
+
+    def outcome(rows: DataFrame, group: str) -> DataFrame:
+        return rows.groupBy(month).agg(
+            F.count("target").alias(f"{group}_days"),
+            F.avg("target").alias(f"{group}_mean_target"),
+            F.avg(is_price_run().cast("int")).alias(f"{group}_run_share"),
+        )
+
+    return outcome(picks, "picked").join(outcome(scored, "market"), "month_start")
+
+
 def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1

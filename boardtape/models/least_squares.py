@@ -61,6 +61,10 @@ class Moments:
     terms: Sequence[Term]
     sums: np.ndarray
 
+    @classmethod
+    def of_nothing(cls, terms: Sequence[Term]) -> "Moments":
+        return cls(terms, np.zeros((len(terms) + 1, len(terms) + 1)))
+
     def __add__(self, other: "Moments") -> "Moments":
         return Moments(self.terms, self.sums + other.sums)
 
@@ -105,7 +109,6 @@ def moments(
     ``terms`` start with the intercept. Every task sums its own batches, so the shuffle and the
     result hold one small matrix per group, whatever the number of rows.
     """
-    size = len(terms) + 1
     factors = [[list(INPUTS).index(name) for name in term] for term in terms] + [[len(INPUTS)]]
 
     def sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +127,7 @@ def moments(
         .groupBy("group", "cell")
         .sum("sum")
     )
-    found = defaultdict(lambda: Moments(terms, np.zeros((size, size))))
+    found = defaultdict(lambda: Moments.of_nothing(terms))
     for key, cell, total in cells.collect():
         found[key].sums.flat[cell] = total
     return found

@@ -7,12 +7,17 @@ from pyspark.ml.util import MLReadable, MLWritable
 from boardtape.sources.warehouse import Warehouse
 
 
-def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
-    """Save the model in a new folder and make it the current one of that name."""
+def save_model[Model: MLWritable](warehouse: Warehouse, name: str, model: Model) -> Model:
+    """Save the model in a new folder as the current one of that name, and return it as loaded again.
+
+    Score with that copy: a freshly fitted model drags its training summary, and with it the session,
+    into every task, where it cannot always be serialised.
+    """
     with warehouse.step():
         path = f"{warehouse.root}/models/{name}/{uuid4().hex}"
         model.save(path)
         warehouse.marks[name] = path
+    return load_model(warehouse, name, type(model))
 
 
 def load_model[Model: MLReadable](warehouse: Warehouse, name: str, kind: type[Model]) -> Model:

@@ -40,7 +40,7 @@ def fit_polarity(training: DataFrame) -> LinearRegressionModel | None:
         regParam=spread / rows,
         standardization=False,
         solver="l-bfgs",
-        maxIter=40,
+        maxIter=20,
         tol=1e-3,
     )
     return regression.fit(_with_vector(training, WORD_SLOTS))

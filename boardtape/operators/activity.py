@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boardtape.functions.dates import utc_date, utc_month
 from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import shared
+from boardtape.operators.ordered import accumulate
 from boardtape.operators.prices import TICKER_DAY, trading_days
 from boardtape.settings import OTC_EXCHANGE
 
@@ -125,3 +126,23 @@ def fetch_delays(messages: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99
             *(f"estimates[{place}] AS p{p}_seconds" for place, p in enumerate(percentiles)),
         )
     )
+
+
+def fetch_backlog(messages: DataFrame) -> DataFrame:
+    """Per day, the dated messages ``posted`` and ``fetched``, and the ``backlog`` left at its end.
+
+    A fetched message whose fetch time is missing, or precedes its posting, counts as fetched at once.
+    """
+    posted_on = utc_date("message_date")
+    fetched_on = F.when(F.col("status").isNotNull(), F.greatest(posted_on, utc_date("updated_date")))
+    days = (
+        messages.where("message_date IS NOT NULL")
+        .select(F.posexplode(F.array(posted_on, fetched_on)).alias("is_fetch", "date"))
+        .where("date IS NOT NULL")
+        .groupBy("date")
+        .agg(F.sum(1 - F.col("is_fetch")).alias("posted"), F.sum("is_fetch").alias("fetched"))
+        .withColumn("growth", F.col("posted") - F.col("fetched"))
+    )
+    return accumulate(days, [], "date", ["growth"]).selectExpr(
+        "date", "posted", "fetched", "growth_ahead + growth AS backlog"
+    )

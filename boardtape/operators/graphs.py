@@ -3,7 +3,7 @@
 Progress is materialized between passes, so plans stay short and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtape.operators.layout import lookup
@@ -11,12 +11,6 @@ from boardtape.sources.scratch import materialize
 
 STEPS_PER_PASS = 6
 
-_PASS_MEASURES = (
-    "sum(score) AS total",
-    "sum(IF(outflow = 0, score, 0)) AS stranded",
-    "sum(abs(score - before)) AS movement",
-)
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Link every ``node`` to the lowest node of its component, its ``parent``; that one has no row.
@@ -60,11 +54,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
         start = scores.selectExpr("node", f"{even_share!r}D AS score", "outflow", "score AS before")
         for _ in range(STEPS_PER_PASS):
             scores = _pass_on(scores, links, start)
-        observation = Observation()
-        scores = materialize(scores.observe(observation, *map(F.expr, _PASS_MEASURES)))
-        sums = observation.get
-        scores = scores.withColumn("score", F.col("score") / sums["total"])
-        stranded, movement = sums["stranded"] / sums["total"], sums["movement"]
+        scores = materialize(scores)
+        total, stranded, movement = scores.selectExpr(
+            "sum(score)", "sum(IF(outflow = 0, score, 0)) / sum(score)", "sum(abs(score - before))"
+        ).first()
+        scores = scores.withColumn("score", F.col("score") / total)
     return scores.select("node", "score")
 
 

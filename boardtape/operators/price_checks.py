@@ -9,6 +9,7 @@ from boardtape.operators import prices, target
 from boardtape.operators.keyed import greatest_per_key
 from boardtape.operators.layout import shared
 from boardtape.operators.prices import BAR_VALUES, TICKER_DAY, TWO_WEEK_BARS, by_ticker
+from boardtape.operators.symbols import listed_symbols
 
 # What can be wrong with a single bar. least() and greatest() skip nulls.
 BAR_FAULTS = {
@@ -109,6 +110,25 @@ def feed_revisions(feed: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def recovered_tickers(symbols: DataFrame, failures: DataFrame, feed: DataFrame) -> DataFrame:
+    """Listed tickers that a failure has retired, or is about to, although bars have come since."""
+    retired = listed_symbols(symbols).groupBy("ticker").agg(
+        F.count_if(~F.col("price_data_available")).alias("retired_boards")
+    )
+    failed = failures.groupBy("ticker").agg(F.max("failed_at").alias("last_failure"))
+    delivered = (
+        prices.nan_to_null(feed)
+        .where("date IS NOT NULL AND close > 0")
+        .groupBy("ticker")
+        .agg(F.max("fetched_at").alias("last_delivery"), F.max("date").alias("newest_bar"))
+    )
+    return (
+        retired.join(failed, "ticker", "left")
+        .join(delivered, "ticker")
+        .where("coalesce(last_delivery > last_failure, retired_boards > 0)")
+    )
+
+
 def label_funnel(bars: DataFrame) -> DataFrame:
     """Per ticker, its daily bars counted under the first rule that denies each a target."""
     rules = {**target.eligibility_rules(), "no_week": F.col("one_wk_avg").isNotNull()}

@@ -30,3 +30,8 @@ def approx_busiest_boards(spark: SparkSession, folder: str) -> DataFrame:
 def approx_fetch_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate per day how long messages wait to be fetched, to choose a stream's lateness."""
     return activity.fetch_delays(read_table(spark, folder, MESSAGES))
+
+
+def fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace how many posted messages were still unfetched each night, to see if fetching keeps up."""
+    return activity.fetch_backlog(read_table(spark, folder, MESSAGES))

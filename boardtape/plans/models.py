@@ -42,6 +42,12 @@ def latest_watchlist(spark: SparkSession, folder: str, size: int = 50) -> DataFr
     return baseline.watchlist(daily, baseline.fit_baseline(daily), size)
 
 
+def backtest_watchlist(spark: SparkSession, folder: str, size: int = 50) -> DataFrame:
+    """Show month by month whether past watchlists would have picked more risers than chance."""
+    daily = materialize(_daily_table(Warehouse(spark, folder)).drop(*AVERAGES))
+    return baseline.backtest_watchlist(daily, size)
+
+
 def tune_target_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Choose and store the best of several target models, and predict every labelled day.
 
@@ -72,7 +78,7 @@ def classify_price_runs(
     rows = materialize(run_classifier.split_at(_daily_table(warehouse), test_from))
     model = run_classifier.fit_classifier(rows.where("for_training"))
     if model:
-        save_model(warehouse, "run_classifier", model)
+        model = save_model(warehouse, "run_classifier", model)
     return run_classifier.run_probabilities(rows.where("NOT for_training"), model)
 
 
@@ -88,7 +94,7 @@ def learn_text_sentiment(
     rows = spread(materialize(text_polarity.with_roles(texts, messages, test_from)), "message_id")
     model = text_polarity.fit_polarity(rows.where("role = 'train'"))
     if model:
-        save_model(warehouse, "text_polarity", model)
+        model = save_model(warehouse, "text_polarity", model)
     return text_polarity.predict_polarity(rows, model)
 
 

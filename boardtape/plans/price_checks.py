@@ -1,15 +1,16 @@
 """Checks on the stored prices and the feed."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardtape.functions.dates import day_of
 from boardtape.operators import price_checks
 from boardtape.operators.prices import daily_bars
 from boardtape.operators.symbols import ticker_universe
 from boardtape.settings import RUN_TIME
 from boardtape.sources.warehouse import read_table, read_tables
-from boardtape.tables import PRICE_BARS, PRICE_FEED, SYMBOLS
+from boardtape.tables import FETCH_FAILURES, PRICE_BARS, PRICE_FEED, SYMBOLS
 
 
 def ticker_date_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +31,7 @@ def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def classify_feed_bars(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Count per ticker which delivered bars are fresh and why the rest would not be loaded."""
     feed, history, symbols = read_tables(spark, folder, PRICE_FEED, PRICE_BARS, SYMBOLS)
-    run_date = run_time.astimezone(UTC).date()
-    return price_checks.classify_feed(feed, history, ticker_universe(symbols), run_date)
+    return price_checks.classify_feed(feed, history, ticker_universe(symbols), day_of(run_time))
 
 
 def feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +39,11 @@ def feed_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return price_checks.feed_revisions(*read_tables(spark, folder, PRICE_FEED, PRICE_BARS))
 
 
+def recovered_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """List tickers that deliver prices again, since a single failed fetch retires one for good."""
+    return price_checks.recovered_tickers(*read_tables(spark, folder, SYMBOLS, FETCH_FAILURES, PRICE_FEED))
+
+
 def label_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Count per ticker the days that get a target, and the rule that stops each of the others."""
     return price_checks.label_funnel(daily_bars(read_table(spark, folder, PRICE_BARS)))

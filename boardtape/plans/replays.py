@@ -46,8 +46,7 @@ def stream_messages(
 ) -> DataFrame:
     """Extend the log once, patch it with the fetched records in their order, and return it."""
     warehouse = Warehouse.for_run(spark, source, target)
-    run = int(run_time.timestamp())
-    warehouse.run_once("extend_message_log", run, lambda: extend_message_log(warehouse))
+    warehouse.run_once("extend_message_log", run_time, lambda: extend_message_log(warehouse))
     payloads = in_time_order(warehouse, tables.MESSAGE_PAYLOADS, "fetched_at", deliveries)
     replay(warehouse, follow_messages, payloads)
     return warehouse.read(tables.MESSAGES)

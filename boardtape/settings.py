@@ -1,4 +1,4 @@
-"""Defaults that describe the followed sites and market. Functions accept others as arguments."""
+"""Defaults that describe the followed sites and market. Operators take others as arguments."""
 
 from datetime import UTC, date, datetime
 

@@ -9,6 +9,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from threading import RLock
 from uuid import uuid4
 
@@ -124,7 +125,10 @@ class Warehouse:
 
     @contextmanager
     def step(self) -> Iterator[None]:
-        """Publish all writes and ``marks`` of the block together, or none if it fails."""
+        """Publish all writes and ``marks`` of the block together, or none if it fails.
+
+        Reads through this object see them at once. A step inside another is simply part of it.
+        """
         with self._lock:
             if self._in_step:
                 yield
@@ -140,8 +144,10 @@ class Warehouse:
             finally:
                 self._in_step = False
 
-    def run_once(self, job: str, run: int, work: Callable[[], object]) -> bool:
-        """Do ``work`` as one step unless ``job`` has finished this run or a later one."""
+    def run_once(self, job: str, run: int | datetime, work: Callable[[], object]) -> bool:
+        """Do ``work`` as one step, unless ``job`` has finished this batch or run time or a later one."""
+        if isinstance(run, datetime):
+            run = int(run.timestamp())
         with self._lock:
             self._load()
             if job in self.marks and self.marks[job] >= run:

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from boardtape.models import run_classifier, text_polarity, tuning
@@ -109,6 +111,23 @@ def test_watchlist_holds_the_best_scores_of_the_newest_day(spark, sample, daily,
     assert_same_rows(plans.latest_watchlist(spark, sample), expected, 1e-7)
 
 
+def test_backtest_picks_each_day_with_the_model_known_then(spark, sample, daily, labelled):
+    priced, expected = daily[daily.ohlc > 0], []
+    for month, rows in priced.groupby(priced.date.map(lambda date: date.replace(day=1))):
+        train = labelled[labelled.final_on < pd.Timestamp(month)]
+        if len(train) >= 300:
+            scored = rows.assign(score=design(rows) @ least_squares(train))
+            picks = scored.sort_values(["score", "ticker"], ascending=[False, True]).groupby("date").head(5)
+            expected.append({"month_start": month})
+            for group, targets in (("picked", picks.target.dropna()), ("market", rows.target.dropna())):
+                expected[-1] |= {
+                    f"{group}_days": len(targets),
+                    f"{group}_mean_target": targets.mean(),
+                    f"{group}_run_share": (targets.round(6) >= 0.25).mean(),
+                }
+    assert_same_rows(plans.backtest_watchlist(spark, sample, size=5), expected)
+
+
 def test_tuned_model_holds_up_on_validation_rows_and_reloads(spark, sample, target, labelled, daily_frame):
     predicted = plans.tune_target_model(spark, sample, target)
     rows = labelled.merge(table(predicted.drop("target")), on=KEY, validate="1:1")
@@ -176,6 +195,18 @@ def test_classifier_ranks_later_runs_as_well_as_posts_do(spark, sample, target,
     assert_same_rows(run_classifier.run_probabilities(split.where("NOT for_training"), reloaded), scored)
 
 
+def test_classifier_scores_in_a_session_that_has_used_observations(spark, tiny):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert table(plans.classify_price_runs(spark, tiny)).probability.notna().all()
+
+
+@pytest.mark.parametrize("is_run", [False, True])
+def test_classifier_copes_with_a_single_class(daily_frame, is_run):
+    rows = labelled_rows(daily_frame).withColumn("is_run", F.lit(is_run))
+    model = run_classifier.fit_classifier(rows)
+    assert model.predictProbability(Vectors.dense([1.0] * len(INPUTS)))[1] == is_run
+
+
 def test_text_model_imitates_the_scorer_on_later_messages(spark, sample, target):
     predicted = plans.learn_text_sentiment(spark, sample, target)
     rows = table(predicted).merge(pd.DataFrame(read_input(sample, "messages")), on="message_id", how="left")
@@ -196,6 +227,12 @@ def test_text_model_imitates_the_scorer_on_later_messages(spark, sample, target)
     assert all(-1 <= row["predicted_polarity"] <= 1 for row in guesses)
 
 
+def test_text_model_copes_with_a_constant_score(spark):
+    texts = spark.range(3).selectExpr("string(id) AS body", "0.25D AS stored_polarity")
+    predicted = text_polarity.predict_polarity(texts, text_polarity.fit_polarity(texts))
+    assert set(values(predicted, "predicted_polarity")) == {(0.25,)}
+
+
 def test_clusters_are_tight_and_settled(spark, sample, labelled):
     rows = table(plans.cluster_tickers(spark, sample)).set_index("ticker").sort_index()
     daily_traits = pd.DataFrame(np.column_stack([design(labelled)[:, 1:4], labelled.target]))

@@ -30,6 +30,7 @@ def folder(request) -> str:
         ("<p class=ad>a<!-- b --><script>'</p>'</script><style>c</style>d</p>", "ad"),
         ("<p class=ad>1 < 2<a hre", "1 < 2"),
         ("<p class=ad>a<![if x]>b<![other]>c", "abc"),
+        pytest.param(f"<p class=ad>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="endless entity"),
         ("<img class=ad>a", ""),
         ('<p title="a > b" class="&#97;d">x</p><p class=ad>y</p>', "x"),
         ('<p class="Ad add" data-class="ad" class="ad">a</p>', None),
