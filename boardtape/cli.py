@@ -28,6 +28,13 @@ _OPTION_KINDS = {
 # A forgotten clock reading would stamp stored rows with the default, so these must be given.
 _REQUIRED = ("run_time", "since")
 
+_HELP = {
+    "target": "the warehouse to update; without one, a trial run that keeps nothing",
+    "run_time": "the time that this run stands for: ISO, in UTC unless it names an offset",
+    "since": "when the stored table was last brought up to date: ISO, in UTC unless it names an offset",
+    "url": "the database's JDBC address",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boardtape")
@@ -38,12 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
         _, folder, *options = inspect.signature(function).parameters.values()
         command.add_argument(folder.name, help="where the tables are")
         for option in options:
-            required = option.name in _REQUIRED
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 default=option.default,
-                required=required,
-                help="ISO time, UTC unless it names an offset" if required else "default: %(default)s",
+                required=option.name in _REQUIRED,
+                help=_HELP.get(option.name, "default: %(default)s"),
                 **_OPTION_KINDS.get(option.annotation, {}),
             )
         command.add_argument("--output", help="a new folder for the result, instead of showing some rows")

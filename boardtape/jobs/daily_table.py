@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtape.functions.dates import day_of
+from boardtape.jobs.prices import averages_are_current
 from boardtape.operators import daily_table
 from boardtape.operators.keyed import assign_ids, highest
 from boardtape.operators.prices import TICKER_DAY
 from boardtape.operators.splits import labelled_rows, split_flags
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import BOARD_DATE, COMBINED_DATA, DAILY_SOURCES
+from boardtape.tables import BOARD_DATE, COMBINED_DATA, DAILY_SOURCES, PRICE_HISTORY
 
 
 def build_board_date(warehouse: Warehouse, known_before: datetime | None = None) -> DataFrame:
@@ -23,7 +24,11 @@ def build_board_date(warehouse: Warehouse, known_before: datetime | None = None)
             fetched = F.col("updated_date")
             history = history.where(F.col("date") < F.lit(day_of(known_before)))
             messages = messages.where(fetched.isNull() | (fetched < F.lit(known_before)))
-        return warehouse.replace(BOARD_DATE, daily_table.build_board_date(history, messages, symbols))
+        if averages_are_current(warehouse) and not known_before:
+            rows = daily_table.daily_rows_from_averages(warehouse.read(PRICE_HISTORY), messages, symbols)
+        else:
+            rows = daily_table.daily_rows(history, messages, symbols)
+        return warehouse.replace(BOARD_DATE, assign_ids(rows, "idx", TICKER_DAY))
 
 
 def update_board_date(warehouse: Warehouse, since: datetime) -> None:

@@ -23,7 +23,8 @@ from boardtape.tables import (
     SYMBOLS,
 )
 
-_DERIVED = "price_history_derived"
+# Absent before the first load, and false from a backfill until the next load.
+_AVERAGES_CURRENT = "price_averages_current"
 
 
 def refresh_price_history(warehouse: Warehouse, run_time: datetime) -> None:
@@ -39,9 +40,14 @@ def load_feed(warehouse: Warehouse, feed: DataFrame, run_date: date) -> None:
         _add_bars(warehouse, _fresh_bars(warehouse, feed, run_date))
 
 
+def averages_are_current(warehouse: Warehouse) -> bool:
+    """Whether the stored history has one bar per ticker and day, each with up-to-date averages."""
+    return bool(warehouse.marks.get(_AVERAGES_CURRENT))
+
+
 def derive_history(warehouse: Warehouse) -> None:
     """Fill the derived columns of a history that no load has touched yet."""
-    if _DERIVED not in warehouse.marks:
+    if _AVERAGES_CURRENT not in warehouse.marks:
         with warehouse.step():
             _add_bars(warehouse, PRICE_FEED.frame(warehouse.spark).drop("fetched_at"))
 
@@ -84,6 +90,8 @@ def backfill_price_files(warehouse: Warehouse) -> DataFrame:
         offered = prices.distinct_bars(read_price_files(warehouse))
         missing = prices.bar_metrics(prices.new_bars(offered, warehouse.read(PRICE_HISTORY)))
         added = warehouse.append(PRICE_HISTORY, missing.withColumn("averaged", F.lit(False)))
+        if averages_are_current(warehouse):
+            warehouse.marks[_AVERAGES_CURRENT] = False
     return added.select(*missing.columns)
 
 
@@ -95,12 +103,12 @@ def _fresh_bars(warehouse: Warehouse, feed: DataFrame, run_date: date) -> DataFr
 def _add_bars(warehouse: Warehouse, fresh: DataFrame) -> None:
     """The first load derives every row. Later ones rewrite only the months in which a row changes."""
     history = warehouse.read(PRICE_HISTORY)
-    if _DERIVED in warehouse.marks:
+    if _AVERAGES_CURRENT in warehouse.marks:
         _merge_upserts(warehouse, prices.due_bars(history, fresh))
     else:
         bars = prices.bar_metrics(prices.one_bar_per_day(history).unionByName(fresh))
         warehouse.replace(PRICE_HISTORY, _flag_averaged(prices.forward_averages(bars)))
-        warehouse.marks[_DERIVED] = True
+    warehouse.marks[_AVERAGES_CURRENT] = True
 
 
 def _merge_upserts(warehouse: Warehouse, upserts: DataFrame) -> DataFrame:

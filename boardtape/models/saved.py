@@ -14,12 +14,11 @@ def save_model[Model: MLWritable](warehouse: Warehouse, name: str, model: Model)
     into every task, where it cannot always be serialised.
     """
     with warehouse.step():
-        path = f"{warehouse.root}/models/{name}/{uuid4().hex}"
-        model.save(path)
-        warehouse.marks[name] = path
+        warehouse.marks[name] = folder = f"models/{name}/{uuid4().hex}"
+        model.save(f"{warehouse.root}/{folder}")
     return load_model(warehouse, name, type(model))
 
 
 def load_model[Model: MLReadable](warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
     """The model last saved under that name."""
-    return kind.load(warehouse.marks[name])
+    return kind.load(f"{warehouse.root}/{warehouse.marks[name]}")

@@ -147,13 +147,13 @@ def _bucket_keys(pattern: Column, bits: int, bands: int) -> Column:
 def _agreement(first: Column, second: Column) -> Column:
     """Days on which both moved the same way, less those on which they moved opposite ways."""
 
-    def add_word(total: Column, mine: Column) -> Column:
-        def compare(subtotal: Column, theirs: Column) -> Column:
-            both = mine["moved"].bitwiseAND(theirs["moved"])
-            opposed = both.bitwiseAND(mine["rose"].bitwiseXOR(theirs["rose"]))
-            balance = F.bit_count(both) - 2 * F.bit_count(opposed)
-            return subtotal + F.when(mine["word"] == theirs["word"], balance).otherwise(0)
+    def by_word(pattern: Column) -> Column:
+        return F.map_from_arrays(pattern["word"], pattern)
 
-        return F.aggregate(second, total, compare)
+    def balance(_: Column, mine: Column, theirs: Column) -> Column:
+        both = mine["moved"].bitwiseAND(theirs["moved"])
+        opposed = both.bitwiseAND(mine["rose"].bitwiseXOR(theirs["rose"]))
+        return F.coalesce(F.bit_count(both) - 2 * F.bit_count(opposed), F.lit(0))
 
-    return F.aggregate(first, F.lit(0).cast("bigint"), add_word)
+    balances = F.map_values(F.map_zip_with(by_word(first), by_word(second), balance))
+    return F.aggregate(balances, F.lit(0).cast("bigint"), lambda total, word: total + word)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardtape.functions.dates import utc_date
 from boardtape.functions.numbers import differs
 from boardtape.operators import prices, sentiment
-from boardtape.operators.keyed import assign_ids, union_batches
+from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import lookup
 from boardtape.operators.prices import AVERAGES, BAR_METRICS, TICKER_DAY
 from boardtape.operators.target import attach_target, eligible_targets, label_bars
@@ -49,9 +49,12 @@ def daily_rows(history: DataFrame, messages: DataFrame, symbols: DataFrame) -> D
     return label_bars(featured_bars(history, messages, symbols)).drop("first_date")
 
 
-def build_board_date(history: DataFrame, messages: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The daily table, with a unique ``idx`` on every row."""
-    return assign_ids(daily_rows(history, messages, symbols), "idx", TICKER_DAY)
+def daily_rows_from_averages(averaged: DataFrame, messages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """``daily_rows`` for a history with one bar per day and current averages, which needs no window."""
+    bars = averaged.select(*TICKER_DAY, *BAR_METRICS, *AVERAGES)
+    features = daily_features(bars, sentiment.daily_ranking(sentiment.daily_sentiment(messages, symbols)))
+    labelled = attach_target(features.join(prices.date_ranges(bars), "ticker"))
+    return labelled.select(*features.columns, "target")
 
 
 def register_feature_view(history: DataFrame, messages: DataFrame, symbols: DataFrame) -> None:

@@ -26,17 +26,18 @@ _INPUT_NAMES = {table.name for table in INPUTS}
 class Warehouse:
     """The tables under ``root``.
 
-    An input table that no job has written yet is read from ``<source>/<name>.parquet``, which is
-    never changed. ``source`` defaults to that of the last step, or else to ``root``, so a plain
-    folder of Parquet tables can be opened too. One process writes at a time; a second one fails
-    when it tries to publish, and can simply be run again.
+    An input table that no job has written yet is read from ``source``, which is never changed: another
+    warehouse, or a folder that holds ``<name>.parquet``. It defaults to the source of the last step, or
+    else to ``root``, so a plain folder of tables can be opened too. One process writes at a time; a
+    second one fails when it tries to publish, and can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None):
         self.spark = spark
         self._steps = Folder(spark, f"{root}/steps")
         self.root = self._steps.path.removesuffix("/steps")
-        self._given_source = Folder(spark, source).path if source else None
+        source = Folder(spark, source).path if source else self.root
+        self._given_source = None if source == self.root else source
         self._lock = RLock()
         self._in_step = False
         self._step_number = 0
@@ -53,12 +54,18 @@ class Warehouse:
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The partitions of the table to which the given rows belong."""
-        return self.read(table, self._partitions_of(table, rows))
+        return self.read(table, self.partitions_of(table, rows))
 
     def partitions(self, table: Table) -> set[int]:
         """The partitions in which jobs have stored rows of the table."""
         return set(self._folders(table).values()) - {None}
 
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[int] | None:
+        """The partitions to which the rows belong, or None for all while the table has none."""
+        if not self.partitions(table):
+            return None
+        return [row[0] for row in rows.selectExpr(table.partition).distinct().collect()]
+
     def live_folders(self) -> list[str]:
         """The folders that make up the tables now. Others hold old versions, for the owner to clear."""
         return sorted(path for folders in self._tables.values() for path in folders)
@@ -110,13 +117,13 @@ class Warehouse:
         """
         superseded = rows if superseded is None else superseded
         with self.step():
-            touched = self._partitions_of(table, superseded)
+            touched = self.partitions_of(table, superseded)
             stored = self.read(table, touched).alias("stored")
             same_key = F.expr(" AND ".join(f"stored.{name} <=> gone.{name}" for name in table.key))
             kept = stored.join(superseded.select(*table.key).alias("gone"), same_key, "left_anti")
             self.replace(table, kept.unionByName(table.conform(rows)), touched)
 
-    def compact(self, table: Table, max_folders: int = 1) -> None:
+    def compact(self, table: Table, max_folders: int = 30) -> None:
         """Rewrite as one folder each partition that appends have spread over more than ``max_folders``."""
         with self.step():
             counts = Counter(self._folders(table).values())
@@ -167,19 +174,37 @@ class Warehouse:
             else:
                 stride //= 2
         state = json.loads(self._steps.read_text(f"{self._step_number}.json")) if self._step_number else {}
-        self._source = self._given_source or state.get("source", self.root)
-        self._tables: dict[str, dict[str, int | None]] = state.get("tables", {})
+        self._source = self._given_source or self._absolute(state.get("source", "."))
+        self._tables: dict[str, dict[str, int | None]] = {
+            name: {self._absolute(path): partition for path, partition in folders.items()}
+            for name, folders in state.get("tables", {}).items()
+        }
         self.marks: dict[str, int | str] = state.get("marks", {})
 
     def _publish(self) -> None:
-        state = {"source": self._source, "marks": self.marks, "tables": self._tables}
+        tables = {
+            name: {self._relative(path): partition for path, partition in folders.items()}
+            for name, folders in self._tables.items()
+        }
+        state = {"source": self._relative(self._source), "marks": self.marks, "tables": tables}
         self._steps.create_text(f"{self._step_number + 1}.json", json.dumps(state, indent=1))
 
+    def _relative(self, path: str) -> str:
+        """Own folders are recorded without the root, so that a warehouse can be moved or copied."""
+        return f".{path.removeprefix(self.root)}" if f"{path}/".startswith(f"{self.root}/") else path
+
+    def _absolute(self, path: str) -> str:
+        return self.root + path[1:] if path.startswith(".") else path
+
     def _folders(self, table: Table) -> dict[str, int | None]:
         """Each folder of the table with its partition, or None if it may hold rows of any."""
         if self.holds(table):
             return self._tables[table.name]
-        return {f"{self._source}/{table.name}.parquet": None} if table.name in _INPUT_NAMES else {}
+        if table.name not in _INPUT_NAMES:
+            return {}
+        if self._source == self.root:
+            return {f"{self.root}/{table.name}.parquet": None}
+        return Warehouse(self.spark, self._source)._folders(table)
 
     def _select(self, table: Table, partitions: Collection[int] | None) -> list[str]:
         if partitions is None:
@@ -187,11 +212,6 @@ class Warehouse:
         wanted = {None, *partitions} if partitions else set()
         return [path for path, partition in self._folders(table).items() if partition in wanted]
 
-    def _partitions_of(self, table: Table, rows: DataFrame) -> list[int] | None:
-        if not self.partitions(table):
-            return None
-        return [row[0] for row in rows.selectExpr(table.partition).distinct().collect()]
-
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return table.frame(self.spark)

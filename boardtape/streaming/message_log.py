@@ -21,6 +21,7 @@ from boardtape.tables import (
     JOB_PARAMETERS,
     MESSAGES,
     REJECTED_PAYLOADS,
+    SYMBOLS,
     WAITING_PAYLOADS,
 )
 
@@ -74,5 +75,7 @@ def follow_messages(
         patched = message_log.apply_patches(message_log.accumulated_patches(addressed, applied))
         pending = message_log.pending_messages(addressed)
         warehouse.merge(MESSAGES, patched, superseded=pending)
+        warehouse.compact(MESSAGES)
+        warehouse.compact(SYMBOLS)
 
     return start_stream(payloads, warehouse, "follow_messages", patch, every)

@@ -43,7 +43,11 @@ def start_stream(
             # The changes of a running aggregate must be read only once, since that commits its state.
             apply_batch(materialize(batch, warehouse.spark) if aggregated else batch)
 
-        if not warehouse.run_once(name, batch_id, work) and aggregated:
+        if warehouse.run_once(name, batch_id, work):
+            return
+        if batch_id < warehouse.marks[name]:
+            raise RuntimeError(f"the checkpoint of {name} is older than its tables")
+        if aggregated:
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

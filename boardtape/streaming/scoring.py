@@ -33,6 +33,7 @@ def publish_scored_messages(
         tickers = warehouse.read(SYMBOLS).select("board_code", "ticker")
         tagged = lookup(shared(paired), tickers, ["board_code"], "message_id", "left")
         warehouse.append(SCORED_MESSAGES, tagged)
+        warehouse.compact(MESSAGE_HALVES)
 
     records = messages.where(F.col("status") == ACTIVE_MESSAGE)
     both = union_batches(

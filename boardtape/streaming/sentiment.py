@@ -45,15 +45,14 @@ def windowed_sentiment(
 def follow_daily_sentiment(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored daily sentiment current, ranking again each day that a batch touches."""
+    """Keep the stored daily sentiment current, ranking again the months that a batch touches."""
 
     def store(updated: DataFrame) -> None:
-        days = [row.date for row in updated.select("date").distinct().collect()]
-        stored = warehouse.read_around(DAILY_SENTIMENT, updated).where(F.col("date").isin(days))
+        months = warehouse.partitions_of(DAILY_SENTIMENT, updated)
+        stored = warehouse.read(DAILY_SENTIMENT, months)
         same_row = stored["ticker"].eqNullSafe(updated["ticker"]) & (stored["date"] == updated["date"])
         others = stored.join(updated, same_row, "left_anti").drop("daily_ranking")
-        ranked = sentiment.daily_ranking(others.unionByName(updated))
-        warehouse.merge(DAILY_SENTIMENT, ranked, superseded=stored)
+        warehouse.replace(DAILY_SENTIMENT, sentiment.daily_ranking(others.unionByName(updated)), months)
 
     by_day = F.window("message_date", "1 day")
     totals = windowed_sentiment(messages, warehouse.read(SYMBOLS), by_day, lateness)

@@ -5,18 +5,14 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtape.plans.catalog import entry_points, sql_statement
-from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import INPUTS, Table
 
 ARROW_TYPES = {
@@ -130,27 +126,6 @@ def run_together(spark: SparkSession, folder: str, names: Iterable[str]) -> dict
         return {name: pool.submit(lambda n: functions[n](spark, folder).toArrow(), name) for name in names}
 
 
-class Stopped(Exception):
-    """Stands in for a job being killed."""
-
-
-@contextmanager
-def stopping_at_step(number: int, published: bool = False) -> Iterator[None]:
-    """Stop the block in its n-th step, with all data written, just before or after publishing."""
-    publish, calls = Warehouse._publish, count(1)
-
-    def publish_or_stop(warehouse: Warehouse) -> None:
-        stop = next(calls) == number
-        if published or not stop:
-            publish(warehouse)
-        if stop:
-            raise Stopped("stopped by the test")
-
-    with patch.object(Warehouse, "_publish", publish_or_stop):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
-
-
 def _order(row: tuple) -> tuple:
     """Exact values first, so that noise in the floats cannot misalign two results."""
     floats = [round(value, 7) for value in row if isinstance(value, float)]

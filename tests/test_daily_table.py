@@ -10,17 +10,8 @@ from boardtape.plans import daily_table as plans
 from boardtape.settings import LAST_FULL_BUILD
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import BOARD_DATE, COMBINED_DATA, MESSAGES, PRICE_BARS, SYMBOLS
-from tests.support import (
-    assert_same_rows,
-    at,
-    day,
-    frame,
-    records,
-    stated,
-    stopping_at_step,
-    values,
-    write_inputs,
-)
+from tests.stops import stopping_at_step
+from tests.support import assert_same_rows, at, day, frame, records, stated, values, write_inputs
 
 
 def flat_bar(ticker: str, date, price: float, volume: int = 100) -> dict:

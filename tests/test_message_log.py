@@ -16,17 +16,8 @@ from boardtape.tables import (
     REJECTED_PAYLOADS,
     SYMBOLS,
 )
-from tests.support import (
-    assert_same_rows,
-    at,
-    frame,
-    read_input,
-    records,
-    stated,
-    stopping_at_step,
-    values,
-    write_inputs,
-)
+from tests.stops import stopping_at_step
+from tests.support import assert_same_rows, at, frame, read_input, records, stated, values, write_inputs
 
 
 def parsed(spark, texts, column: str) -> dict:

@@ -14,18 +14,8 @@ from boardtape.streaming.prices import follow_prices
 from boardtape.streaming.runner import read_inbox
 from boardtape.streaming.sentiment import follow_daily_sentiment, publish_closed_days
 from tests import brute_force
-from tests.support import (
-    arrow,
-    assert_same_rows,
-    at,
-    day,
-    read_input,
-    records,
-    stated,
-    stopping_at_step,
-    values,
-    write_inputs,
-)
+from tests.stops import stopping_at_step
+from tests.support import arrow, assert_same_rows, at, day, read_input, records, stated, values, write_inputs
 
 BRUTE_FORCE = {
     "stream_prices": brute_force.streamed_history,
@@ -146,6 +136,32 @@ def test_a_closed_day_is_never_revised(spark, one_board, target, deliver):
     assert values(one_board.read(tables.LATE_MESSAGES), "message_id", "ticker") == [(3, "a"), (5, "a")]
 
 
+def test_a_stream_refuses_to_run_on_tables_ahead_of_its_checkpoint(one_board, deliver):
+    one_board.run_once("follow_posting_runs", 5, list)
+    with pytest.raises(Exception, match="older than its tables"):
+        deliver(follow_posting_runs, one_board, tables.MESSAGES, [post(1, "2021-03-01")])
+
+
+def test_two_running_streams_share_a_warehouse(spark, one_board, tmp_path):
+    inbox = tmp_path / "live"
+    inbox.mkdir()
+    queries = [
+        stream(read_inbox(spark, inbox, tables.MESSAGES), one_board, every="100 milliseconds")
+        for stream in (follow_daily_sentiment, follow_posting_runs)
+    ]
+    try:
+        for number in (1, 2):
+            pq.write_table(arrow(tables.MESSAGES, [post(number, "2021-03-01")]), inbox / ".draft")
+            (inbox / ".draft").rename(inbox / f"{number}.parquet")
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for table in (tables.DAILY_SENTIMENT, tables.POSTING_RUNS):
+        assert values(one_board.read(table), "posts") == [(2,)]
+
+
 def test_a_lateness_limit_drops_stragglers(one_board, deliver):
     batches = [
         [post(1, "2021-03-01"), post(2, "2021-03-10")],

@@ -1,8 +1,11 @@
+import shutil
+
 import pytest
 
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import DAILY_SENTIMENT, MESSAGES, PENDING_IDS
-from tests.support import Stopped, day, frame, values, write_inputs
+from boardtape.tables import DAILY_SENTIMENT, MESSAGES, PENDING_IDS, SYMBOLS
+from tests.stops import Stopped
+from tests.support import day, frame, values, write_inputs
 
 
 @pytest.fixture
@@ -32,6 +35,24 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(warehouse):
     assert values(first.union(second), "message_id", "status") == [(1, None), (2, None)]
 
 
+def test_a_warehouse_can_be_the_source_of_another_or_of_itself(spark, warehouse, target):
+    warehouse.append(MESSAGES, spark.range(2, 3).toDF("message_id"))
+    trial = Warehouse.for_run(spark, target, None)
+    trial.append(MESSAGES, spark.range(3, 4).toDF("message_id"))
+    assert values(trial.read(MESSAGES), "message_id") == [(1,), (2,), (3,)]
+
+    in_place = Warehouse.for_run(spark, target, target)
+    assert values(in_place.read(MESSAGES), "message_id") == [(1,), (2,)]
+    assert trial.read(SYMBOLS).isEmpty() and in_place.read(SYMBOLS).isEmpty()
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, target):
+    warehouse.replace(MESSAGES, warehouse.read(MESSAGES))
+    copy = Warehouse(spark, shutil.copytree(target, f"{target} copy"))
+    assert values(copy.read(MESSAGES), "message_id") == [(1,)]
+    assert all(folder.startswith(copy.root) for folder in copy.live_folders())
+
+
 def test_merge_matches_null_keys_and_spares_other_partitions(spark, warehouse):
     warehouse.replace(DAILY_SENTIMENT, days(spark, ("a", "2021-01-31", 1), (None, "2021-02-01", 2)))
     january = warehouse.read(DAILY_SENTIMENT, [202101]).inputFiles()
@@ -46,7 +67,7 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse):
         warehouse.append(PENDING_IDS, spark.range(number, number + 1).toDF("message_id"))
     for table in (MESSAGES, PENDING_IDS):
         before = values(warehouse.read(table))
-        warehouse.compact(table)
+        warehouse.compact(table, max_folders=1)
         assert values(warehouse.read(table)) == before
     assert len(warehouse.live_folders()) == 2
 
