@@ -10,6 +10,7 @@ from boardtape.operators.layout import lookup
 from boardtape.sources.scratch import materialize
 
 STEPS_PER_PASS = 6
+BUNDLE_SIZE = 1_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,39 +32,50 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     Scores add up to 1, and a node without outgoing edges spreads its own over all nodes. The
     iteration ends once a pass moves the scores by less than ``tolerance`` in total.
     """
-    nodes = materialize(
-        edges.selectExpr("stack(2, source, weight, destination, weight * 0) AS (node, weight)")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("outflow"))
-    )
-    outflows = nodes.withColumnRenamed("node", "source")
-    links = materialize(
-        lookup(edges, outflows, ["source"], "destination").select(
-            F.col("source").alias("node"),
-            "destination",
-            (damping * F.col("weight") / F.col("outflow")).alias("share"),
-        )
-    )
-    count, dead_ends = nodes.selectExpr("count(*)", "count_if(outflow = 0)").first()
+    nodes, links = _nodes_and_links(edges, damping)
+    count, dead_ends = nodes.selectExpr("count(*)", "count_if(bundles = 0)").first()
     scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
     stranded, movement = dead_ends / max(count, 1), float(count)
     while movement > tolerance:
         # What every node receives besides its links is held fixed during a pass. That leaves the
         # fixed point as it is and makes the whole pass a single plan.
         even_share = (1 - damping + damping * stranded) / count
-        start = scores.selectExpr("node", f"{even_share!r}D AS score", "outflow", "score AS before")
+        start = scores.selectExpr("node", f"{even_share!r}D AS score", "bundles", "score AS before")
         for _ in range(STEPS_PER_PASS):
             scores = _pass_on(scores, links, start)
         scores = materialize(scores)
         total, stranded, movement = scores.selectExpr(
-            "sum(score)", "sum(IF(outflow = 0, score, 0)) / sum(score)", "sum(abs(score - before))"
+            "sum(score)", "sum(IF(bundles = 0, score, 0)) / sum(score)", "sum(abs(score - before))"
         ).first()
         scores = scores.withColumn("score", F.col("score") / total)
     return scores.select("node", "score")
 
 
+def _nodes_and_links(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """Each node's number of link ``bundles``, and each link's bundle and ``share`` of its node's score.
+
+    A hub's links are dealt into several bundles, so that no single task has to follow them all.
+    """
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, weight, destination, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outflow"), F.ceil(F.count("weight") / BUNDLE_SIZE).alias("bundles"))
+    )
+    links = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "destination").select(
+        "node",
+        F.pmod(F.xxhash64("destination"), "bundles").alias("bundle"),
+        "destination",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    return nodes, materialize(links)
+
+
 def _pass_on(scores: DataFrame, links: DataFrame, start: DataFrame) -> DataFrame:
-    passed = scores.join(links, "node").selectExpr("destination", "score * share", "NULL", "NULL")
+    passed = (
+        scores.selectExpr("node", "score", "explode(IF(bundles > 0, sequence(0, bundles - 1), NULL)) bundle")
+        .join(links, ["node", "bundle"])
+        .selectExpr("destination", "score * share", "NULL", "NULL")
+    )
     return start.union(passed).groupBy("node").sum(*start.columns[1:]).toDF(*start.columns)
 
 

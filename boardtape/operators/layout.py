@@ -22,7 +22,7 @@ def shared(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give all cores a share of costly per-row work on an input with fewer file splits than cores.
+    """Give all cores a share of costly per-row work on an input of less than one file split per core.
 
     Larger inputs are already parallel and are not shuffled.
     """

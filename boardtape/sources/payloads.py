@@ -49,6 +49,7 @@ def _json_object(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     objects = F.try_variant_get(F.try_parse_json(sealed), "$", "array<map<string,string>>")
+    # Filtering a one-element array tests the result without parsing the text a second time.
     intact = F.filter(F.array(objects), lambda pair: F.get(pair, 1)["seal"] == seal)
     return F.get(F.get(intact, 0), 0)
 

@@ -1,6 +1,6 @@
 import pytest
 
-from boardtape.operators.frontier import advance_frontier
+from boardtape.operators.frontier import advance_frontier, frontier_path
 from boardtape.operators.message_log import id_gaps, message_stubs
 from boardtape.operators.symbols import parse_board_codes
 from boardtape.plans import message_log as plans
@@ -34,6 +34,11 @@ def test_frontier_moves_only_within_the_bands(spark, live, expected):
     assert values(advance_frontier(frame(spark, ID_PROBES, probes), 0)) == [(expected,)]
 
 
+def test_a_long_outage_is_crossed_in_several_passes(spark):
+    probes = spark.range(1_000_000).selectExpr("id AS message_id", "'Active' AS status")
+    assert frontier_path(probes, 0) == [19_999 * move for move in range(1, 51)]
+
+
 @pytest.mark.parametrize(("frontier", "last_stub"), [(103, 103), (100, 100), (90, 100), (50_000, 10_100)])
 def test_stubs_run_up_to_the_frontier_or_the_limit(spark, frontier, last_stub):
     stubs = message_stubs(spark, 100, frontier)

@@ -46,7 +46,8 @@ def test_components_span_long_chains_and_large_stars(spark, as_if_large):
     assert values(found) == [(n, 0) for n in range(1, 100)] + [(n, 200) for n in (*range(201, 400), 1000)]
 
 
-def test_attention_rank_is_the_fixed_point(spark, sample):
+def test_attention_rank_is_the_fixed_point_also_with_split_hubs(spark, sample, monkeypatch):
+    monkeypatch.setattr("boardtape.operators.graphs.BUNDLE_SIZE", 4)
     edges = [tuple(row.values()) for row in stated(sample, "ticker_mentions").to_pylist()]
     scores = dict(values(ticker_attention_rank(spark, sample)))
     assert scores == pytest.approx(exact_pagerank(edges), rel=1e-7)
