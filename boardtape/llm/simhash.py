@@ -29,6 +29,7 @@ from boardtape.sources.scratch import materialize
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 50_000
 _VISITS_AT_ONCE = 250_000
+_LINKS_AT_ONCE = 500_000
 
 
 def near_duplicate_groups(
@@ -142,7 +143,7 @@ class PopcountGrid:
     def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For visits sorted by cell, a forest that connects exactly what the verified pairs connect."""
         for cells, visitors in _whole_cells(batches):
-            crowded = np.isin(cells, cells[1:][cells[1:] == cells[:-1]])
+            crowded = (cells == np.roll(cells, 1)) | (cells == np.roll(cells, -1))
             cells, (nodes, visitors) = cells[crowded], np.unique(visitors[crowded], return_inverse=True)
             points, roots, places = self.points(nodes), np.arange(len(nodes)), np.arange(len(cells))
             for gap in count(1):
@@ -156,8 +157,7 @@ class PopcountGrid:
                 pairs = pairs[:, manhattan <= self.max_distance]
                 differing_bits = np.bitwise_count((nodes[pairs[0]] ^ nodes[pairs[1]]).view(np.uint64))
                 roots = _unite(roots, pairs[:, differing_bits <= self.max_distance])
-            linked = nodes != nodes[roots]
-            yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
+            yield _stars(nodes, roots)
 
     def _shifts(self) -> np.ndarray:
         return np.arange(0, 64, 64 // self.segments)
@@ -174,7 +174,21 @@ def _links(fingerprints: DataFrame, grid: PopcountGrid) -> DataFrame:
     visits = fingerprints.select("fingerprint").mapInArrow(grid.visits, "cell long, fingerprint long")
     by_cell = visits.repartition("cell").sortWithinPartitions("cell", "fingerprint")
     # Which forest a task finds depends on the cells that it was dealt, so the links are stored at once.
-    return by_cell.mapInArrow(grid.links, "node long, parent long")
+    links = materialize(by_cell.mapInArrow(grid.links, "node long, parent long"))
+    # The more links a task shortens in memory, the fewer passes the search for components needs.
+    return links.coalesce(links.count() // _LINKS_AT_ONCE + 1).mapInArrow(_shortened, links.schema)
+
+
+def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links, a bounded portion at a time, each moved on to the lowest node that it reaches there."""
+    for ends in _portions(batches, _LINKS_AT_ONCE):
+        nodes, pairs = np.unique(ends, return_inverse=True)
+        yield _stars(nodes, _unite(np.arange(len(nodes)), pairs.reshape(2, -1)))
+
+
+def _stars(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    linked = nodes != nodes[roots]
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> bytes:
@@ -189,21 +203,30 @@ def _majority_bits(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * ones > total).tobytes()
 
 
-def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The sorted visits as arrays of cells and fingerprints, in portions that cut no cell."""
+def _portions(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+    """The batches gathered into about that many rows at a time, with one array per column."""
     held, size = [], 0
     for batch in batches:
-        held.append(np.stack([batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()]))
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
         size += batch.num_rows
-        if size >= _VISITS_AT_ONCE:
-            visits = np.hstack(held)
-            last_cell = np.searchsorted(visits[0], visits[0, -1])
-            yield visits[:, :last_cell]
-            held, size = [visits[:, last_cell:]], 0
+        if size >= rows:
+            yield np.hstack(held)
+            held, size = [], 0
     if held:
         yield np.hstack(held)
 
 
+def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The sorted visits as arrays of cells and fingerprints, in portions that cut no cell."""
+    unfinished = np.zeros((2, 0), np.int64)
+    for portion in _portions(batches, _VISITS_AT_ONCE):
+        visits = np.hstack([unfinished, portion])
+        last_cell = visits[0] == visits[0, -1:]
+        yield visits[:, ~last_cell]
+        unfinished = visits[:, last_cell]
+    yield unfinished
+
+
 def _unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Each node's lowest connected node, once the two rows of ``pairs`` are connected as well."""
     while ((ends := roots[pairs])[0] != ends[1]).any():
