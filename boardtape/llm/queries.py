@@ -113,7 +113,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, dealt over all cores if they are stored in too few files to occupy them."""
-    return spread(_read(spark, folder, "documents"), "doc_id")
+    documents = _read(spark, folder, "documents")
+    few_files = len(documents.inputFiles()) < spark.sparkContext.defaultParallelism
+    return spread(documents, "doc_id") if few_files else documents
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
