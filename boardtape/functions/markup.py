@@ -18,7 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLASS_NAME = re.compile(r"[^ \t\n\r\f]+")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z!?/]")
-# Python raises on a character number of thousands of digits.
+# Python raises on a character number of thousands of digits, even if most are leading zeros.
+_ENTITY_ZEROS = re.compile(r"&#0{8,}(?=[0-9])")
 _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -50,7 +51,8 @@ def search_page(
     html: str | None, element_id: str | None, css_class: str | None, attribute: str | None
 ) -> tuple[bool, str | None]:
     """``first_element`` for one page."""
-    name, html = element_id or css_class, _ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html or "")
+    name = element_id or css_class
+    html = _ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", _ENTITY_ZEROS.sub("&#", html or ""))
     if name not in html and name not in unescape(html):
         return False, None
     search = _ElementSearch(element_id, css_class, wants_text=attribute is None)
@@ -89,6 +91,12 @@ class _ElementSearch(HTMLParser):
         if tag not in _VOID_TAGS:
             self._open_tags.append(tag)
 
+    def handle_startendtag(self, tag, attrs):
+        # HTML ignores the slash in "<div/>", so the element stays open.
+        self.handle_starttag(tag, attrs)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
     def handle_endtag(self, tag):
         # An end tag also ends whatever was left open inside it; a stray one is ignored.
         if tag in self._open_tags:

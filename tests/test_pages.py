@@ -31,6 +31,9 @@ def folder(request) -> str:
         ("<p class=ad>1 < 2<a hre", "1 < 2"),
         ("<p class=ad>a<![if x]>b<![other]>c", "abc"),
         pytest.param(f"<p class=ad>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="endless entity"),
+        pytest.param(f"<p class=ad>&#{'0' * 5000}65;", "A", id="padded entity"),
+        ('<div class="ad"/>a<br/>b</div>c', "ab"),
+        ("<script src=x /><p class=ad>a</p></script>", None),
         ("<img class=ad>a", ""),
         ('<p title="a > b" class="&#97;d">x</p><p class=ad>y</p>', "x"),
         ('<p class="Ad add" data-class="ad" class="ad">a</p>', None),
