@@ -3,7 +3,9 @@
 from uuid import uuid4
 
 from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.sql import SparkSession
 
+from boardtape.sources.scratch import scratch_path
 from boardtape.sources.warehouse import Warehouse
 
 
@@ -22,3 +24,9 @@ def save_model[Model: MLWritable](warehouse: Warehouse, name: str, model: Model)
 def load_model[Model: MLReadable](warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
     """The model last saved under that name."""
     return kind.load(f"{warehouse.root}/{warehouse.marks[name]}")
+
+
+def detached[Model: MLWritable](spark: SparkSession, model: Model) -> Model:
+    """A copy to score with, like that of ``save_model``, for a model that is not to be kept."""
+    model.save(path := scratch_path(spark, "model"))
+    return type(model).load(path)

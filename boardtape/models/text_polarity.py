@@ -1,5 +1,7 @@
 """A stand-in for the outside sentiment scorer, learnt from the scores that it left behind."""
 
+import warnings
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -7,10 +9,14 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardtape.functions.numbers import hash_draw
 from boardtape.functions.text import distinct_words
+from boardtape.models.saved import detached
 
 # Hashing the words fixes the size of the model, however large the vocabulary grows.
-WORD_SLOTS = 1 << 15
+WORD_SLOTS = 1 << 18
+# Ridge penalties to choose from, as the number of examples that each weighs as much as.
+PENALTIES = (1, 4)
 
 
 def with_roles(texts: DataFrame, messages: DataFrame, test_from: datetime) -> DataFrame:
@@ -28,22 +34,46 @@ def with_roles(texts: DataFrame, messages: DataFrame, test_from: datetime) -> Da
     )
 
 
-def fit_polarity(training: DataFrame) -> LinearRegressionModel | None:
-    """A ridge regression of ``stored_polarity`` on the words; None without training rows."""
+def fit_polarity(
+    training: DataFrame,
+    slots: int = WORD_SLOTS,
+    penalties: Sequence[float] = PENALTIES,
+    tolerance: float = 1e-3,
+    max_iterations: int = 500,
+) -> LinearRegressionModel | None:
+    """A ridge regression of ``stored_polarity`` on words hashed into ``slots``; None without rows.
+
+    The penalty is the one that best predicts a fifth of the training texts from the rest. A fit ends when
+    it improves by less than ``tolerance``, and warns if ``max_iterations`` cut it short.
+    """
     rows, spread = training.agg(F.count("*"), F.stddev_pop("stored_polarity")).first()
     if not rows:
         return None
-    # Spark divides the loss by the rows and the penalty by the label's spread. Undoing both makes
-    # the penalty weigh as much as one example, so it fades as the evidence for a word grows.
-    regression = LinearRegression(
-        labelCol="stored_polarity",
-        regParam=spread / rows,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=20,
-        tol=1e-3,
-    )
-    return regression.fit(_with_vector(training, WORD_SLOTS))
+
+    def fit(examples: DataFrame, penalty: float) -> LinearRegressionModel:
+        # Spark divides the loss by the rows and the penalty by the label's spread. Undoing both makes
+        # the penalty fade as the evidence for a word grows.
+        model = LinearRegression(
+            labelCol="stored_polarity",
+            regParam=penalty * spread / rows,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=max_iterations,
+            tol=tolerance,
+        ).fit(examples)
+        if model.summary.totalIterations >= max_iterations:
+            warnings.warn(f"the text model had not settled after {max_iterations} iterations", stacklevel=2)
+        return model
+
+    is_held = hash_draw(["body"], 0.2, "polarity")
+    held, rest = training.where(is_held), _with_vector(training.where(~is_held), slots)
+    can_choose = not held.isEmpty() and rest.agg(F.stddev_pop("stored_polarity")).first()[0]
+
+    def held_out_error(penalty: float) -> float:
+        predicted = predict_polarity(held, detached(training.sparkSession, fit(rest, penalty)))
+        return predicted.selectExpr("avg(pow(predicted_polarity - stored_polarity, 2))").first()[0]
+
+    return fit(_with_vector(training, slots), min(penalties, key=held_out_error) if can_choose else penalties[0])
 
 
 def predict_polarity(texts: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
@@ -56,6 +86,7 @@ def predict_polarity(texts: DataFrame, model: LinearRegressionModel | None) -> D
 
 
 def _with_vector(texts: DataFrame, slots: int) -> DataFrame:
-    worded = texts.withColumn("words", distinct_words("body"))
+    # Some letters change their length with their case, as "ß" does, so case is settled before cutting words.
+    worded = texts.withColumn("words", distinct_words(F.upper(F.lower("body"))))
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=slots, binary=True)
     return Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(worded))
