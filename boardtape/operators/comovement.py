@@ -62,7 +62,7 @@ def comoving_tickers(
 
     themselves = leaders.selectExpr("leader AS leader_a", "leader AS leader_b")
     similar = (
-        _candidates(leaders, bits, bands)
+        _candidates(leaders, bits, bands, min_similarity)
         .unionByName(themselves)
         .join(side("a"), "leader_a")
         .join(side("b"), "leader_b")
@@ -96,10 +96,13 @@ def _key_shape(tickers: int, similarity: float, miss_chance: float) -> tuple[int
     return bits, math.ceil(math.log(miss_chance) / math.log1p(-meeting_chance))
 
 
-def _candidates(leaders: DataFrame, bits: int, bands: int) -> DataFrame:
-    """The distinct pairs that share a bucket in some band."""
-    keys = _bucket_keys(F.col("pattern"), bits, bands)
-    entries = materialize(spread(leaders, "leader").select("leader", F.explode(keys).alias("bucket")))
+def _candidates(leaders: DataFrame, bits: int, bands: int, min_similarity: float) -> DataFrame:
+    """The distinct pairs that share a bucket in some band, and whose numbers of moves allow a match.
+
+    Two tickers cannot agree on more days than the quieter one moves.
+    """
+    buckets = F.explode(_bucket_keys(F.col("pattern"), bits, bands)).alias("bucket")
+    entries = materialize(spread(leaders, "leader").select("leader", "moves", buckets))
     tilings = (
         entries.groupBy("bucket")
         .count()
@@ -107,13 +110,16 @@ def _candidates(leaders: DataFrame, bits: int, bands: int) -> DataFrame:
         .select("bucket", F.ceil(F.col("count") / TILE_SIZE).alias("tiles"))
     )
     crowded = shared(entries.join(tilings, "bucket"))
-    dealt = crowded.selectExpr("bucket", "pmod(hash(leader), tiles) AS tile", "leader AS leader_a")
+    dealt = crowded.selectExpr(
+        "bucket", "pmod(hash(leader), tiles) AS tile", "leader AS leader_a", "moves AS moves_a"
+    )
     repeated = crowded.selectExpr(
-        "bucket", "explode(sequence(0, tiles - 1)) AS tile", "leader AS leader_b"
+        "bucket", "explode(sequence(0, tiles - 1)) AS tile", "leader AS leader_b", "moves AS moves_b"
     )
     return (
         dealt.join(repeated.hint("shuffle_hash"), ["bucket", "tile"])
         .where("leader_a < leader_b")
+        .where(F.expr("least(moves_a, moves_b) / sqrt(moves_a * moves_b)") >= min_similarity)
         .select("leader_a", "leader_b")
         .distinct()
     )

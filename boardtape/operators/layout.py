@@ -1,15 +1,13 @@
 """Helpers that change how work is spread over tasks, and never the result."""
 
+from math import isqrt
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Any key that is not among this many most frequent holds under half a percent of the rows.
-HOT_KEYS = 200
 MIN_HOT_ROWS = 50
 HOT_KEY_SALTS = 1_024
-STREAM_SALTS = 16
 
 
 def shared(rows: DataFrame) -> DataFrame:
@@ -37,27 +35,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return _sql_settings(rows).defaultNumShufflePartitions()
+
+
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], row_id: str, how: str = "inner"
+    rows: DataFrame, dimension: DataFrame, keys: list[str], row_id: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join for ``rows`` in which a few keys, or null, may dominate.
 
     A dimension small enough to broadcast needs no help. Otherwise the rows of the most frequent keys
-    are dealt over many tasks by a hash of ``row_id``, and just those keys are repeated in the
-    dimension. A stream cannot be counted beforehand, so there all keys are, but fewer times.
+    are dealt over many tasks by a hash of the ``row_id`` columns, and just those keys are repeated in
+    the dimension. Any other key has under a quarter of a task's even share of the rows. A stream cannot
+    be counted beforehand, so there all keys are repeated, but fewer times.
     """
     if fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
-    useful = 4 * _sql_settings(rows).defaultNumShufflePartitions()
+    useful = 4 * shuffle_tasks(rows)
     if rows.isStreaming:
-        salts = F.lit(min(useful, STREAM_SALTS))
+        salts = F.lit(isqrt(useful))
     else:
         counts = rows.groupBy(*keys).agg(F.count("*").alias("_hot")).where(F.col("_hot") >= MIN_HOT_ROWS)
-        hottest = F.broadcast(counts.orderBy(F.desc("_hot"), *keys).limit(HOT_KEYS))
+        hottest = F.broadcast(counts.orderBy(F.desc("_hot"), *keys).limit(useful))
         rows, dimension = (side.join(hottest, keys, "left") for side in (rows, dimension))
         crowded = " OR ".join(["_hot IS NOT NULL", *(f"{key} IS NULL" for key in keys)])
         salts = F.expr(f"IF({crowded}, {min(useful, HOT_KEY_SALTS)}, 1)")
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    identity = [row_id] if isinstance(row_id, str) else row_id
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt", "_hot")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boardtape.functions.dates import utc_date
 from boardtape.operators.keyed import union_batches
-from boardtape.operators.layout import fits_broadcast, lookup, shared
+from boardtape.operators.layout import fits_broadcast, lookup, shared, shuffle_tasks
 from boardtape.operators.prices import TICKER_DAY, by_ticker
 from boardtape.operators.symbols import listed_symbols
 
@@ -74,9 +74,12 @@ def daily_ranking(daily: DataFrame, by: str = "posts", name: str = "daily_rankin
     """Rank each day's tickers by a count, highest first; ties share a rank and leave gaps.
 
     A day can have any number of tickers but few distinct counts (under the square root of twice its
-    posts). So the counts are ranked and joined back, and no task has to sort a whole day.
+    posts). So the counts are ranked and joined back, and no task has to sort a whole day. Only small
+    counts can be shared by many tickers, so the smaller a count, the more salts split its part of the join.
     """
-    daily = shared(daily)
+    salts = min(shuffle_tasks(daily), 64)
+    salt = F.expr(f"pmod(hash(ticker), int(ceil({salts} / greatest({by}, 1))))")
+    daily = shared(daily).withColumn("_salt", salt)
     higher = (
         Window.partitionBy("_date")
         .orderBy(F.desc("_count"))
@@ -84,11 +87,14 @@ def daily_ranking(daily: DataFrame, by: str = "posts", name: str = "daily_rankin
     )
     ranks = (
         daily.groupBy(F.col("date").alias("_date"), F.col(by).alias("_count"))
-        .agg(F.count("*").alias("tickers"))
-        .select("_date", "_count", (F.zeroifnull(F.sum("tickers").over(higher)) + 1).alias(name))
+        .agg(F.count("*").alias("tickers"), F.expr("bit_or(shiftleft(1L, _salt))").alias("salts_in_use"))
+        .withColumn(name, F.zeroifnull(F.sum("tickers").over(higher)) + 1)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .where("getbit(salts_in_use, _copy) = 1")
+        .select("_date", "_count", "_copy", name)
     )
-    same_count = F.expr(f"date <=> _date AND {by} = _count")
-    return daily.join(ranks, same_count, "left").drop("_date", "_count")
+    same_count = F.expr(f"date <=> _date AND {by} = _count AND _salt = _copy")
+    return daily.join(ranks, same_count, "left").drop("_date", "_count", "_salt", "_copy")
 
 
 def identified(daily: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from boardtape.functions.text import board_code_fields
 from boardtape.operators.keyed import assign_ids, greatest_per_key, highest, update_rows
-from boardtape.operators.layout import lookup
+from boardtape.operators.layout import fits_broadcast, lookup
 from boardtape.operators.ordered import accumulate
 from boardtape.operators.pages import board_captures, quote_links
 from boardtape.settings import BOARD_URL_PREFIX, OTC_EXCHANGE, QUOTE_LINK_ID
+from boardtape.sources.scratch import materialize
 from boardtape.tables import SYMBOLS
 
 SHARDS = 4
@@ -82,12 +83,17 @@ def resolve_tickers(
 ) -> DataFrame:
     """Give boards without a ticker the one that their newest page links to, if it does.
 
-    The captures are chosen without their HTML, so only one page per such board is parsed.
+    The captures are chosen without their HTML, which never enters a shuffle. If the chosen ids are few
+    enough to broadcast, only those pages are parsed. Otherwise all are, where they are read.
     """
     pages = board_captures(captures, url_prefix)
     newest = greatest_per_key(pages.drop("html"), ["board_code"], ["fetched_at", "capture_id"])
-    wanted = newest.join(symbols.where("ticker IS NULL"), "board_code", "left_semi")
-    links = quote_links(pages.join(wanted, "capture_id", "left_semi"), element_id)
+    unresolved = symbols.where("ticker IS NULL")
+    wanted = materialize(newest.join(unresolved, "board_code", "left_semi").select("capture_id"))
+    if fits_broadcast(wanted):
+        links = quote_links(pages.join(F.broadcast(wanted), "capture_id", "left_semi"), element_id)
+    else:
+        links = quote_links(pages, element_id).join(wanted, "capture_id")
     resolved = links.where("ticker IS NOT NULL").select(
         "board_code", "exchange", "ticker", F.lit(run_time).alias("modified_date")
     )

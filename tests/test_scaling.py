@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from boardtape.operators.layout import lookup
 from boardtape.operators.ordered import accumulate, in_even_blocks, with_neighbour
+from boardtape.operators.sentiment import daily_ranking
+from boardtape.operators.symbols import resolve_tickers
 from boardtape.plans import boards, daily_table, message_log, sentiment
 from boardtape.plans.catalog import entry_points
-from boardtape.sources.warehouse import read_table
-from boardtape.tables import MESSAGES
+from boardtape.settings import RUN_TIME
+from boardtape.sources.warehouse import read_table, read_tables
+from boardtape.tables import MESSAGES, PAGE_CAPTURES, SYMBOLS
 from tests.support import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -86,3 +89,17 @@ def test_table_wide_figures_need_no_global_window_or_cross_join(spark, tiny, nam
     plan = final_plan(entry_points()[name](spark, tiny))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert not re.search(r"Window .*\n(.*(Sort|QueryStage|ShuffleRead).*\n)*.*SinglePartition", plan)
+
+
+def test_a_day_of_one_post_tickers_is_ranked_by_many_tasks(spark):
+    daily = spark.range(30_000).selectExpr("string(id) ticker", "DATE '2021-03-01' date", "1 + id DIV 29990 posts")
+    ranked = daily_ranking(daily)
+    assert values(ranked.groupBy("posts", "daily_ranking").count()) == [(1, 11, 29_990), (2, 1, 10)]
+    loads = ranked.groupBy(F.spark_partition_id()).agg(F.count("daily_ranking").alias("rows"))
+    assert max(values(loads, "rows")) < (30_000 / 2,)
+
+
+def test_pages_are_parsed_before_any_shuffle_when_their_ids_cannot_be_broadcast(spark, tiny):
+    plan = final_plan(resolve_tickers(*read_tables(spark, tiny, SYMBOLS, PAGE_CAPTURES), RUN_TIME))
+    above, below = plan.split("ArrowEvalPython")
+    assert "html" not in above and "Exchange" not in below.split("FileScan")[0]
