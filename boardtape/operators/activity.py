@@ -1,14 +1,15 @@
 """Reports on the message log as a whole: its volume, its losses and its delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtape.functions.dates import utc_date, utc_month
 from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import shared
-from boardtape.operators.ordered import accumulate
+from boardtape.operators.ordered import BLOCK, accumulate, in_even_blocks
 from boardtape.operators.prices import TICKER_DAY, trading_days
 from boardtape.settings import OTC_EXCHANGE
+from boardtape.sources.scratch import materialize
 
 # Sketches of 2**14 registers estimate distinct counts with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -23,19 +24,20 @@ def board_posts(messages: DataFrame) -> DataFrame:
 
 def message_funnel(messages: DataFrame, symbols: DataFrame, history: DataFrame) -> DataFrame:
     """Count each month's messages by the first reason that keeps them out of the daily table."""
-    outcome = (
+    loss = (
         F.when(F.col("board_code").isNull(), "no_board")
         .when(F.col("symbol_id").isNull(), "unknown_board")
         .when(F.col("ticker").isNull(), "unresolved")
         .when(~F.col("exchange").eqNullSafe(OTC_EXCHANGE), "other_exchange")
         .when(F.col("date").isNull(), "no_date")
-        .when(F.col("traded").isNull(), "no_bar")
-        .otherwise("used")
     )
+    outcome = F.expr("coalesce(loss, IF(traded, 'used', 'no_bar'))")
     return (
         messages.groupBy("board_code", utc_date("message_date").alias("date"))
         .agg(F.count("*").alias("posts"))
         .join(symbols, "board_code", "left")
+        .groupBy(*TICKER_DAY, loss.alias("loss"))
+        .agg(F.sum("posts").alias("posts"))
         .join(trading_days(history).withColumn("traded", F.lit(True)), TICKER_DAY, "left")
         .groupBy(F.trunc("date", "month").alias("month_start"), outcome.alias("outcome"))
         .agg(F.sum("posts").alias("message_count"))
@@ -129,20 +131,50 @@ def fetch_delays(messages: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99
 
 
 def fetch_backlog(messages: DataFrame) -> DataFrame:
-    """Per day, the dated messages ``posted`` and ``fetched``, and the ``backlog`` left at its end.
+    """For every day: messages ``posted`` and ``fetched``, ``undated`` ones queued, and the ``backlog`` left.
 
-    A fetched message whose fetch time is missing, or precedes its posting, counts as fetched at once.
+    A message that is still to fetch usually has no date. It counts as queued on the posting day of the
+    nearest lower id that has one, or else on the first day; the date is null if no message has any. So
+    the last backlog is the number of pending messages. A fetched message whose fetch time is missing, or
+    precedes its posting, counts as fetched at once, and one without a posting time not at all.
     """
     posted_on = utc_date("message_date")
     fetched_on = F.when(F.col("status").isNotNull(), F.greatest(posted_on, utc_date("updated_date")))
-    days = (
+    dated = (
         messages.where("message_date IS NOT NULL")
-        .select(F.posexplode(F.array(posted_on, fetched_on)).alias("is_fetch", "date"))
+        .select(F.posexplode(F.array(posted_on, fetched_on)).alias("fetched", "date"))
         .where("date IS NOT NULL")
+        .withColumn("posted", 1 - F.col("fetched"))
+    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("posted", "fetched", "undated")]
+    events = materialize(union_batches(dated, _queue_days(messages)).groupBy("date").agg(*sums))
+    calendar = events.selectExpr("sequence(min(date), max(date)) AS days").selectExpr("explode(days) AS date")
+    days = (
+        union_batches(events, calendar)
+        .withColumn("date", F.coalesce("date", events.agg(F.min("date")).scalar()))
         .groupBy("date")
-        .agg(F.sum(1 - F.col("is_fetch")).alias("posted"), F.sum("is_fetch").alias("fetched"))
-        .withColumn("growth", F.col("posted") - F.col("fetched"))
+        .agg(*sums)
+        .withColumn("growth", F.expr("posted + undated - fetched"))
     )
     return accumulate(days, [], "date", ["growth"]).selectExpr(
-        "date", "posted", "fetched", "growth_ahead + growth AS backlog"
+        "date", "posted", "fetched", "undated", "growth_ahead + growth AS backlog"
+    )
+
+
+def _queue_days(messages: DataFrame) -> DataFrame:
+    """A row for each ``undated`` pending message, with the ``date`` of the nearest lower dated id."""
+    relevant = messages.where("message_date IS NOT NULL OR status IS NULL")
+    blocks = in_even_blocks(relevant.select("message_id", utc_date("message_date").alias("day")), "message_id")
+    earlier_blocks = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        blocks.groupBy(BLOCK)
+        .agg(F.expr("max_by(day, message_id) FILTER (WHERE day IS NOT NULL)").alias("last_day"))
+        .select(BLOCK, F.last("last_day", ignorenulls=True).over(earlier_blocks).alias("inherited"))
+    )
+    nearest = F.last("day", ignorenulls=True).over(Window.partitionBy(BLOCK).orderBy("message_id"))
+    return (
+        blocks.withColumn("nearest", nearest)
+        .where("day IS NULL")
+        .join(inherited, BLOCK)
+        .selectExpr("coalesce(nearest, inherited) AS date", "1 AS undated")
     )
