@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -23,6 +24,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat},
     datetime: {"type": utc_time},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Mapping[str, str] | None: {"type": json.loads},
 }
 
 # A forgotten clock reading would stamp stored rows with the default, so these must be given.
@@ -33,6 +35,8 @@ _HELP = {
     "run_time": "the time that this run stands for: ISO, in UTC unless it names an offset",
     "since": "when the stored table was last brought up to date: ISO, in UTC unless it names an offset",
     "url": "the database's JDBC address",
+    "options": "further options of Spark's JDBC source, as a JSON object",
+    "landing": "the folder of fetched files; default: landing, inside the source",
 }
 
 

@@ -7,13 +7,28 @@ from pyspark.sql import functions as F
 
 from boardtape.functions.dates import day_of
 from boardtape.jobs.prices import averages_are_current
+from boardtape.models.inputs import with_inputs
+from boardtape.models.least_squares import LinearModel
 from boardtape.operators import daily_table
 from boardtape.operators.keyed import assign_ids, highest
 from boardtape.operators.prices import TICKER_DAY
 from boardtape.operators.splits import labelled_rows, split_flags
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import BOARD_DATE, COMBINED_DATA, DAILY_SOURCES, PRICE_HISTORY
+from boardtape.tables import (
+    BASELINE_MODEL,
+    BOARD_DATE,
+    COMBINED_DATA,
+    DAILY_SCORES,
+    DAILY_SOURCES,
+    PRICE_HISTORY,
+    SERIES_ENDS,
+)
+
+# The version of the sources from which the whole daily table was last built.
+_BUILT_FROM = "board_date_sources"
+# Set, together with the series ends, by the first update after a build.
+_HIGHEST_ID = "board_date_highest_idx"
 
 
 def build_board_date(warehouse: Warehouse, known_before: datetime | None = None) -> DataFrame:
@@ -28,22 +43,52 @@ def build_board_date(warehouse: Warehouse, known_before: datetime | None = None)
             rows = daily_table.daily_rows_from_averages(warehouse.read(PRICE_HISTORY), messages, symbols)
         else:
             rows = daily_table.daily_rows(history, messages, symbols)
+        warehouse.marks[_BUILT_FROM] = "" if known_before else warehouse.version(*DAILY_SOURCES)
+        warehouse.marks.pop(_HIGHEST_ID, None)
         return warehouse.replace(BOARD_DATE, assign_ids(rows, "idx", TICKER_DAY))
 
 
+def board_date_is_current(warehouse: Warehouse) -> bool:
+    """Whether the stored daily table was built in full from the sources as they are now."""
+    return _BUILT_FROM in warehouse.marks and warehouse.marks[_BUILT_FROM] == warehouse.version(*DAILY_SOURCES)
+
+
+def current_daily_rows(warehouse: Warehouse) -> DataFrame:
+    """The daily table without row ids: the stored one if it is current, or else worked out anew."""
+    if board_date_is_current(warehouse):
+        return warehouse.read(BOARD_DATE).drop("idx")
+    return daily_table.daily_rows(*map(warehouse.read, DAILY_SOURCES))
+
+
 def update_board_date(warehouse: Warehouse, since: datetime) -> None:
     """Merge new bars, and the messages fetched ``since``, into the stored daily table.
 
-    Stored rows keep their ``idx``. A backfill of older bars, or a board that changes its ticker,
-    is not noticed here and calls for ``build_board_date``.
+    Only the months concerned are read, and stored rows keep their ``idx``. A backfill of older bars, or
+    a board that changes its ticker, is not noticed here and calls for ``build_board_date``.
     """
     with warehouse.step():
-        stored = warehouse.read(BOARD_DATE)
-        revised = materialize(daily_table.revised_rows(stored, *map(warehouse.read, DAILY_SOURCES), since))
+        if _HIGHEST_ID not in warehouse.marks:
+            warehouse.replace(SERIES_ENDS, daily_table.series_ends(warehouse.read(BOARD_DATE)))
+            warehouse.marks[_HIGHEST_ID] = highest(warehouse.read(BOARD_DATE), "idx")
+        history, messages, symbols, ends = map(warehouse.read, (*DAILY_SOURCES, SERIES_ENDS))
+        fresh = materialize(daily_table.bars_beyond(history, ends))
+        tail_months = "explode(sequence(trunc(tail_date, 'month'), latest_date, INTERVAL 1 MONTH)) AS date"
+        tails = ends.join(fresh, "ticker", "left_semi").selectExpr(tail_months)
+        repriced = materialize(daily_table.extended_series(warehouse.read_around(BOARD_DATE, tails), fresh, ends))
+
+        days = daily_table.days_to_rank(fresh, messages, since)
+        ranked = warehouse.spark.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias("date"))
+        stored = warehouse.read_around(BOARD_DATE, repriced.select("date").union(ranked))
+        revised = materialize(daily_table.revised_rows(stored, repriced, messages, symbols, days))
         changed, new = revised.where("idx IS NOT NULL"), revised.where("idx IS NULL").drop("idx")
-        numbered = assign_ids(new, "idx", TICKER_DAY, above=highest(stored, "idx"))
+        numbered = materialize(assign_ids(new, "idx", TICKER_DAY, above=warehouse.marks[_HIGHEST_ID]))
         warehouse.merge(BOARD_DATE, changed.unionByName(numbered), superseded=changed)
 
+        first_dates = repriced.select("ticker", "first_date").distinct()
+        moved_ends = daily_table.series_ends(repriced).drop("first_date").join(first_dates, "ticker")
+        warehouse.merge(SERIES_ENDS, moved_ends, superseded=first_dates)
+        warehouse.marks[_HIGHEST_ID] = max(warehouse.marks[_HIGHEST_ID], highest(numbered, "idx"))
+
 
 def build_training_set(warehouse: Warehouse) -> DataFrame:
     """Replace the model table; the returned rows also have the ticker and date that it omits."""
@@ -51,3 +96,13 @@ def build_training_set(warehouse: Warehouse) -> DataFrame:
         examples = split_flags(labelled_rows(warehouse.read(BOARD_DATE), "idx"))
         warehouse.replace(COMBINED_DATA, examples)
     return examples
+
+
+def score_stored_days(warehouse: Warehouse) -> DataFrame:
+    """Replace the daily scores: the stored baseline applied to every priced row of the stored table."""
+    with warehouse.step():
+        if missing := [table.name for table in (BOARD_DATE, BASELINE_MODEL) if not warehouse.holds(table)]:
+            raise ValueError(f"nothing to score with: the warehouse lacks {' and '.join(missing)}")
+        model = LinearModel.from_frame(warehouse.read(BASELINE_MODEL))
+        priced = warehouse.read(BOARD_DATE).where("ohlc > 0").where(F.lit(model.train_rows > 0))
+        return warehouse.replace(DAILY_SCORES, with_inputs(priced).withColumn("score", model.prediction()))

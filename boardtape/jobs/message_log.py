@@ -77,11 +77,11 @@ def queue_pending_messages(warehouse: Warehouse) -> DataFrame:
         return warehouse.replace(PENDING_IDS, message_log.pending_messages(warehouse.read(MESSAGES)))
 
 
-def enrich_messages(warehouse: Warehouse, run_time: datetime) -> None:
+def enrich_messages(warehouse: Warehouse, run_time: datetime, delivered: DataFrame | None = None) -> None:
     """Patch the pending messages from their payloads, and register the boards that those name."""
     with warehouse.step():
         queue_pending_messages(warehouse)
-        payloads = parsed_payloads(warehouse)
+        payloads = parsed_payloads(warehouse, delivered)
         warehouse.append_unseen(REJECTED_PAYLOADS, payloads.where("outcome = 'malformed'"))
         patches = materialize(message_log.latest_patches(warehouse.read(MESSAGES), payloads, run_time))
         add_boards(warehouse, message_log.named_boards(patches))
@@ -111,6 +111,6 @@ def fill_missing_sentiment(warehouse: Warehouse, run_time: datetime) -> DataFram
     return repaired
 
 
-def parsed_payloads(warehouse: Warehouse) -> DataFrame:
-    """The delivered payloads, parsed once for all their readers."""
-    return materialize(parse_payloads(spread(warehouse.read(MESSAGE_PAYLOADS), "payload")))
+def parsed_payloads(warehouse: Warehouse, delivered: DataFrame | None = None) -> DataFrame:
+    """The ``delivered`` payloads, or else the stored ones, parsed once for all their readers."""
+    return materialize(parse_payloads(spread(delivered or warehouse.read(MESSAGE_PAYLOADS), "payload")))

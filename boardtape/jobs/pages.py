@@ -10,10 +10,10 @@ from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import PAGE_ALERTS, PAGE_CAPTURES, SYMBOLS
 
 
-def resolve_tickers(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def resolve_tickers(warehouse: Warehouse, run_time: datetime, captures: DataFrame | None = None) -> DataFrame:
     """Store the exchange and ticker that the pages of unresolved boards link to."""
     with warehouse.step():
-        boards, captures = warehouse.read(SYMBOLS), warehouse.read(PAGE_CAPTURES)
+        boards, captures = warehouse.read(SYMBOLS), captures or warehouse.read(PAGE_CAPTURES)
         return warehouse.replace(SYMBOLS, symbols.resolve_tickers(boards, captures, run_time))
 
 

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtape.functions.dates import day_of
-from boardtape.operators import prices
+from boardtape.operators import prices, reverse_splits
+from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import lookup, spread
 from boardtape.operators.symbols import SHARDS, flag_unavailable, ticker_universe
 from boardtape.sources.price_files import FIELD_TYPES, parse_price_files
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import (
+    ADJUSTED_BARS,
+    BACKFILLED_TICKERS,
+    CORPORATE_ACTIONS,
     FETCH_FAILURES,
+    OPEN_DELIVERY,
     PRICE_FEED,
     PRICE_FILES,
     PRICE_HISTORY,
@@ -25,6 +30,7 @@ from boardtape.tables import (
 
 # Absent before the first load, and false from a backfill until the next load.
 _AVERAGES_CURRENT = "price_averages_current"
+_OPEN_DAY = "price_delivery_day"
 
 
 def refresh_price_history(warehouse: Warehouse, run_time: datetime) -> None:
@@ -40,14 +46,36 @@ def load_feed(warehouse: Warehouse, feed: DataFrame, run_date: date) -> None:
         _add_bars(warehouse, _fresh_bars(warehouse, feed, run_date))
 
 
+def load_delivery_part(warehouse: Warehouse, part: DataFrame, fetch_day: date) -> None:
+    """Load some rows of a day's delivery, so that all its parts, in any order, equal loading it whole.
+
+    Every part is judged by the dates that were stored before the delivery began. A bar that an earlier
+    part added gives way to a greater one. A straggler from an older delivery is loaded on its own.
+    """
+    with warehouse.step():
+        open_day = date.fromisoformat(warehouse.marks.get(_OPEN_DAY, date.min.isoformat()))
+        if fetch_day < open_day:
+            load_feed(warehouse, part, fetch_day)
+            return
+        if fetch_day > open_day:
+            warehouse.clear(OPEN_DELIVERY)
+            warehouse.marks[_OPEN_DAY] = fetch_day.isoformat()
+        tickers, begun = part.select("ticker").distinct(), warehouse.read(OPEN_DELIVERY)
+        latest = prices.date_ranges(warehouse.read(PRICE_HISTORY)).selectExpr("ticker", "latest_date AS date")
+        warehouse.append(OPEN_DELIVERY, tickers.join(begun, "ticker", "left_anti").join(latest, "ticker", "left"))
+        universe = ticker_universe(warehouse.read(SYMBOLS))
+        fresh = prices.fresh_bars(part, warehouse.read(OPEN_DELIVERY), universe, fetch_day)
+        _add_bars(warehouse, fresh, tickers.join(begun, "ticker", "left_semi"))
+
+
 def averages_are_current(warehouse: Warehouse) -> bool:
     """Whether the stored history has one bar per ticker and day, each with up-to-date averages."""
     return bool(warehouse.marks.get(_AVERAGES_CURRENT))
 
 
-def derive_history(warehouse: Warehouse) -> None:
-    """Fill the derived columns of a history that no load has touched yet."""
-    if _AVERAGES_CURRENT not in warehouse.marks:
+def update_averages(warehouse: Warehouse) -> None:
+    """Bring the derived columns up to date, if no load has done so since the start or the last backfill."""
+    if not averages_are_current(warehouse):
         with warehouse.step():
             _add_bars(warehouse, PRICE_FEED.frame(warehouse.spark).drop("fetched_at"))
 
@@ -72,39 +100,50 @@ def stage_feed_shards(warehouse: Warehouse, shards: Collection[int] = range(SHAR
     with warehouse.step():
         universe = ticker_universe(warehouse.read(SYMBOLS)).where(F.col("shard").isin(*shards))
         feed = prices.bar_metrics(prices.nan_to_null(warehouse.read(PRICE_FEED)))
-        warehouse.replace(STAGED_BARS, lookup(feed, universe, ["ticker"], "date"), shards)
+        warehouse.replace(STAGED_BARS, lookup(feed, universe, ["ticker"], PRICE_FEED.columns), shards)
 
 
-def read_price_files(warehouse: Warehouse) -> DataFrame:
-    """Quarantine the bad lines of the downloaded files, and return the bars of the good ones."""
+def read_price_files(warehouse: Warehouse, files: DataFrame | None = None) -> DataFrame:
+    """Quarantine the bad lines of the given or stored downloads, and return the bars of the good ones."""
     with warehouse.step():
-        lines = parse_price_files(spread(warehouse.read(PRICE_FILES), "file_id"))
+        lines = parse_price_files(spread(files or warehouse.read(PRICE_FILES), "file_id"))
         lines = materialize(lines.withColumn("line", F.expr("IF(valid, NULL, line)")))
         warehouse.append_unseen(REJECTED_PRICE_LINES, lines.where("NOT valid"))
     return lines.where("valid").select("file_id", "ticker", *FIELD_TYPES)
 
 
-def backfill_price_files(warehouse: Warehouse) -> DataFrame:
+def backfill_price_files(warehouse: Warehouse, files: DataFrame | None = None) -> DataFrame:
     """Append the downloaded bars of days that are not stored; the next load averages them."""
     with warehouse.step():
-        offered = prices.distinct_bars(read_price_files(warehouse))
+        offered = prices.distinct_bars(read_price_files(warehouse, files))
         missing = prices.bar_metrics(prices.new_bars(offered, warehouse.read(PRICE_HISTORY)))
         added = warehouse.append(PRICE_HISTORY, missing.withColumn("averaged", F.lit(False)))
-        if averages_are_current(warehouse):
+        if _AVERAGES_CURRENT in warehouse.marks:
+            warehouse.append(BACKFILLED_TICKERS, added.select("ticker").distinct())
             warehouse.marks[_AVERAGES_CURRENT] = False
     return added.select(*missing.columns)
 
 
+def adjust_reverse_splits(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Replace the table of adjusted bars. It is always made from the unadjusted history, which stays."""
+    with warehouse.step():
+        bars = prices.daily_bars(warehouse.read(PRICE_HISTORY))
+        splits = reverse_splits.confirmed_splits(warehouse.read(CORPORATE_ACTIONS), day_of(run_time))
+        return warehouse.replace(ADJUSTED_BARS, reverse_splits.adjust_bars(bars, splits))
+
+
 def _fresh_bars(warehouse: Warehouse, feed: DataFrame, run_date: date) -> DataFrame:
     universe = ticker_universe(warehouse.read(SYMBOLS))
     return prices.fresh_bars(feed, warehouse.read(PRICE_HISTORY), universe, run_date)
 
 
-def _add_bars(warehouse: Warehouse, fresh: DataFrame) -> None:
+def _add_bars(warehouse: Warehouse, fresh: DataFrame, *reopened: DataFrame) -> None:
     """The first load derives every row. Later ones rewrite only the months in which a row changes."""
     history = warehouse.read(PRICE_HISTORY)
     if _AVERAGES_CURRENT in warehouse.marks:
-        _merge_upserts(warehouse, prices.due_bars(history, fresh))
+        tickers = union_batches(warehouse.read(BACKFILLED_TICKERS), *reopened)
+        _merge_upserts(warehouse, prices.due_bars(history, fresh, tickers))
+        warehouse.clear(BACKFILLED_TICKERS)
     else:
         bars = prices.bar_metrics(prices.one_bar_per_day(history).unionByName(fresh))
         warehouse.replace(PRICE_HISTORY, _flag_averaged(prices.forward_averages(bars)))

@@ -12,7 +12,6 @@ from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import lookup
 from boardtape.operators.prices import AVERAGES, BAR_METRICS, TICKER_DAY
 from boardtape.operators.target import attach_target, eligible_targets, label_bars
-from boardtape.sources.scratch import materialize
 
 SENTIMENT_COLUMNS = [*sentiment.SCORES, "posts", "daily_ranking"]
 PRICE_COLUMNS = [*BAR_METRICS, *AVERAGES, "target"]
@@ -68,33 +67,55 @@ def register_target_view(history: DataFrame) -> None:
     eligible_targets(prices.daily_bars(history)).createOrReplaceTempView(TARGET_VIEW)
 
 
+def series_ends(rows: DataFrame) -> DataFrame:
+    """Each ticker's ``first_date`` and ``latest_date``, and the ``tail_date`` where its last ten bars begin."""
+    tails = prices.last_bars(rows.select(*TICKER_DAY)).groupBy("ticker").agg(F.min("date").alias("tail_date"))
+    return prices.date_ranges(rows).join(tails, "ticker").drop("bars")
+
+
+def bars_beyond(history: DataFrame, ends: DataFrame) -> DataFrame:
+    """The daily bars after the ``series_ends``, and all of those of other tickers."""
+    placed = lookup(history, ends, ["ticker"], "date", "left")
+    return prices.daily_bars(placed.where("latest_date IS NULL OR date > latest_date"))
+
+
+def extended_series(stored: DataFrame, fresh: DataFrame, ends: DataFrame) -> DataFrame:
+    """The price columns and ``first_date`` of the ``fresh`` bars, and of the ten stored before them."""
+    columns = [*TICKER_DAY, *BAR_METRICS]
+    upserts = prices.price_upserts(stored.select(*columns), fresh.select(*columns))
+    first_date = F.coalesce("first_date", F.min("date").over(prices.by_ticker()))
+    labelled = attach_target(upserts.join(ends, "ticker", "left").withColumn("first_date", first_date))
+    return labelled.select(*TICKER_DAY, *PRICE_COLUMNS, "first_date")
+
+
+def days_to_rank(fresh: DataFrame, messages: DataFrame, since: datetime) -> list[date]:
+    """The days of the fresh bars, and those on which the messages fetched ``since`` were posted."""
+    late = messages.where(F.col("updated_date") >= F.lit(since))
+    dates = union_batches(fresh.select("date"), late.select(utc_date("message_date").alias("date")))
+    return [row.date for row in dates.dropna().distinct().collect()]
+
+
 def revised_rows(
-    stored: DataFrame, history: DataFrame, messages: DataFrame, symbols: DataFrame, since: datetime
+    stored: DataFrame, repriced: DataFrame, messages: DataFrame, symbols: DataFrame, days: list[date]
 ) -> DataFrame:
     """The rows of a stored daily table that have changed, and the new ones with a null ``idx``.
 
-    Taken in are the bars after each ticker's latest stored day and the messages fetched ``since``.
-    Prices are recomputed for the end of each series, and sentiment for the days concerned: whole
-    days, since one late post can move every other ticker's rank.
+    Prices come from ``repriced``. Sentiment is worked out again only for ``days``, but for the whole of
+    those, since one late post can move every other ticker's rank.
     """
-    repriced = materialize(_extended_series(stored, history))
-    late = messages.where(F.col("updated_date") >= F.lit(since))
-    dates = union_batches(repriced.select("date"), late.select(utc_date("message_date").alias("date")))
-    days = [row.date for row in dates.dropna().distinct().collect()]
-
-    before = stored.where(F.col("date").isin(days))
-    bars = before.select(*TICKER_DAY, F.struct("*").alias("old")).join(
-        repriced.select(*TICKER_DAY, F.struct(*PRICE_COLUMNS).alias("new")), TICKER_DAY, "full"
-    )
-    bars = bars.selectExpr(
-        *TICKER_DAY,
-        "old",
-        *(f"IF(new IS NULL, old.{name}, new.{name}) AS {name}" for name in PRICE_COLUMNS),
-    )
+    daily = sentiment.daily_ranking(sentiment.daily_sentiment(_posted_on(messages, days), symbols))
+    before = stored.select(*TICKER_DAY, F.struct("*").alias("old"))
+    after = repriced.select(*TICKER_DAY, F.struct(*PRICE_COLUMNS).alias("new"))
+    rows = before.join(after, TICKER_DAY, "full").withColumn("ranked", F.col("date").isin(days))
     unchanged = " AND ".join(f"{name} <=> old.{name}" for name in SENTIMENT_COLUMNS + PRICE_COLUMNS)
-    daily = sentiment.daily_sentiment(_posted_on(messages, days), symbols)
     return (
-        daily_features(bars, sentiment.daily_ranking(daily))
+        daily_features(rows.where("ranked OR new IS NOT NULL"), daily)
+        .selectExpr(
+            *TICKER_DAY,
+            "old",
+            *(f"IF(ranked, {name}, old.{name}) AS {name}" for name in SENTIMENT_COLUMNS),
+            *(f"IF(new IS NULL, old.{name}, new.{name}) AS {name}" for name in PRICE_COLUMNS),
+        )
         .where(f"NOT ({unchanged})")
         .select("old.idx", *TICKER_DAY, *SENTIMENT_COLUMNS, *PRICE_COLUMNS)
     )
@@ -126,21 +147,6 @@ def changed_rows(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> Dat
     )
 
 
-def _extended_series(stored: DataFrame, history: DataFrame) -> DataFrame:
-    """The price columns of the bars that ``stored`` lacks, and of the ten stored before them."""
-    columns = [*TICKER_DAY, *BAR_METRICS]
-    ranges = materialize(prices.date_ranges(stored))
-    fresh = prices.daily_bars(
-        lookup(history, ranges, ["ticker"], "date", "left").where(
-            "latest_date IS NULL OR date > latest_date"
-        )
-    )
-    upserts = prices.price_upserts(stored.select(*columns), fresh.select(*columns))
-    first_date = F.coalesce("first_date", F.min("date").over(prices.by_ticker()))
-    labelled = attach_target(upserts.join(ranges, "ticker", "left").withColumn("first_date", first_date))
-    return labelled.select(*TICKER_DAY, *PRICE_COLUMNS)
-
-
 def _posted_on(messages: DataFrame, days: list[date]) -> DataFrame:
     if not days:
         return messages.limit(0)

@@ -145,13 +145,14 @@ def price_upserts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def due_bars(history: DataFrame, fresh: DataFrame) -> DataFrame:
+def due_bars(history: DataFrame, fresh: DataFrame, reopened: DataFrame) -> DataFrame:
     """The fresh bars, and the stored ones whose averages change, with up-to-date averages.
 
-    Only the end of each series is recomputed, unless the ticker has a bar without averages, as after a
-    backfill. ``action`` tells an ``insert`` from an ``update``.
+    Only the end of each series is recomputed, unless the ticker has a bar without averages or is among the
+    ``reopened``, whose past gains or gained bars. ``action`` tells an ``insert`` from an ``update``.
     """
-    incomplete = materialize(history.where("two_wk_vol IS NULL").select("ticker").distinct())
+    unaveraged = history.where("two_wk_vol IS NULL").select("ticker")
+    incomplete = materialize(unaveraged.union(reopened.select("ticker")).distinct())
     stored = history.select(*fresh.columns, F.struct(*AVERAGES).alias("old"))
     scope = union_batches(
         stored.join(incomplete, "ticker", "left_semi"),
@@ -162,7 +163,7 @@ def due_bars(history: DataFrame, fresh: DataFrame) -> DataFrame:
     return (
         forward_averages(bar_metrics(bars))
         .where((F.col("copies") > 1) | ~F.struct(*AVERAGES).eqNullSafe(F.col("old")))
-        .withColumn("action", F.expr("IF(old IS NULL, 'insert', 'update')"))
+        .withColumn("action", F.expr("IF(old IS NULL AND copies = 1, 'insert', 'update')"))
         .drop("old", "copies")
     )
 

@@ -27,7 +27,7 @@ def with_first_date(bars: DataFrame) -> DataFrame:
 
 def eligibility_rules(
     min_age_days: int = MIN_AGE_DAYS,
-    min_price: float = MIN_PRICE,
+    min_price: float | Column = MIN_PRICE,
     min_volume: float = MIN_DOLLAR_VOLUME,
 ) -> dict[str, Column]:
     """What a day must pass to get a target, each rule under the name for those that fail it.
@@ -42,7 +42,7 @@ def eligibility_rules(
     }
 
 
-def target_eligible(**limits: float) -> Column:
+def target_eligible(**limits: float | Column) -> Column:
     """Whether a day passes all ``eligibility_rules``; null counts as failing."""
     old_enough, priced, active, traded = eligibility_rules(**limits).values()
     return old_enough & priced & active & traded

@@ -4,19 +4,20 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardtape.jobs import daily_table as jobs
+from boardtape.jobs.cycle import run_daily_cycle
+from boardtape.jobs.daily_table import current_daily_rows
 from boardtape.models import baseline, run_classifier, text_polarity, ticker_kinds, tuning
 from boardtape.models.inputs import with_inputs
 from boardtape.models.saved import save_model
-from boardtape.operators.daily_table import daily_rows
 from boardtape.operators.layout import spread
 from boardtape.operators.prices import AVERAGES, TICKER_DAY
 from boardtape.operators.splits import labelled_rows, split_flags
-from boardtape.settings import PRICE_TEST_START, TEXT_TEST_START
+from boardtape.settings import PRICE_TEST_START, RUN_TIME, TEXT_TEST_START
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import (
     BASELINE_MODEL,
-    DAILY_SOURCES,
     MESSAGE_TEXTS,
     MESSAGES,
     MODEL_CANDIDATES,
@@ -26,25 +27,39 @@ from boardtape.tables import (
 
 def fit_linear_target(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit the baseline linear model of the target, and store its coefficients for scoring."""
+    return _store_baseline(Warehouse.for_run(spark, source, target))
+
+
+def score_daily_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Score a warehouse's daily table with its stored baseline, and refuse if either is missing."""
+    return jobs.score_stored_days(Warehouse(spark, folder))
+
+
+def score_stored_days(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the daily cycle and then score it, with a baseline that is fitted first only if none is stored."""
     warehouse = Warehouse.for_run(spark, source, target)
-    model = baseline.fit_baseline(_daily_table(warehouse))
-    return warehouse.replace(BASELINE_MODEL, model.to_frame(spark))
+    if not warehouse.holds(BASELINE_MODEL):
+        _store_baseline(warehouse)
+    run_daily_cycle(warehouse, run_time)
+    return jobs.score_stored_days(warehouse)
 
 
 def walk_forward_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the baseline month by month, fitted each time only to what was known by then."""
-    return baseline.walk_forward_errors(_daily_table(Warehouse(spark, folder)))
+    return baseline.walk_forward_errors(current_daily_rows(Warehouse(spark, folder)))
 
 
 def latest_watchlist(spark: SparkSession, folder: str, size: int = 50) -> DataFrame:
     """List the tickers that the baseline finds most promising on the newest trading day."""
-    daily = materialize(_daily_table(Warehouse(spark, folder)).drop(*AVERAGES))
+    daily = materialize(current_daily_rows(Warehouse(spark, folder)).drop(*AVERAGES))
     return baseline.watchlist(daily, baseline.fit_baseline(daily), size)
 
 
 def backtest_watchlist(spark: SparkSession, folder: str, size: int = 50) -> DataFrame:
     """Show month by month whether past watchlists would have picked more risers than chance."""
-    daily = materialize(_daily_table(Warehouse(spark, folder)).drop(*AVERAGES))
+    daily = materialize(current_daily_rows(Warehouse(spark, folder)).drop(*AVERAGES))
     return baseline.backtest_watchlist(daily, size)
 
 
@@ -75,7 +90,7 @@ def classify_price_runs(
 ) -> DataFrame:
     """Learn which days come before a price run, save the model, and score the days after that."""
     warehouse = Warehouse.for_run(spark, source, target)
-    rows = materialize(run_classifier.split_at(_daily_table(warehouse), test_from))
+    rows = materialize(run_classifier.split_at(current_daily_rows(warehouse), test_from))
     model = run_classifier.fit_classifier(rows.where("for_training"))
     if model:
         model = save_model(warehouse, "run_classifier", model)
@@ -100,13 +115,14 @@ def learn_text_sentiment(
 
 def cluster_tickers(spark: SparkSession, folder: str, kinds: int = 5) -> DataFrame:
     """Sort the tickers into a few kinds by price, liquidity, attention and tendency to rise."""
-    labelled = labelled_rows(_daily_table(Warehouse(spark, folder)))
+    labelled = labelled_rows(current_daily_rows(Warehouse(spark, folder)))
     return ticker_kinds.cluster_tickers(ticker_kinds.ticker_profiles(labelled), kinds)
 
 
-def _daily_table(warehouse: Warehouse) -> DataFrame:
-    return daily_rows(*map(warehouse.read, DAILY_SOURCES))
+def _store_baseline(warehouse: Warehouse) -> DataFrame:
+    model = baseline.fit_baseline(current_daily_rows(warehouse))
+    return warehouse.replace(BASELINE_MODEL, model.to_frame(warehouse.spark))
 
 
 def _examples(warehouse: Warehouse) -> DataFrame:
-    return split_flags(materialize(labelled_rows(_daily_table(warehouse))))
+    return split_flags(materialize(labelled_rows(current_daily_rows(warehouse))))

@@ -67,6 +67,13 @@ def backfill_price_files(spark: SparkSession, source: str, target: str | None =
     return jobs.backfill_price_files(Warehouse.for_run(spark, source, target))
 
 
+def adjust_reverse_splits(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store the bars rescaled for confirmed reverse splits, with the targets that those had inflated."""
+    return jobs.adjust_reverse_splits(Warehouse.for_run(spark, source, target), run_time)
+
+
 def bar_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Give one bar per ticker and day, with its mean price and dollar volume."""
     return prices.daily_bars(read_table(spark, folder, PRICE_BARS))

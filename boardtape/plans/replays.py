@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardtape import tables
 from boardtape.jobs.message_log import extend_message_log
-from boardtape.jobs.prices import derive_history
+from boardtape.jobs.prices import update_averages
 from boardtape.operators.bursts import bursts
 from boardtape.settings import RUN_TIME
 from boardtape.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def stream_prices(spark: SparkSession, source: str, target: str | None = None) -
     """Load the feed one fetch day at a time, and return the price history that results."""
     warehouse = Warehouse.for_run(spark, source, target)
     replay(warehouse, follow_prices, by_day(warehouse, tables.PRICE_FEED, "fetched_at"))
-    derive_history(warehouse)
+    update_averages(warehouse)
     return warehouse.read(tables.PRICE_HISTORY).drop("averaged")
 
 

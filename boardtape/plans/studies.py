@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardtape.jobs.daily_table import current_daily_rows
 from boardtape.operators import comovement, promotions, sentiment, series, studies
-from boardtape.operators.daily_table import daily_rows, featured_bars
+from boardtape.operators.daily_table import featured_bars
 from boardtape.operators.prices import daily_bars
 from boardtape.operators.splits import labelled_rows
-from boardtape.sources.warehouse import read_table, read_tables
+from boardtape.sources.warehouse import Warehouse, read_table, read_tables
 from boardtape.tables import DAILY_SOURCES, MESSAGE_TEXTS, PRICE_BARS
 
 
@@ -67,7 +68,7 @@ def comoving_tickers(spark: SparkSession, folder: str, min_similarity: float = 0
 
 
 def _daily_table(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_rows(*read_tables(spark, folder, *DAILY_SOURCES))
+    return current_daily_rows(Warehouse(spark, folder))
 
 
 def _unranked_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Tables in a relational database, over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from boardtape.sources.scratch import is_local, scratch_path
 from boardtape.tables import Table
 
 URL_SETTING = "spark.boardtape.jdbc.url"
+CONNECTIONS = 8
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -18,35 +22,47 @@ class Database:
 
     ``options`` are further options of Spark's JDBC source, such as the user and password.
     At most ``connections`` tasks talk to the database at once.
+
+    A task that is lost just after its commit runs again and inserts its rows twice. So rows first go to
+    a staging table, which is counted, and reach their own table in one transaction.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     @classmethod
-    def from_session(cls, spark: SparkSession, url: str | None = None) -> "Database":
+    def from_session(
+        cls,
+        spark: SparkSession,
+        url: str | None = None,
+        options: Mapping[str, str] | None = None,
+        connections: int = CONNECTIONS,
+    ) -> "Database":
         """The database at ``url`` or in the session's settings.
 
         A local session that names none gets a throwaway embedded one. Other processes cannot see
         that, so it is never used on a cluster.
         """
         if url := url or spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+            return cls(spark, url, options or {}, connections)
         if not is_local(spark):
             raise ValueError(f"set {URL_SETTING} to a database that every executor can reach")
         path = urlparse(scratch_path(spark, "database")).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
-        return cls(spark, f"jdbc:derby:{path};create=true")
+        return cls(spark, f"jdbc:derby:{path};create=true", options or {}, connections)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Refill the table, keeping its indexes and grants where the database can truncate."""
-        self._writer(table, rows).option("truncate", True).mode("overwrite").save()
+    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Refill the tables, all or none, keeping their indexes and grants."""
+        with ExitStack() as stack:
+            inserts = [stack.enter_context(self._staged(table, rows)) for table, rows in contents.items()]
+            self._transact(*(f"DELETE FROM {table.name}" for table in contents), *inserts)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, with omitted columns null."""
-        self._writer(table, rows).mode("append").save()
+        """Add rows, all or none, with omitted columns null."""
+        with self._staged(table, rows) as insert:
+            self._transact(insert)
 
     def read(self, table: Table, split_by: str | None = None) -> DataFrame:
         """The table under its declared schema, read in parallel over ranges of ``split_by``."""
@@ -59,9 +75,46 @@ class Database:
             reader.options(partitionColumn=split_by, lowerBound=bounds[0], upperBound=bounds[1])
         return reader.load().select(*table.columns)
 
-    def _writer(self, table: Table, rows: DataFrame):
-        balanced = table.conform(rows).repartition(self.connections, *table.key)
-        return balanced.write.format("jdbc").options(**self._options(table))
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """Hold each row once in a new table, and give the statement that copies them to ``table``."""
+        staging = Table(f"{table.name}_{uuid4().hex[:12]}", table.schema, table.key)
+        expected = rows.count()
+        for needed in (table, staging):
+            self._save(needed, needed.frame(self.spark))
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._save(staging, table.conform(rows).repartition(self.connections, *table.key))
+                if self._count(staging) == expected:
+                    yield f"INSERT INTO {table.name} SELECT * FROM {staging.name}"
+                    return
+                self._transact(f"DELETE FROM {staging.name}")
+            raise RuntimeError(f"could not stage exactly {expected} rows for {table.name}")
+        finally:
+            self._transact(f"DROP TABLE {staging.name}")
+
+    def _save(self, table: Table, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
+
+    def _count(self, table: Table) -> int:
+        query = {"dbtable": f"(SELECT COUNT(*) AS staged_rows FROM {table.name}) counted"}
+        return self.spark.read.format("jdbc").options(**self._options(table) | query).load().first()[0]
+
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _options(self, table: Table) -> dict[str, object]:
         tuning = {"numPartitions": self.connections, "batchsize": 10_000, "fetchsize": 10_000}

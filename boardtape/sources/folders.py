@@ -1,10 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    files: int
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -29,6 +36,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def extent(self) -> Extent:
+        """How many files and bytes lie at or under the path, and when the path itself last changed."""
+        summary = self._system.getContentSummary(self._location)
+        modified = self._system.getFileStatus(self._location).getModificationTime()
+        return Extent(summary.getFileCount(), summary.getLength(), modified)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
         try:
@@ -58,17 +71,24 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
-class TemporaryFolder(Folder):
-    """A new, randomly named folder under ``parent`` that lasts until Spark exits at the latest.
+class NewFolder(Folder):
+    """A folder under ``parent`` with a random name that nothing has used before.
 
-    This is the only kind of folder that the library ever removes.
+    This is the only kind of folder that the library ever removes, and only through the object that made it.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/boardtape-{uuid4().hex}")
-        self.create()
-        self._system.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until Spark exits at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "boardtape")
+        self.create()
+        self._system.deleteOnExit(self._location)

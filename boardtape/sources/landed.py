@@ -1,24 +1,64 @@
-"""Files as the fetchers leave them, read into the shape of the delivery tables."""
+"""Files as the fetchers leave them, read into the shape of the delivery tables.
+
+A landing folder has the subfolders ``price_files``, ``message_payloads`` and ``page_captures``, any of
+which may be missing. Each holds ``.json`` or ``.jsonl`` files with one row of that table per line. Price
+files may also lie there as ``ticker=<ticker>/*.csv``, and pages as ``<percent-encoded address>.html``.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import lookup
+from boardtape.sources.folders import Folder
 from boardtape.sources.price_files import parse_price_lines
-from boardtape.tables import MESSAGE_PAYLOADS, PAGE_CAPTURES, PRICE_FEED
+from boardtape.tables import MESSAGE_PAYLOADS, PAGE_CAPTURES, PRICE_FEED, PRICE_FILES, UNREADABLE_LINES, Table
 
 _FETCHED_AT = "_metadata.file_modification_time AS fetched_at"
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
+
+
+class Landing(NamedTuple):
+    price_files: DataFrame
+    payloads: DataFrame
+    captures: DataFrame
+    unreadable_lines: DataFrame
+
+
+def read_landing(spark: SparkSession, folder: str) -> Landing:
+    """The three tables that a landing folder holds, and each line that is no row, with its file."""
+    plain_readers = {PRICE_FILES: read_downloads, MESSAGE_PAYLOADS: None, PAGE_CAPTURES: read_pages}
+    tables, unreadable = [], [UNREADABLE_LINES.frame(spark)]
+    for table, read_plain in plain_readers.items():
+        if not Folder(spark, folder).has(table.name):
+            tables.append(table.frame(spark))
+            continue
+        lines = _json_lines(spark, f"{folder}/{table.name}", table)
+        rows = lines.where("readable").select("record.*").drop("damage")
+        tables.append(rows.unionByName(read_plain(spark, f"{folder}/{table.name}")) if read_plain else rows)
+        unreadable.append(lines.where("NOT readable").select("file", "line"))
+    return Landing(*tables, union_batches(*unreadable))
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each CSV file in a ``ticker=<ticker>`` folder."""
+    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    ticker = "url_decode(replace(regexp_extract(_metadata.file_path, '/ticker=([^/]*)/', 1), '+', '%2B'))"
+    downloads = files.where("contains(_metadata.file_path, '/ticker=')")
+    return downloads.selectExpr(f"{_FILE_ID} AS file_id", f"{ticker} AS ticker", _FETCHED_AT, "value AS body")
 
 
 def read_bars(spark: SparkSession, folder: str, universe: DataFrame | None = None) -> DataFrame:
     """A price feed from the valid lines of CSV files in ``ticker=<ticker>`` folders.
 
-    With a ``universe``, only the bars of its tickers are kept.
+    With a ``universe``, only the bars of its tickers are kept. ``read_downloads`` keeps bad lines too.
     """
     lines = spark.read.schema("value string, ticker string").text(str(folder))
     bars = parse_price_lines(lines.selectExpr("ticker", "value AS line", _FETCHED_AT)).where("valid")
     if universe is not None:
-        bars = lookup(bars, universe.select("ticker").distinct(), ["ticker"], "date")
+        bars = lookup(bars, universe.select("ticker").distinct(), ["ticker"], ["line", "fetched_at"])
     return PRICE_FEED.conform(bars)
 
 
@@ -28,16 +68,10 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     The payload may be an object or text. A line that cannot be read becomes the payload of no
     message, and so is set aside later together with the other malformed ones.
     """
-    lines = spark.read.option("timeZone", "UTC").json(
-        str(folder),
-        f"{MESSAGE_PAYLOADS.schema}, unreadable string",
-        columnNameOfCorruptRecord="unreadable",
-        recursiveFileLookup=True,
-    )
-    return lines.selectExpr(
-        "IF(unreadable IS NULL, message_id, NULL) AS message_id",
-        "fetched_at",
-        "coalesce(unreadable, payload) AS payload",
+    return _json_lines(spark, str(folder), MESSAGE_PAYLOADS).selectExpr(
+        "IF(readable, record.message_id, NULL) AS message_id",
+        "record.fetched_at",
+        "IF(readable, record.payload, line) AS payload",
     )
 
 
@@ -47,9 +81,24 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     # Spark reports the name as part of a URI, which encodes it a second time.
     name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\.html$", ""))
     captures = files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("capture_id"),
+        F.expr(_FILE_ID).alias("capture_id"),
         F.try_url_decode(name).alias("url"),
         F.expr(_FETCHED_AT),
         F.col("value").alias("html"),
     )
     return PAGE_CAPTURES.conform(captures)
+
+
+def _json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Each ``line`` with its ``file`` and ``record``, which is ``readable`` if only its content may be null."""
+    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{json,jsonl}")
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "damage"}
+    complete = " AND ".join(f"one.{name} IS NOT NULL" for name in table.columns[:-1])
+    # Testing a one-element array parses a line once for all these conditions, also in a pushed-down filter.
+    readable = F.expr(f"exists(array(record), one -> one.damage IS NULL AND {complete})")
+    return (
+        files.where("trim(value) != ''")
+        .selectExpr("_metadata.file_path AS file", "value AS line")
+        .withColumn("record", F.from_json("line", f"{table.schema}, damage string", options))
+        .withColumn("readable", readable)
+    )

@@ -10,16 +10,22 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
+from hashlib import sha256
+from math import ceil
 from threading import RLock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtape.sources.folders import Folder
+from boardtape.sources.folders import Folder, NewFolder
 from boardtape.sources.scratch import scratch_path, scratch_scope
 from boardtape.tables import INPUTS, Table
 
+FILE_BYTES = 128 << 20
+# An append or merge compacts a partition once it has more folders of small files than this.
+MAX_SMALL_FOLDERS = 30
+
 _INPUT_NAMES = {table.name for table in INPUTS}
 
 
@@ -41,6 +47,8 @@ class Warehouse:
         self._lock = RLock()
         self._in_step = False
         self._step_number = 0
+        self._written: list[NewFolder] = []
+        self._extent = cache(lambda path: Folder(spark, path).extent())
         self._load()
 
     @classmethod
@@ -70,6 +78,15 @@ class Warehouse:
         """The folders that make up the tables now. Others hold old versions, for the owner to clear."""
         return sorted(path for folders in self._tables.values() for path in folders)
 
+    def version(self, *tables: Table) -> str:
+        """A text that changes whenever a job writes one of the tables, or one is replaced at the source."""
+        folders = []
+        for table in tables:
+            for path in sorted(self._folders(table)):
+                is_own = path.startswith(f"{self.root}/{table.name}/")
+                folders.append([self._relative(path), None if is_own else Folder(self.spark, path).extent()])
+        return sha256(json.dumps(folders).encode()).hexdigest()
+
     def holds(self, table: Table) -> bool:
         """Whether a job has written the table here."""
         return table.name in self._tables
@@ -86,7 +103,15 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, with omitted columns null, and return them as stored."""
-        return self.replace(table, rows, partitions=())
+        with self.step():
+            added = self.replace(table, rows, partitions=())
+            self.compact(table, MAX_SMALL_FOLDERS)
+        return added
+
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        with self.step():
+            self._tables[table.name] = {}
 
     def append_unseen(self, table: Table, rows: DataFrame) -> None:
         """Add the rows that are not stored already, so that a rerun repeats none."""
@@ -101,11 +126,7 @@ class Warehouse:
         """Put ``rows`` in place of the table or some partitions, and return them as stored."""
         with self.step():
             written = self._write(table, table.conform(rows))
-            retired = set(self._select(table, partitions))
-            folders = self._folders(table) | written
-            self._tables[table.name] = {
-                path: partition for path, partition in folders.items() if path not in retired
-            }
+            self._exchange(table, self._select(table, partitions), written)
         return self._scan(table, list(written))
 
     def merge(self, table: Table, rows: DataFrame, superseded: DataFrame | None = None) -> None:
@@ -122,13 +143,41 @@ class Warehouse:
             same_key = F.expr(" AND ".join(f"stored.{name} <=> gone.{name}" for name in table.key))
             kept = stored.join(superseded.select(*table.key).alias("gone"), same_key, "left_anti")
             self.replace(table, kept.unionByName(table.conform(rows)), touched)
+            self.compact(table, MAX_SMALL_FOLDERS)
+
+    def compact(self, table: Table, max_folders: int = 0, file_bytes: int = FILE_BYTES) -> None:
+        """In each partition with over ``max_folders`` folders of small files, merge those into large ones.
+
+        Files of about ``file_bytes`` are left alone, so the cost follows the appends and not the table,
+        and a second call rewrites nothing.
+        """
+
+        def crowded() -> list[int | None]:
+            counts = Counter(self._tables.get(table.name, {}).values())
+            return [partition for partition, count in counts.items() if count > max_folders]
 
-    def compact(self, table: Table, max_folders: int = 30) -> None:
-        """Rewrite as one folder each partition that appends have spread over more than ``max_folders``."""
+        if not crowded():
+            return
         with self.step():
-            counts = Counter(self._folders(table).values())
-            if scattered := [partition for partition, count in counts.items() if count > max_folders]:
-                self.replace(table, self.read(table, scattered), scattered)
+            if table.partition and None in self._folders(table).values():
+                self.replace(table, self.read(table))
+            for partition in crowded():
+                self._merge_small_files(table, partition, max_folders, file_bytes)
+
+    def remove_replaced(self) -> None:
+        """Delete the folders that this very object wrote and that no table uses any more.
+
+        Call it between steps, when no DataFrame of an earlier version is still needed.
+        """
+        with self._lock:
+            if self._in_step:
+                raise RuntimeError("replaced folders are needed until the step is published")
+            self._load()
+            in_use = {path.rpartition("/")[0] for path in self.live_folders()}
+            for folder in self._written:
+                if folder.path not in in_use:
+                    folder.remove()
+            self._written = [folder for folder in self._written if folder.path in in_use]
 
     @contextmanager
     def step(self) -> Iterator[None]:
@@ -217,17 +266,37 @@ class Warehouse:
             return table.frame(self.spark)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def _exchange(self, table: Table, retired: Collection[str], written: dict[str, int | None]) -> None:
+        folders, retired = self._folders(table) | written, set(retired)
+        self._tables[table.name] = {path: part for path, part in folders.items() if path not in retired}
+
+    def _merge_small_files(self, table: Table, partition: int | None, max_folders: int, file_bytes: int) -> None:
+        extents = {path: self._extent(path) for path in self._select(table, [partition])}
+        small = [path for path, extent in extents.items() if 2 * extent.size < extent.files * file_bytes]
+        files = ceil(sum(extents[path].size for path in small) / file_bytes)
+        label = f"-by{file_bytes}"
+        merged_before = len(small) == 1 and f"{label}-" in self._relative(small[0])
+        if len(small) > max_folders and not merged_before and sum(extents[path].files for path in small) > files:
+            rows = self._scan(table, small).repartition(files).withColumn("part", F.lit(partition or 0))
+            self._exchange(table, small, self._store(table, rows, label))
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, int | None]:
-        path = f"{self.root}/{table.name}/{self._step_number + 1}-{uuid4().hex}"
         if table.partition is None:
-            rows.write.parquet(path)
-            return {path: None}
+            return self._store(table, rows.withColumn("part", F.lit(0)))
         # Rebalancing splits a large partition over further tasks and spares small ones tiny files.
         writer = F.expr(f"pmod(xxhash64({', '.join(table.key)}), {table.writers})")
         placed = rows.withColumns({"part": F.expr(table.partition), "writer": writer})
-        placed.hint("rebalance", "part", "writer").drop("writer").write.partitionBy("part").parquet(path)
-        names = Folder(self.spark, path).names()
-        return {f"{path}/{name}": int(name.removeprefix("part=")) for name in names}
+        return self._store(table, placed.hint("rebalance", "part", "writer").drop("writer"))
+
+    def _store(self, table: Table, rows: DataFrame, label: str = "") -> dict[str, int | None]:
+        """Write one folder per value of ``part``, and so none if there are no rows."""
+        folder = NewFolder(self.spark, f"{self.root}/{table.name}", f"{self._step_number + 1}{label}")
+        self._written.append(folder)
+        rows.write.partitionBy("part").parquet(folder.path)
+        return {
+            f"{folder.path}/{name}": int(name.removeprefix("part=")) if table.partition else None
+            for name in folder.names()
+        }
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

@@ -22,13 +22,21 @@ def follow_posting_runs(
     """
 
     def extend_runs(batch: DataFrame) -> None:
-        reach = batch.agg((F.min("message_date") - MAX_PAUSE).alias("last_post"))
-        earliest = reach.selectExpr(POSTING_RUNS.partition).first()[0]
+        arrived = materialize(posting_spans(batch))
+        reach = arrived.groupBy("board_code").agg(
+            (F.min("first_post") - MAX_PAUSE).alias("since"), (F.max("last_post") + MAX_PAUSE).alias("until")
+        )
+        earliest = reach.selectExpr("min(since) AS last_post").selectExpr(POSTING_RUNS.partition).first()[0]
         if earliest is None:
             return
         in_reach = [part for part in warehouse.partitions(POSTING_RUNS) if part >= earliest]
-        stored = warehouse.read(POSTING_RUNS, in_reach).withColumn("is_new", F.lit(False))
-        spans = stored.unionByName(posting_spans(batch).withColumn("is_new", F.lit(True)))
+        stored = (
+            warehouse.read(POSTING_RUNS, in_reach)
+            .join(reach, "board_code")
+            .where("last_post >= since AND first_post <= until")
+            .select(*POSTING_RUNS.columns, F.lit(False).alias("is_new"))
+        )
+        spans = stored.unionByName(arrived.withColumn("is_new", F.lit(True)))
         gains_posts = F.bool_or("is_new").over(Window.partitionBy("board_code", "run"))
         touched = materialize(number_runs(spans).withColumn("gains", gains_posts).where("gains"))
         warehouse.merge(POSTING_RUNS, unite_runs(touched), superseded=touched.where("NOT is_new"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardtape.jobs.message_log import add_boards, store_frontier
 from boardtape.operators import message_log
 from boardtape.operators.frontier import slot_moves
+from boardtape.operators.layout import lookup
 from boardtape.operators.parameters import stored_frontier
 from boardtape.settings import ACTIVE_MESSAGE
 from boardtape.sources.payloads import parse_payloads
@@ -56,11 +57,15 @@ def follow_messages(
     """Apply payloads, which arrive in fetch order, to the pending messages.
 
     A message takes every payload until one gives it a status. A payload that arrives before its
-    message's stub waits, and is tried again with each batch; a malformed one is set aside.
+    message's stub waits, untouched, until a batch finds that stub; a malformed one is set aside.
     """
 
     def patch(batch: DataFrame) -> None:
-        parsed = materialize(parse_payloads(batch.unionByName(warehouse.read(WAITING_PAYLOADS))))
+        waiting = warehouse.read(WAITING_PAYLOADS)
+        queue = warehouse.read_around(MESSAGES, waiting.selectExpr("message_id", "NULL AS status"))
+        stubs = message_log.pending_messages(queue).select("message_id")
+        due = materialize(lookup(waiting, stubs, ["message_id"], message_log.PAYLOAD_ORDER))
+        parsed = materialize(parse_payloads(batch.unionByName(due)))
         warehouse.append(REJECTED_PAYLOADS, parsed.where("outcome = 'malformed'"))
 
         usable = parsed.where("outcome = 'usable'")
@@ -68,14 +73,13 @@ def follow_messages(
         nearby = warehouse.read_around(MESSAGES, pending_or_fetched)
         addressed = materialize(message_log.addressees(nearby, usable))
         judged = message_log.with_fate(usable, addressed)
-        warehouse.replace(WAITING_PAYLOADS, judged.where("fate = 'waiting'"))
+        released = due.select("message_id").distinct()
+        warehouse.merge(WAITING_PAYLOADS, judged.where("fate = 'waiting'"), superseded=released)
 
         applied = judged.where("fate = 'applied'")
         add_boards(warehouse, applied.selectExpr("board_code", "fetched_at AS seen_at"))
         patched = message_log.apply_patches(message_log.accumulated_patches(addressed, applied))
         pending = message_log.pending_messages(addressed)
         warehouse.merge(MESSAGES, patched, superseded=pending)
-        warehouse.compact(MESSAGES)
-        warehouse.compact(SYMBOLS)
 
     return start_stream(payloads, warehouse, "follow_messages", patch, every)

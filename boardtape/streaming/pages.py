@@ -17,9 +17,9 @@ def follow_notices(
     """Append an alert whenever a page's notice differs from its last. Captures arrive in order."""
 
     def compare(batch: DataFrame) -> None:
-        notices, remembered = materialize(batch), warehouse.read(LAST_NOTICES)
-        warehouse.append(NOTICE_CHANGES, notice_changes(notices, remembered))
-        newest = greatest_per_key(remembered.unionByName(notices), ["url"], CAPTURE_ORDER)
-        warehouse.replace(LAST_NOTICES, newest)
+        notices = materialize(batch)
+        remembered = warehouse.read_around(LAST_NOTICES, notices)
+        changes = warehouse.append(NOTICE_CHANGES, notice_changes(notices, remembered))
+        warehouse.merge(LAST_NOTICES, greatest_per_key(changes, ["url"], CAPTURE_ORDER))
 
     return start_stream(page_notices(captures), warehouse, "follow_notices", compare, every)

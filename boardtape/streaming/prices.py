@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardtape.functions.dates import utc_date
-from boardtape.jobs.prices import load_feed
+from boardtape.jobs.prices import load_delivery_part
 from boardtape.sources.warehouse import Warehouse
 from boardtape.streaming.runner import start_stream
 
@@ -14,12 +14,13 @@ def follow_prices(feed: DataFrame, warehouse: Warehouse, every: str | None = Non
     """Load each day's delivery as the daily job would have on that day.
 
     A new bar revises the ten before it, which streaming windows cannot do, so the history itself
-    is the state. Deliveries that piled up during an outage are loaded in order.
+    is the state. Deliveries that piled up during an outage are loaded in order, and a batch may end
+    anywhere inside one.
     """
     fetch_day = utc_date("fetched_at")
 
     def load_deliveries(batch: DataFrame) -> None:
         for (day,) in sorted(batch.select(fetch_day).distinct().collect()):
-            load_feed(warehouse, batch.where(fetch_day == F.lit(day)), day)
+            load_delivery_part(warehouse, batch.where(fetch_day == F.lit(day)), day)
 
     return start_stream(feed, warehouse, "follow_prices", load_deliveries, every)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardtape.operators.keyed import union_batches
-from boardtape.operators.layout import lookup, shared
+from boardtape.operators.layout import lookup
 from boardtape.operators.lexicon import score_sentiment
 from boardtape.operators.sentiment import SCORES
 from boardtape.settings import ACTIVE_MESSAGE
+from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.streaming.runner import start_stream
 from boardtape.tables import LEXICON, MESSAGE_HALVES, SCORED_MESSAGES, SYMBOLS
@@ -20,20 +21,21 @@ def publish_scored_messages(
     """Append each live message once both its record and its text have arrived, with its ticker.
 
     Either half may wait for ever, and a stream-stream join without a time limit would hold every
-    text in its state for good. Instead a text is scored on arrival, and the narrow halves are appended
-    to a table of which a batch reads only its own id ranges.
+    text in its state for good. Instead a text is scored on arrival, and only the narrow halves that
+    still wait are kept, in a table of which a batch touches just its own id ranges.
     """
 
     def pair(batch: DataFrame) -> None:
         bodies = batch.where("is_text").select("message_id", "is_text", "body")
         scored = score_sentiment(bodies, warehouse.read(LEXICON))
-        earlier = warehouse.read_around(MESSAGE_HALVES, batch)
-        arrived = warehouse.append(MESSAGE_HALVES, union_batches(batch.where("NOT is_text"), scored))
-        paired = _pairs(earlier.unionByName(arrived), arrived).unionByName(_pairs(arrived, earlier))
+        arrived = materialize(MESSAGE_HALVES.conform(union_batches(batch.where("NOT is_text"), scored)))
+        nearby = warehouse.read_around(MESSAGE_HALVES, arrived)
+        awaited = materialize(nearby.join(arrived, "message_id", "left_semi"))
+        paired = materialize(_pairs(awaited.unionByName(arrived)))
+        warehouse.merge(MESSAGE_HALVES, arrived.join(paired, "message_id", "left_anti"), superseded=awaited)
         tickers = warehouse.read(SYMBOLS).select("board_code", "ticker")
-        tagged = lookup(shared(paired), tickers, ["board_code"], "message_id", "left")
+        tagged = lookup(paired, tickers, ["board_code"], "message_id", "left")
         warehouse.append(SCORED_MESSAGES, tagged)
-        warehouse.compact(MESSAGE_HALVES)
 
     records = messages.where(F.col("status") == ACTIVE_MESSAGE)
     both = union_batches(
@@ -43,6 +45,6 @@ def publish_scored_messages(
     return start_stream(both, warehouse, "publish_scored_messages", pair, every)
 
 
-def _pairs(records: DataFrame, texts: DataFrame) -> DataFrame:
-    scores = texts.where("is_text").select("message_id", *SCORES)
-    return records.where("NOT is_text").drop(*SCORES).join(scores, "message_id")
+def _pairs(halves: DataFrame) -> DataFrame:
+    scores = halves.where("is_text").select("message_id", *SCORES)
+    return halves.where("NOT is_text").drop(*SCORES).join(scores, "message_id")

@@ -106,6 +106,11 @@ FETCH_FAILURES = Table("fetch_failures", "ticker string, failed_at timestamp, er
 PAGE_CAPTURES = Table(
     "page_captures", "capture_id bigint, url string, fetched_at timestamp, html string"
 )
+CORPORATE_ACTIONS = Table(
+    "corporate_actions",
+    "action_id bigint, ticker string, action_type string, effective_date date, split_ratio double, "
+    "status string, recorded_at timestamp",
+)
 PAGES = Table("pages", "page_id bigint, url string, html string")
 LEXICON = Table("lexicon", "word string, polarity double, subjectivity double")
 
@@ -121,6 +126,7 @@ INPUTS = (
     PRICE_FILES,
     FETCH_FAILURES,
     PAGE_CAPTURES,
+    CORPORATE_ACTIONS,
     PAGES,
     LEXICON,
 )
@@ -139,7 +145,21 @@ COMBINED_DATA = Table(
     f"idx bigint, {_BAR_METRICS}, posts bigint, {_SCORES}, daily_ranking bigint, target double, "
     "working_train boolean, working_validation boolean, "
     "model_development_train boolean, model_development_test boolean",
+    ("idx",),
+)
+# Where each ticker's rows in the daily table begin and end, and where its last ten begin.
+SERIES_ENDS = Table(
+    "series_ends", "ticker string, first_date date, tail_date date, latest_date date", ("ticker",)
+)
+ADJUSTED_BARS = Table(
+    "adjusted_bars",
+    "ticker string, date date, split_factor double, open double, high double, low double, close double, "
+    f"volume double, {_BAR_METRICS}, {_AVERAGES}, old_target double, target double",
+    _TICKER_DAY,
+    _month_of("date"),
 )
+# The tickers that a backfill has given older bars since their averages were last worked out.
+BACKFILLED_TICKERS = Table("backfilled_tickers", "ticker string")
 PENDING_IDS = Table("pending_ids", "message_id bigint")
 STAGED_BARS = Table(
     "staged_bars", f"shard int, {PRICE_FEED.schema}, {_BAR_METRICS}", _TICKER_DAY, "shard", writers=8
@@ -155,6 +175,7 @@ REJECTED_PAYLOADS = Table("rejected_payloads", MESSAGE_PAYLOADS.schema)
 REJECTED_PRICE_LINES = Table(
     "rejected_price_lines", "file_id bigint, ticker string, line_number int, line string"
 )
+UNREADABLE_LINES = Table("unreadable_lines", "file string, line string")
 
 # What the model fits produce.
 BASELINE_MODEL = Table("baseline_model", "term string, coefficient double, train_rows bigint")
@@ -162,6 +183,9 @@ TUNED_MODEL = Table("tuned_model", BASELINE_MODEL.schema)
 MODEL_CANDIDATES = Table(
     "model_candidates", "shape string, penalty double, inner_test_mse double, chosen boolean"
 )
+DAILY_SCORES = Table(
+    "daily_scores", "ticker string, date date, target double, score double", _TICKER_DAY, _month_of("date")
+)
 MONTHLY_ERRORS = Table(
     "monthly_errors",
     "month_start date, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double",
@@ -173,7 +197,9 @@ FRONTIER_MOVES = Table(
     "slot_start timestamp, old_frontier bigint, new_frontier bigint",
     ("slot_start",),
 )
-WAITING_PAYLOADS = Table("waiting_payloads", MESSAGE_PAYLOADS.schema)
+# The tickers of the newest price delivery, each with its latest stored date from before that delivery.
+OPEN_DELIVERY = Table("open_delivery", "ticker string, date date")
+WAITING_PAYLOADS = Table("waiting_payloads", MESSAGE_PAYLOADS.schema, ("message_id",), _ID_RANGE)
 DAILY_SENTIMENT = Table(
     "daily_sentiment",
     f"ticker string, date date, {_SCORES}, posts bigint, daily_ranking bigint",
@@ -205,7 +231,10 @@ POSTING_RUNS = Table(
     _thirty_days_of("last_post"),
 )
 LAST_NOTICES = Table(
-    "last_notices", "capture_id bigint, url string, fetched_at timestamp, notice string", ("url",)
+    "last_notices",
+    "capture_id bigint, url string, fetched_at timestamp, notice string",
+    ("url",),
+    "pmod(hash(url), 16)",
 )
 NOTICE_CHANGES = Table(
     "notice_changes",
@@ -221,3 +250,11 @@ MESSAGE_HALVES = Table(
 SCORED_MESSAGES = Table(
     "scored_messages", f"message_id bigint, ticker string, message_date timestamp, {_SCORES}"
 )
+
+
+def table_named(name: str) -> Table:
+    """The table that is stored under a name, at its full width."""
+    declared = [table for table in globals().values() if isinstance(table, Table) and table.name == name]
+    if not declared:
+        raise ValueError(f"there is no table named {name}")
+    return max(declared, key=lambda table: len(table.columns))

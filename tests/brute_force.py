@@ -142,13 +142,26 @@ def cycled_daily_table(folder: str) -> list[dict]:
     """The daily table after each job's statement has been applied to the tables in turn."""
     database = connect(folder)
     _store(database, "messages", sql_statement("extend_message_log"))
+    _enrich_and_resolve(database, folder)
+    _store(database, "price_history", sql_statement("refresh_price_history"))
+    return records(pa.table(database.sql(sql_statement("daily_rows"))))
+
+
+def landed_daily_table(folder: str) -> list[dict]:
+    """The daily table after the payloads, pages and price files have been applied."""
+    database = connect(folder)
+    _enrich_and_resolve(database, folder)
+    added = sql_statement("backfill_price_files")
+    _store(database, "price_history", f"FROM price_history UNION ALL BY NAME ({added})")
+    return records(pa.table(database.sql(sql_statement("daily_rows"))))
+
+
+def _enrich_and_resolve(database: duckdb.DuckDBPyConnection, folder: str) -> None:
     _store(database, "symbols", f"FROM symbols UNION ALL BY NAME ({sql_statement('new_boards')})")
     _store(database, "messages", sql_statement("enrich_messages"))
     symbols = records(pa.table(database.sql("FROM symbols")))
     database.register("resolved", arrow(SYMBOLS, resolved_symbols(folder, symbols)))
     _store(database, "symbols", "FROM resolved")
-    _store(database, "price_history", sql_statement("refresh_price_history"))
-    return records(pa.table(database.sql(sql_statement("daily_rows"))))
 
 
 def _store(database: duckdb.DuckDBPyConnection, table: str, statement: str) -> None:

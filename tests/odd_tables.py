@@ -58,6 +58,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "fetch_failures": [
             {"ticker": ticker, "failed_at": at("2021-12-14")} for ticker in ("aaa", "aaa", "BBB", "zzz")
         ],
+        "corporate_actions": [
+            {
+                "action_id": place,
+                "ticker": rng.choice(TICKERS),
+                "action_type": rng.choice(["reverse_split"] * 4 + ["dividend", None]),
+                "effective_date": _maybe(rng, day("2021-12-16") - timedelta(days=rng.choice([0, 1, 20, 40]))),
+                "split_ratio": rng.choice([2.0, 8.0, 16.0, 1.0, 0.5, None]),
+                "status": rng.choice(["confirmed"] * 5 + ["Confirmed", "cancelled", None]),
+                "recorded_at": at("2021-10-01") + timedelta(days=rng.randrange(2)),
+            }
+            for place in range(60)
+        ],
         "job_parameters": [
             {"name": "max_post_number", "value_int": FRONTIER, "value_date": day("2020-01-01")},
             {"name": "ticker_recent_date", "value_int": 5},

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,28 @@ def test_disjoint_flags_keep_validation_rows_out_of_the_test_set(spark):
     flagged = splits.split_flags(spark.range(1000), keys=["id"], disjoint=True)
     assert flagged.where("model_development_test AND working_validation").isEmpty()
     assert 140 < flagged.where("model_development_test").count() < 240
+
+
+def test_a_later_update_does_not_read_untouched_months(spark, tmp_path, target):
+    bars = [flat_bar("a", day("2021-08-01") + timedelta(days=n), 1 + n % 7, 1000) for n in range(140)]
+    folder = write_inputs(tmp_path / "inputs", price_history=bars[:125])
+    plans.update_board_date(spark, folder, target)
+    write_inputs(tmp_path / "inputs", price_history=bars)
+    with patch.object(Warehouse, "_scan", autospec=True, side_effect=Warehouse._scan) as scan:
+        jobs.update_board_date(Warehouse(spark, target), LAST_FULL_BUILD)
+    read = {path[-6:] for call in scan.call_args_list if call.args[1] == BOARD_DATE for path in call.args[2]}
+    assert read == {"202111", "202112"}
+    stored = Warehouse(spark, target).read(BOARD_DATE)
+    assert_same_rows(stored.drop("idx"), stated(folder, "daily_rows"))
+    assert_unique_positive_ids(stored)
+
+
+def test_the_stored_table_is_reused_only_while_its_sources_stay_the_same(spark, tmp_path, target):
+    bars = [flat_bar(ticker, day("2021-03-01"), 1) for ticker in "abc"]
+    warehouse = Warehouse(spark, target, write_inputs(tmp_path / "inputs", price_history=bars[:1]))
+    assert jobs.build_board_date(warehouse).inputFiles() == jobs.current_daily_rows(warehouse).inputFiles()
+    write_inputs(tmp_path / "inputs", price_history=bars[:2])
+    assert jobs.current_daily_rows(warehouse).count() == 2
+    jobs.build_board_date(warehouse)
+    warehouse.append(PRICE_BARS, frame(spark, PRICE_BARS, bars[2:]))
+    assert jobs.current_daily_rows(warehouse).count() == 3

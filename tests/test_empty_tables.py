@@ -19,6 +19,11 @@ def results(spark, empty):
     return run_together(spark, empty, entry_points())
 
 
-@pytest.mark.parametrize("name", entry_points())
+def test_scoring_alone_refuses_to_rebuild_what_is_missing(results):
+    with pytest.raises(ValueError, match="lacks board_date and baseline_model"):
+        results["score_daily_table"].result()
+
+
+@pytest.mark.parametrize("name", [name for name in entry_points() if name != "score_daily_table"])
 def test_empty_tables(results, name):
     assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from boardtape.models import run_classifier, text_polarity, tuning
 from boardtape.models.inputs import INPUTS, with_inputs
 from boardtape.models.least_squares import LinearModel, moments
-from boardtape.models.saved import load_model
+from boardtape.models.saved import detached, load_model
 from boardtape.operators.splits import FEATURES, labelled_rows, split_flags
 from boardtape.plans import models as plans
 from boardtape.settings import PRICE_TEST_START, TEXT_TEST_START
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import BASELINE_MODEL, MESSAGE_TEXTS, MODEL_CANDIDATES, TUNED_MODEL
+from boardtape.tables import BASELINE_MODEL, BOARD_DATE, MESSAGE_TEXTS, MODEL_CANDIDATES, TUNED_MODEL
+from tests import brute_force
 from tests.support import assert_same_rows, frame, read_input, records, stated, values
 
 KEY = ["ticker", "date"]
@@ -246,3 +247,20 @@ def test_clusters_are_tight_and_settled(spark, sample, labelled):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
     assert distances[np.arange(len(points)), clusters].sum() <= 0.6 * points.size
+
+
+def test_text_model_ignores_case_where_it_changes_a_words_length(spark):
+    texts = spark.sql("VALUES ('straße', 0.9D), ('İyi', -0.8D), ('flat', 0D) AS texts(body, stored_polarity)")
+    model = detached(spark, text_polarity.fit_polarity(texts, slots=1_024))
+    spellings = [texts.withColumn("body", case("body")) for case in (F.col, F.upper, F.lower)]
+    as_given, upper, lower = (values(text_polarity.predict_polarity(rows, model)) for rows in spellings)
+    assert as_given == upper == lower and as_given[0][1] < as_given[1][1] < as_given[2][1]
+
+
+def test_the_cycles_table_is_scored_by_the_model_from_before_it(spark, odd, target):
+    scores = plans.score_stored_days(spark, odd, target)
+    model = LinearModel.from_frame(plans.fit_linear_target(spark, odd))
+    priced = frame(spark, BOARD_DATE, brute_force.cycled_daily_table(odd)).where("ohlc > 0")
+    expected = with_inputs(priced).select("ticker", "date", "target", model.prediction().alias("score"))
+    assert_same_rows(scores, expected, tolerance=1e-6)
+    assert_same_rows(plans.score_daily_table(spark, target), scores)

@@ -5,13 +5,16 @@ from urllib.parse import quote, urlparse
 
 import pytest
 
+from boardtape.plans.daily_table import load_landed_files, publish_model_tables
 from boardtape.plans.message_log import database_round_trip
+from boardtape.settings import QUOTE_LINK_ID
 from boardtape.sources import landed
 from boardtape.sources.database import Database
 from boardtape.sources.payloads import parse_payloads
 from boardtape.sources.scratch import materialize, scratch_scope, shared_folder
-from boardtape.tables import MESSAGES, SYMBOLS
-from tests.support import assert_same_rows, at, day, frame, read_input, values
+from boardtape.sources.warehouse import read_table
+from boardtape.tables import COMBINED_DATA, MESSAGES, PENDING_IDS, REJECTED_PRICE_LINES, SYMBOLS, UNREADABLE_LINES
+from tests.support import assert_same_rows, at, day, frame, read_input, stated, values, write_inputs
 
 
 def land(path: Path, text: str) -> None:
@@ -85,3 +88,41 @@ def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
         inside = location(materialize(spark.range(3)))
         assert inside.exists() and inside.is_relative_to(urlparse(shared_folder(spark)).path)
     assert outside.exists() and not inside.exists()
+
+
+def test_a_landing_folder_reaches_the_daily_table_and_its_bad_lines_a_quarantine(spark, tmp_path, target):
+    # Made-up fetches, two lines of them damaged on purpose.
+    landing, answer = tmp_path / "landing", {"board_code": "Co-AB-1", "message_date": "2021-01-04 10:00:00"}
+    record = json.dumps({"message_id": 1, "fetched_at": "2021-12-15T10:00:00", "payload": answer})
+    land(landing / "message_payloads" / "hour.jsonl", f"{record}\n{{cut off")
+    land(landing / "price_files" / "ticker=ab" / "bars.csv", "2021-01-04,1,3,1,3,10\nN/A")
+    page = quote("https://boards.example/Co-AB-1", safe="")
+    land(landing / "page_captures" / f"{page}.html", f"<a id={QUOTE_LINK_ID} href=https://q/market/USOTC/AB>")
+    folder = write_inputs(tmp_path, messages=[{"message_id": 1}])
+    for _ in range(2):
+        assert values(load_landed_files(spark, folder, target), "ticker", "ohlc", "posts") == [("ab", 2, 1)]
+    ((file, line),) = values(read_table(spark, target, UNREADABLE_LINES))
+    assert file.endswith("hour.jsonl") and line == "{cut off"
+    assert values(read_table(spark, target, REJECTED_PRICE_LINES), "ticker", "line_number") == [("ab", 2)]
+
+
+def test_rows_that_a_retried_task_wrote_twice_never_reach_the_table(spark, monkeypatch):
+    database, save, doubled = Database.from_session(spark, connections=2), Database._save, []
+
+    def save_twice_at_first(self, table, rows):
+        save(self, table, rows)
+        if not doubled and not rows.isEmpty():
+            doubled.append(table)
+            save(self, table, rows)
+
+    monkeypatch.setattr(Database, "_save", save_twice_at_first)
+    database.append(PENDING_IDS, spark.range(3).toDF("message_id"))
+    assert doubled and values(database.read(PENDING_IDS)) == [(0,), (1,), (2,)]
+
+
+def test_publishing_again_leaves_only_the_new_model_tables(spark, tiny, odd):
+    url, flags = Database.from_session(spark).url, COMBINED_DATA.columns[-4:]
+    publish_model_tables(spark, tiny, url=url)
+    published = publish_model_tables(spark, odd, url=url, options={"batchsize": "50"}, connections=3)
+    assert_same_rows(published.drop("idx", *flags), stated(odd, "daily_rows"))
+    assert all((label is None) == (flag is None) for label, flag in values(published, "target", flags[0]))

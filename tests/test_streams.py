@@ -10,6 +10,7 @@ from boardtape.plans import replays
 from boardtape.sources.warehouse import Warehouse, read_table
 from boardtape.streaming.bursts import follow_posting_runs
 from boardtape.streaming.message_log import follow_frontier, follow_messages
+from boardtape.streaming.pages import follow_notices
 from boardtape.streaming.prices import follow_prices
 from boardtape.streaming.runner import read_inbox
 from boardtape.streaming.sentiment import follow_daily_sentiment, publish_closed_days
@@ -185,3 +186,55 @@ def test_a_late_post_unites_runs_stored_in_different_partitions(one_board, deliv
         (apart[0]["message_date"], apart[1]["message_date"], 3),
         (apart[2]["message_date"], apart[2]["message_date"], 1),
     ]
+
+
+def test_a_price_delivery_may_be_cut_anywhere_and_stopped_in_between(spark, tmp_path, target):
+    def bar(ticker: str, date: str, volume: int = 1) -> dict:
+        prices = dict.fromkeys(["open", "high", "low", "close"], float(date) * volume)
+        times = {"date": day(f"2021-12-{date}"), "fetched_at": at("2021-12-14 19:00")}
+        return {"ticker": ticker, "volume": volume, **prices, **times}
+
+    parts = [
+        [bar("old", "13"), bar("new", "13", 5)],
+        [bar("old", "13", 2), bar("old", "09"), bar("old", "08", 9), bar("new", "14"), bar("new", "13")],
+        [bar("old", "10"), bar("old", "14"), bar("new", "01")],
+    ]
+    boards = [{"symbol_id": n, "ticker": ticker} for n, ticker in enumerate(["old", "new"])]
+    folder = write_inputs(
+        tmp_path / "inputs",
+        price_history=[bar("old", "08")],
+        price_feed=[row for part in parts for row in part],
+        symbols=[board | {"exchange": "usotc", "price_data_available": True} for board in boards],
+    )
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(arrow(tables.PRICE_FEED, part), inbox / f"{number}.parquet")
+    feed = read_inbox(spark, inbox, tables.PRICE_FEED, maxBytesPerTrigger=1)
+    warehouse = Warehouse(spark, target, folder)
+    with stopping_at_step(2):
+        follow_prices(feed, warehouse).awaitTermination()
+    follow_prices(feed, warehouse).awaitTermination()
+    assert warehouse.marks["follow_prices"] == 2
+    assert_same_rows(warehouse.read(tables.PRICE_HISTORY).drop("averaged"), brute_force.streamed_history(folder))
+
+
+def test_only_unpublished_halves_are_kept(spark, odd, target):
+    published = set(values(replays.stream_scored_messages(spark, odd, target, deliveries=2), "message_id"))
+    waiting = set(values(read_table(spark, target, tables.MESSAGE_HALVES), "message_id"))
+    assert published and waiting and not published & waiting
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "state", "row"),
+    [
+        (follow_notices, tables.PAGE_CAPTURES, tables.LAST_NOTICES, {"url": "https://venues.example/a"}),
+        (follow_messages, tables.MESSAGE_PAYLOADS, tables.WAITING_PAYLOADS, {"payload": '{"status": ""}'}),
+    ],
+)
+def test_a_batch_leaves_the_state_that_it_does_not_change_in_place(one_board, deliver, stream, table, state, row):
+    files = []
+    for number in (1, 2):
+        ids = {"capture_id": number, "message_id": number, "fetched_at": at(f"2021-12-0{number}")}
+        deliver(stream, one_board, table, [row | ids])
+        files.append(set(one_board.read(state).inputFiles()))
+    assert files[0] and files[0] <= files[1]

@@ -1,10 +1,11 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
 from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import DAILY_SENTIMENT, MESSAGES, PENDING_IDS, SYMBOLS
-from tests.stops import Stopped
+from tests.stops import Stopped, stopping_at_step
 from tests.support import day, frame, values, write_inputs
 
 
@@ -85,3 +86,28 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse, target):
         warehouse.marks["loser"] = 1
         Warehouse(spark, target).run_once("winner", 1, list)
     assert warehouse.marks == {"winner": 1}
+
+
+def test_appends_keep_the_number_of_folders_bounded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("boardtape.sources.warehouse.MAX_SMALL_FOLDERS", 2)
+    warehouse.append(PENDING_IDS, spark.range(0).toDF("message_id"))
+    assert warehouse.live_folders() == []
+    for number in range(6):
+        warehouse.append(PENDING_IDS, spark.range(number, number + 1).toDF("message_id"))
+        assert len(warehouse.live_folders()) <= 2
+    assert values(warehouse.read(PENDING_IDS)) == [(number,) for number in range(6)]
+
+
+def test_compaction_follows_the_file_size_survives_a_stop_and_is_done_once(spark, warehouse, target):
+    for start in range(0, 30_000, 10_000):
+        warehouse.append(PENDING_IDS, spark.range(start, start + 10_000, 1, 4).toDF("message_id"))
+    with stopping_at_step(1):
+        warehouse.compact(PENDING_IDS, file_bytes=50_000)
+    layouts = []
+    for _ in range(2):
+        warehouse.compact(PENDING_IDS, file_bytes=50_000)
+        layouts.append(sorted(warehouse.read(PENDING_IDS).inputFiles()))
+    warehouse.remove_replaced()
+    assert layouts[0] == layouts[1] and 1 < len(layouts[0]) < 6
+    assert len(list(Path(target).rglob("*.parquet"))) == len(layouts[0])
+    assert values(warehouse.read(PENDING_IDS)) == [(number,) for number in range(30_000)]
