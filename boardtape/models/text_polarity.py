@@ -14,9 +14,11 @@ from boardtape.functions.text import distinct_words
 from boardtape.models.saved import detached
 
 # Hashing the words fixes the size of the model, however large the vocabulary grows.
-WORD_SLOTS = 1 << 18
+WORD_SLOTS = 1 << 16
 # Ridge penalties to choose from, as the number of examples that each weighs as much as.
 PENALTIES = (1, 4)
+# Rough fits are enough to tell them apart.
+_TRIAL_TOLERANCE = 0.05
 
 
 def with_roles(texts: DataFrame, messages: DataFrame, test_from: datetime) -> DataFrame:
@@ -50,7 +52,7 @@ def fit_polarity(
     if not rows:
         return None
 
-    def fit(examples: DataFrame, penalty: float) -> LinearRegressionModel:
+    def fit(examples: DataFrame, penalty: float, tolerance: float) -> LinearRegressionModel:
         # Spark divides the loss by the rows and the penalty by the label's spread. Undoing both makes
         # the penalty fade as the evidence for a word grows.
         model = LinearRegression(
@@ -70,10 +72,11 @@ def fit_polarity(
     can_choose = not held.isEmpty() and rest.agg(F.stddev_pop("stored_polarity")).first()[0]
 
     def held_out_error(penalty: float) -> float:
-        predicted = predict_polarity(held, detached(training.sparkSession, fit(rest, penalty)))
+        predicted = predict_polarity(held, detached(training.sparkSession, fit(rest, penalty, _TRIAL_TOLERANCE)))
         return predicted.selectExpr("avg(pow(predicted_polarity - stored_polarity, 2))").first()[0]
 
-    return fit(_with_vector(training, slots), min(penalties, key=held_out_error) if can_choose else penalties[0])
+    penalty = min(penalties, key=held_out_error) if can_choose else penalties[0]
+    return fit(_with_vector(training, slots), penalty, tolerance)
 
 
 def predict_polarity(texts: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
