@@ -45,7 +45,7 @@ ODD_DOCUMENTS = [
     document(5, "Two  WORDS\n"),
     document(6, prose(6, 30_000), "books"),
     document(7, "x" * 100_000),
-    document(8, "Ünï\N{COMBINING ACUTE ACCENT}code İß ΣΑΣ 漢字、かな 🙂\N{NO-BREAK SPACE} it's <|endoftext|> 42\0", ""),
+    document(8, "Ünï\u0301code İß ΣΑΣ 漢字、かな 🙂\N{NO-BREAK SPACE} it's <|endoftext|> 42\0", ""),
     document(9, prose(9)),
     document(9, prose(9)),
     document(10, prose(9), None),

@@ -59,9 +59,10 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model, ending):
     paths = [(0.0, "^", "")]
     for place in range(len(span)):
         paths = [
-            (cost + channel + decoder.advance(context, reading)[0], decoder.advance(context, reading)[1], text + reading)
+            (cost + channel + surprise, after, text + reading)
             for cost, context, text in paths
             for reading, channel in readings_at(span, place, context)
+            for surprise, after in [decoder.advance(context, reading)]
         ]
     totals = [(cost + decoder.advance(context, " ")[0], text) for cost, context, text in paths]
     cheapest = min(totals)[0]
