@@ -44,6 +44,7 @@ FEW_WORDS = 20
 MAX_LABELLERS = 12
 # Before seeing the corpus, a rule is taken to pass most good texts and to notice half of the bad ones.
 _PRIOR_ACCURACIES, _PRIOR_VOTES = np.array([[0.98], [0.5]]), 10
+_MAX_REFINEMENTS = 10_000
 
 
 class WordProfile:
@@ -199,7 +200,7 @@ def estimate_accuracies(
     trading places.
     """
     accuracies, good_share = np.full((2, votes.shape[1]), _PRIOR_ACCURACIES), 0.5
-    while True:
+    for _ in range(_MAX_REFINEMENTS):
         good = counts * posteriors(votes, accuracies, good_share)
         right = np.array([good @ (votes > 0), (counts - good) @ (votes < 0)])
         cast = np.array([good, counts - good]) @ (votes != 0)
@@ -208,7 +209,8 @@ def estimate_accuracies(
         accuracies[1] = np.maximum(accuracies[1], 1 - accuracies[0])
         good_share = float((good.sum() + 1) / (counts.sum() + 2))
         if np.abs(np.append(accuracies, good_share) - before).max() < tolerance:
-            return accuracies, good_share
+            break
+    return accuracies, good_share
 
 
 def posteriors(votes: np.ndarray, accuracies: np.ndarray, good_share: float) -> np.ndarray:
