@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtape.llm.identity import document_key, one_row_per, spare_name
-from boardtape.operators.layout import lookup
+from boardtape.operators.layout import lookup, shuffle_tasks
 from boardtape.operators.ordered import accumulate
 from boardtape.sources.scratch import materialize
 
@@ -114,7 +114,8 @@ def mix_sources(
     sizes = materialize(measured.distinct())
     sources = materialize(_targets(sizes, weights, share, max_epochs))
     counts = _draw_shard_counts(sources, block_words, shard_blocks, seed)
-    slots = _fill_slots(counts, block_words, seed)
+    # Both sides grow with the corpus, so neither may be broadcast.
+    slots = materialize(_fill_slots(counts, block_words, seed)).hint("merge")
     spans = (
         _pack_blocks(sizes, block_words)
         .join(slots, ["stream", "block"])
@@ -176,10 +177,9 @@ def _draw_shard_counts(sources: DataFrame, block_words: int, shard_blocks: int,
         .withColumn("urn", F.sum("tickets").over(Window.partitionBy()))
     )
     # Tickets are spelled out in two steps, so that a large source's are made by many tasks.
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tickets = (
         quotas.withColumn("low", F.expr(f"explode(sequence(0L, tickets - 1, {_TICKETS_PER_ROW}))"))
-        .repartition(tasks, "stream", "low")
+        .repartition(shuffle_tasks(sources), "stream", "low")
         .withColumn("ticket", F.expr(f"explode(sequence(low, least(low + {_TICKETS_PER_ROW}, tickets) - 1))"))
         .withColumn("turn", permute(F.col("first_ticket") + F.col("ticket"), F.col("urn"), F.lit(seed)))
     )
@@ -192,6 +192,7 @@ def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     per_epoch = _blocks_for("source_size", block_words)
     draws = (
         accumulate(materialize(counts), ["stream"], "shard", ["slots"])
+        .repartition(shuffle_tasks(counts), "shard")
         .withColumn("draw", F.expr("explode(sequence(slots_ahead, slots_ahead + slots - 1))"))
         .withColumns({"per_epoch": per_epoch, "full": F.expr(f"source_size DIV {block_words}")})
         .withColumns({"epoch": F.expr("draw DIV per_epoch"), "index": F.expr("draw % per_epoch")})
