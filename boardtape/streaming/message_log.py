@@ -22,7 +22,6 @@ from boardtape.tables import (
     JOB_PARAMETERS,
     MESSAGES,
     REJECTED_PAYLOADS,
-    SYMBOLS,
     WAITING_PAYLOADS,
 )
 
