@@ -45,12 +45,12 @@ def catch_up_message_log(warehouse: Warehouse) -> DataFrame:
     with warehouse.step():
         current = parameters.stored_frontier(warehouse.read(JOB_PARAMETERS))
         path = frontier.frontier_path(warehouse.read(ID_PROBES), current)
-        final = max(path, default=current)
+        final = current if path.isEmpty() else highest(path, "frontier")
         last_id = highest(warehouse.read(MESSAGES), "message_id")
         store_frontier(warehouse, final)
         stubs = message_log.message_stubs(warehouse.spark, last_id, final, limit=None)
         warehouse.append(MESSAGES, stubs)
-    return frontier.catch_up_runs(warehouse.spark, current, path, last_id)
+    return frontier.catch_up_runs(path, current, last_id)
 
 
 def store_frontier(warehouse: Warehouse, message_id: int) -> None:

@@ -1,17 +1,20 @@
 """The frontier: the newest message id known to exist, found by probing ids ahead of it.
 
-A move goes to the highest live id within the probe bands, and where the next can go depends on
-it. No move is longer than ``REACH``, so Spark works out a fixed number of them per pass from a
-bounded range of ids, however many probes there are. Only the moves themselves are collected.
+A move goes to the highest live id within the probe bands, and where the next can go depends on it.
+No move is as long as ``REACH``, which is what lets tasks work on separate ranges of ids.
 """
 
-from datetime import UTC, datetime, timedelta
+import sys
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from functools import reduce
-from itertools import pairwise
-from operator import or_
-from typing import NamedTuple
+from itertools import batched, groupby
+from operator import itemgetter, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtape.functions.dates import period_number
@@ -20,17 +23,18 @@ from boardtape.settings import ACTIVE_MESSAGE
 from boardtape.sources.scratch import materialize
 from boardtape.tables import CATCH_UP_RUNS
 
+# Tasks carry this module's code with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Each probe band runs from this distance ahead of the frontier up to, but excluding, twice that.
 BAND_DISTANCES = (100, 1_000, 10_000)
 REACH = 2 * max(BAND_DISTANCES)
 SLOT = timedelta(minutes=10)
-MOVES_PER_PASS = 20
-
 
-class Move(NamedTuple):
-    slot_start: datetime
-    old_frontier: int
-    new_frontier: int
+# The number of bits in one of Spark's bitmaps.
+_BITMAP_IDS = 1 << 15
+_MOVES_AT_ONCE = 100_000
+_POINTERS = "stop long, goal long, moves long"
 
 
 def in_band(message_id: Column, frontier: Column | int) -> Column:
@@ -45,85 +49,153 @@ def advance_frontier(probes: DataFrame, current: int) -> DataFrame:
     return hits.agg(F.coalesce(F.max("message_id"), F.lit(current)).alias("frontier"))
 
 
-def frontier_path(probes: DataFrame, current: int) -> list[int]:
-    """Where the frontier stands after each move, if it moves on until it is stuck."""
-    ids = _live_ahead(probes, current).select("message_id").distinct()
-    ids = materialize(ids.sort("message_id"))
-    path = []
-    while True:
-        nearby = _within_one_pass(ids, current).agg(F.collect_list("message_id").alias("ids"))
-        walk = F.aggregate(
-            F.sequence(F.lit(1), F.lit(MOVES_PER_PASS)),
-            _start_at(current),
-            lambda stops, _: _move_once(stops, F.col("ids")),
-        )
-        moves = [new for old, new in pairwise(nearby.select(walk).first()[0]) if new != old]
-        path += moves
-        if len(moves) < MOVES_PER_PASS:
-            return path
-        current = moves[-1]
-
-
-def slot_moves(probes: DataFrame, current: int) -> list[Move]:
-    """The moves made when each ten-minute slot may move the frontier once, by its own probes."""
-    slot = period_number("probed_at", SLOT).alias("slot")
-    waiting = _live_ahead(probes, current).select(slot, "message_id").distinct()
-    waiting = materialize(waiting.sortWithinPartitions("slot"))
-    unseen, moves = waiting, []
-    while True:
-        upcoming = (
-            _within_one_pass(unseen, current)
-            .groupBy("slot")
-            .agg(F.collect_list("message_id").alias("ids"))
-            .orderBy("slot")
-            .limit(MOVES_PER_PASS)
-            .agg(F.sort_array(F.collect_list(F.struct("slot", "ids"))).alias("slots"))
-        )
-        walk = F.aggregate(
-            "slots", _start_at(current), lambda stops, probed: _move_once(stops, probed["ids"])
-        )
-        slots, stops = upcoming.select("slots.slot", walk).first()
-        moves += [
-            Move(datetime.fromtimestamp(0, UTC) + number * SLOT, old, new)
-            for number, (old, new) in zip(slots, pairwise(stops), strict=True)
-            if new != old
-        ]
-        if len(slots) < MOVES_PER_PASS:
-            return moves
-        current, unseen = stops[-1], waiting.where(F.col("slot") > slots[-1])
-
-
-def catch_up_runs(spark: SparkSession, current: int, path: list[int], last_id: int) -> DataFrame:
-    """What each run of a catch-up does, as the frontier follows ``path`` and the log trails it."""
-    moving = []
-    for number, frontier in enumerate(path, start=1):
-        end = min(frontier, last_id + STUBS_PER_RUN)
-        stubs = (last_id + 1, end) if end > last_id else (None, None)
-        moving.append((number, frontier, *stubs))
-        current, last_id = frontier, max(last_id, end)
-    first_stub = F.col("id")
-    trailing = spark.range(last_id + 1, current + 1, STUBS_PER_RUN).select(
-        (len(path) + 1 + (first_stub - last_id - 1) / STUBS_PER_RUN).alias("run_number"),
-        F.lit(current).alias("frontier"),
-        first_stub.alias("first_stub"),
-        F.least(first_stub + (STUBS_PER_RUN - 1), F.lit(current)).alias("last_stub"),
+def frontier_path(probes: DataFrame, current: int, fan_in: int = 64) -> DataFrame:
+    """The ``frontier`` after each ``run_number``, from 1, if it moves on until it is stuck.
+
+    Every live id points to where a move from it would go, and the path follows those pointers. No task
+    holds more than ``fan_in + 1`` times ``REACH`` ids, and the passes grow with the logarithm of the range.
+    """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    leads = _live_ahead(probes, current).select((F.col("message_id") - current).alias("stop"))
+    stops = materialize(leads.distinct().union(probes.sparkSession.range(1)))
+    count, highest = stops.agg(F.count("*"), F.max("stop")).first()
+    furthest, width = min(highest, count * REACH), fan_in * REACH
+    # An id near the start of a block is also a goal for the block before.
+    blocks = f"explode(sequence(greatest(stop - {REACH}, 0) DIV {width}, stop DIV {width})) AS block"
+
+    def point(block: tuple, rows: pa.Table) -> pa.Table:
+        live = np.sort(rows["stop"].to_numpy())
+        own = live[live // width == block[0].as_py()]
+        goals = _move_from(own, live)
+        return pa.table({"stop": own, "goal": goals, "moves": (goals != own).astype(np.int64)})
+
+    by_block = stops.where(F.col("stop") <= furthest).selectExpr("stop", blocks).groupBy("block")
+    visited = _follow(by_block.applyInArrow(point, _POINTERS), width, furthest, fan_in).where("done > 0")
+    return materialize(visited.select(F.col("done").alias("run_number"), (F.col("stop") + current).alias("frontier")))
+
+
+def slot_moves(probes: DataFrame, current: int) -> DataFrame:
+    """The moves made when each ten-minute slot may move the frontier once, by its own probes.
+
+    The probes are packed in parallel into one bitmap per slot and range of ids. A single pass then takes
+    the bitmaps in time order, and unpacks of each slot only the one or two within reach.
+    """
+    lead = F.col("message_id") - current
+    bitmaps = (
+        _live_ahead(probes, current)
+        .groupBy(period_number("probed_at", SLOT).alias("slot"), F.bitmap_bucket_number(lead).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(lead)).alias("bits"))
+        .select("slot", ((F.col("bucket") - 1) * _BITMAP_IDS + current + 1).alias("first_id"), "bits")
     )
-    return CATCH_UP_RUNS.frame(spark, moving).unionByName(CATCH_UP_RUNS.conform(trailing))
 
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for moves in batched(_moves_by_slot(rows, current), _MOVES_AT_ONCE):
+            yield pa.record_batch(list(np.array(moves, np.int64).T), ["slot", "old_frontier", "new_frontier"])
 
-def _live_ahead(probes: DataFrame, frontier: int) -> DataFrame:
-    return probes.where((F.col("status") == ACTIVE_MESSAGE) & (F.col("message_id") > frontier))
+    in_order = bitmaps.repartition(1).sortWithinPartitions("slot", "first_id")
+    return in_order.mapInArrow(fold, "slot long, old_frontier long, new_frontier long").selectExpr(
+        f"timestamp_seconds(slot * {SLOT.seconds}) AS slot_start", "old_frontier", "new_frontier"
+    )
 
 
-def _within_one_pass(ids: DataFrame, frontier: int) -> DataFrame:
-    return ids.where(F.col("message_id").between(frontier + 1, frontier + MOVES_PER_PASS * REACH))
+def catch_up_runs(path: DataFrame, current: int, last_id: int) -> DataFrame:
+    """What each run of a catch-up does, as the frontier follows ``path`` and the log trails it.
+
+    The log gains ``STUBS_PER_RUN`` ids a run unless the frontier holds it back. So its end is the lowest
+    that full speed would give, counted from the start or from any run's frontier: a running minimum.
+    """
+    moves, final = path.agg(F.count("*"), F.coalesce(F.max("frontier"), F.lit(current))).first()
+    pace = F.col("run_number") * STUBS_PER_RUN
+    origin = F.least(F.greatest("frontier", F.lit(last_id)) - pace, F.lit(last_id))
+    runs = path.withColumns({"origin": origin, "block": F.expr(f"run_number DIV {_MOVES_AT_ONCE}")})
+    blocks = runs.groupBy("block").agg(F.min("origin").alias("origin"))
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_runs = Window.partitionBy("block").orderBy("run_number").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("block", F.min("origin").over(earlier_blocks).alias("carried"))
+    lowest = F.least(F.min("origin").over(earlier_runs), "carried", F.lit(last_id))
+    moving = runs.join(carried, "block").select("run_number", "frontier", lowest + pace - STUBS_PER_RUN + 1)
+
+    log_end = blocks.agg(F.least(F.min("origin"), F.lit(last_id))).first()[0] + moves * STUBS_PER_RUN
+    trailing = path.sparkSession.range(log_end + 1, final + 1, STUBS_PER_RUN).selectExpr(
+        f"{moves + 1} + (id - {log_end + 1}) DIV {STUBS_PER_RUN}", str(final), "id"
+    )
+    appends = F.col("first_stub") <= F.col("frontier")
+    stubs = {
+        "first_stub": F.when(appends, F.col("first_stub")),
+        "last_stub": F.when(appends, F.least(F.col("first_stub") + (STUBS_PER_RUN - 1), "frontier")),
+    }
+    return CATCH_UP_RUNS.conform(moving.union(trailing).toDF("run_number", "frontier", "first_stub").withColumns(stubs))
+
+
+def _live_ahead(probes: DataFrame, frontier: int) -> DataFrame:
+    return probes.where((F.col("status") == ACTIVE_MESSAGE) & (F.col("message_id") > frontier))
 
 
-def _start_at(frontier: int) -> Column:
-    return F.array(F.lit(frontier).cast("bigint"))
+def _move_from(frontiers: np.ndarray, live: np.ndarray) -> np.ndarray:
+    """Where one move takes each frontier. ``live`` is ascending and starts at or below all of them."""
+    goals = frontiers
+    for near in BAND_DISTANCES:
+        highest = live[np.searchsorted(live, frontiers + 2 * near) - 1]
+        goals = np.where(highest >= frontiers + near, highest, goals)
+    return goals
 
 
-def _move_once(stops: Column, ids: Column) -> Column:
-    frontier = F.element_at(stops, -1)
-    best = F.array_max(F.filter(ids, lambda message_id: in_band(message_id, frontier)))
-    return F.concat(stops, F.array(F.coalesce(best, frontier)))
+def _moves_by_slot(bitmaps: Iterable[tuple[int, int, bytes]], frontier: int) -> Iterator[tuple[int, int, int]]:
+    for slot, ranges in groupby(bitmaps, itemgetter(0)):
+        here = np.array([frontier])
+        nearby = [
+            first_id + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
+            for _, first_id, bits in ranges
+            if frontier - _BITMAP_IDS < first_id < frontier + REACH
+        ]
+        goal = _move_from(here, np.sort(np.concatenate([here, *nearby]))).item()
+        if goal != frontier:
+            yield slot, frontier, goal
+        frontier = goal
+
+
+def _follow(pointers: DataFrame, width: int, furthest: int, fan_in: int) -> DataFrame:
+    """Each ``stop`` on the way from 0, with the number of moves ``done`` on arriving there.
+
+    The path can enter a block only within its first ``REACH`` ids. Shortcuts from those to their exits
+    pose the same problem over wider blocks, and its answer tells each block where its part begins.
+    """
+
+    def by_block(rows: DataFrame):
+        return rows.withColumn("block", F.expr(f"stop DIV {width}")).groupBy("block")
+
+    def shortcuts(rows: pa.Table) -> pa.Table:
+        stops, goals, moves, onward = _linked(rows)
+        while (inside := np.flatnonzero(onward >= 0)).size:
+            ahead = onward[inside]
+            goals[inside], moves[inside], onward[inside] = goals[ahead], moves[inside] + moves[ahead], onward[ahead]
+        return pa.table({"stop": stops, "goal": goals, "moves": moves}).filter(stops % width < REACH)
+
+    if furthest < width:
+        entries = pointers.sparkSession.range(1).selectExpr("id AS stop", "0L AS done")
+    else:
+        pointers = materialize(pointers)
+        entries = _follow(by_block(pointers).applyInArrow(shortcuts, _POINTERS), width * fan_in, furthest, fan_in)
+        entries = materialize(entries)
+    return by_block(pointers).cogroup(by_block(entries)).applyInArrow(_walk, "stop long, done long")
+
+
+def _walk(pointers: pa.Table, entries: pa.Table) -> pa.Table:
+    """The stops in one block, from the path's entry if it has one."""
+    if not entries.num_rows:
+        return entries.select(["stop", "done"])
+    stops, _, moves, onward = _linked(pointers)
+    places = [np.searchsorted(stops, entries["stop"][0].as_py())]
+    while onward[places[-1]] >= 0:
+        places.append(onward[places[-1]])
+    done = entries["done"][0].as_py() + np.cumsum(moves[places]) - moves[places]
+    return pa.table({"stop": stops[places], "done": done})
+
+
+def _linked(pointers: pa.Table) -> tuple[np.ndarray, ...]:
+    """A block's pointers in order, and the place of each one's goal: -1 if it is stuck or leaves the block."""
+    pointers = pointers.sort_by("stop")
+    stops, goals, moves = (pointers[name].to_numpy().copy() for name in ("stop", "goal", "moves"))
+    return stops, goals, moves, np.where((goals != stops) & np.isin(goals, stops), np.searchsorted(stops, goals), -1)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardtape.jobs.message_log import add_boards, store_frontier
 from boardtape.operators import message_log
 from boardtape.operators.frontier import slot_moves
+from boardtape.operators.keyed import highest
 from boardtape.operators.layout import lookup
 from boardtape.operators.parameters import stored_frontier
 from boardtape.settings import ACTIVE_MESSAGE
@@ -42,9 +43,10 @@ def follow_frontier(
             current, slot_start = latest.old_frontier, latest.slot_start.astimezone(UTC)
             goal = ID_PROBES.frame(warehouse.spark, [(latest.new_frontier, ACTIVE_MESSAGE, slot_start)])
             batch = batch.where(F.col("probed_at") >= F.lit(slot_start)).unionByName(goal)
-        if moves := slot_moves(batch, current):
-            warehouse.merge(FRONTIER_MOVES, FRONTIER_MOVES.frame(warehouse.spark, moves))
-            store_frontier(warehouse, moves[-1].new_frontier)
+        moves = materialize(slot_moves(batch, current), warehouse.spark)
+        if not moves.isEmpty():
+            warehouse.merge(FRONTIER_MOVES, moves)
+            store_frontier(warehouse, highest(moves, "new_frontier"))
 
     live = probes.where(F.col("status") == ACTIVE_MESSAGE)
     return start_stream(live, warehouse, "follow_frontier", advance, every)

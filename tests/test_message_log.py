@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from boardtape.operators.frontier import advance_frontier, frontier_path
+from boardtape.operators.frontier import SLOT, advance_frontier, catch_up_runs, frontier_path, slot_moves
 from boardtape.operators.message_log import id_gaps, message_stubs
 from boardtape.operators.symbols import parse_board_codes
 from boardtape.plans import message_log as plans
@@ -20,6 +22,11 @@ from tests.stops import stopping_at_step
 from tests.support import assert_same_rows, at, frame, read_input, records, stated, values, write_inputs
 
 
+def moved(frontier: int, live) -> int:
+    hits = (n for n in live for near in (100, 1_000, 10_000) if near <= n - frontier < 2 * near)
+    return max(hits, default=frontier)
+
+
 def parsed(spark, texts, column: str) -> dict:
     payloads = frame(spark, MESSAGE_PAYLOADS, [{"payload": text} for text in texts])
     return dict(values(parse_payloads(payloads), "payload", column))
@@ -36,7 +43,41 @@ def test_frontier_moves_only_within_the_bands(spark, live, expected):
 
 def test_a_long_outage_is_crossed_in_several_passes(spark):
     probes = spark.range(1_000_000).selectExpr("id AS message_id", "'Active' AS status")
-    assert frontier_path(probes, 0) == [19_999 * move for move in range(1, 51)]
+    assert values(frontier_path(probes, 0, fan_in=4)) == [(move, 19_999 * move) for move in range(1, 51)]
+
+
+@pytest.mark.parametrize(("fan_in", "last_id"), [(3, 2**33 - 400_000), (64, 2**33 + 150_000)])
+def test_catching_up_equals_one_run_after_the_other(spark, monkeypatch, fan_in, last_id):
+    monkeypatch.setattr("boardtape.operators.frontier._MOVES_AT_ONCE", 7)
+    frontier = start = 2**33
+    slow = range(start + 150, start + 6_000, 150)
+    live = {*slow, *random.Random(1).sample(range(start + 24_000, start + 600_000), 900), 2**62}
+    log_end, expected = last_id, []
+    while (goal := moved(frontier, live)) != frontier or log_end < frontier:
+        frontier, end = goal, min(goal, log_end + 10_000)
+        expected.append((len(expected) + 1, frontier, *((log_end + 1, end) if end > log_end else (None, None))))
+        log_end = max(log_end, end)
+    probes = frame(spark, ID_PROBES, [{"message_id": n, "status": "Active"} for n in [*live, *slow]])
+    assert len(expected) > 30
+    assert values(catch_up_runs(frontier_path(probes, start, fan_in), start, last_id)) == expected
+
+
+def test_a_thousand_slots_take_a_handful_of_jobs(spark):
+    draw, frontier, probes, expected = random.Random(2), 500, [], []
+    for slot in range(1_000):
+        start = at("2021-01-01") + slot * SLOT
+        live = [frontier + draw.choice([-5, 99, 100, 199, 200, 1_999, 2_000, 19_999, 20_000, 70_000]) for _ in range(3)]
+        probes += [{"message_id": n, "status": "Active", "probed_at": start + SLOT * 0.999} for n in live]
+        if (goal := moved(frontier, live)) != frontier:
+            expected.append((start, frontier, goal))
+        frontier = goal
+    context = spark.sparkContext
+    context.setJobGroup("slots", "folding the slots")
+    try:
+        assert values(slot_moves(frame(spark, ID_PROBES, probes), 500)) == expected
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("slots")) <= 4
 
 
 @pytest.mark.parametrize(("frontier", "last_stub"), [(103, 103), (100, 100), (90, 100), (50_000, 10_100)])
