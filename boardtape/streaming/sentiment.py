@@ -45,16 +45,14 @@ def windowed_sentiment(
 def follow_daily_sentiment(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored daily sentiment current, ranking again just the days that a batch touches."""
+    """Keep the stored daily sentiment current, ranking and rewriting just the days that a batch touches."""
 
     def store(updated: DataFrame) -> None:
-        months = warehouse.partitions_of(DAILY_SENTIMENT, updated)
-        stored = warehouse.read(DAILY_SENTIMENT, months)
-        is_touched = F.col("date").isin([day for (day,) in updated.select("date").distinct().collect()])
+        days = warehouse.partitions_of(DAILY_SENTIMENT, updated)
+        stored = warehouse.read(DAILY_SENTIMENT, days)
         same_row = stored["ticker"].eqNullSafe(updated["ticker"]) & (stored["date"] == updated["date"])
-        rivals = stored.where(is_touched).join(updated, same_row, "left_anti").drop("daily_ranking")
-        ranked = sentiment.daily_ranking(rivals.unionByName(updated))
-        warehouse.replace(DAILY_SENTIMENT, ranked.unionByName(stored.where(~is_touched)), months)
+        rivals = stored.join(updated, same_row, "left_anti").drop("daily_ranking")
+        warehouse.replace(DAILY_SENTIMENT, sentiment.daily_ranking(rivals.unionByName(updated)), days)
 
     by_day = F.window("message_date", "1 day")
     totals = windowed_sentiment(messages, warehouse.read(SYMBOLS), by_day, lateness)

@@ -204,7 +204,8 @@ DAILY_SENTIMENT = Table(
     "daily_sentiment",
     f"ticker string, date date, {_SCORES}, posts bigint, daily_ranking bigint",
     _TICKER_DAY,
-    _month_of("date"),
+    "unix_date(date)",
+    writers=1,
 )
 OPEN_DAYS = Table(
     "open_days",

@@ -163,6 +163,15 @@ def test_two_running_streams_share_a_warehouse(spark, one_board, tmp_path):
         assert values(one_board.read(table), "posts") == [(2,)]
 
 
+def test_a_late_post_rewrites_only_its_own_day(one_board, deliver):
+    deliver(follow_daily_sentiment, one_board, tables.MESSAGES, [post(1, "2021-03-01"), post(2, "2021-03-02")])
+    before = set(one_board.read(tables.DAILY_SENTIMENT).inputFiles())
+    deliver(follow_daily_sentiment, one_board, tables.MESSAGES, [post(3, "2021-03-01")])
+    stored = one_board.read(tables.DAILY_SENTIMENT)
+    assert values(stored, "date", "posts") == [(day("2021-03-01"), 2), (day("2021-03-02"), 1)]
+    assert len(before) == 2 and len(before & set(stored.inputFiles())) == 1
+
+
 def test_a_lateness_limit_drops_stragglers(one_board, deliver):
     batches = [
         [post(1, "2021-03-01"), post(2, "2021-03-10")],

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import DAILY_SENTIMENT, MESSAGES, PENDING_IDS, SYMBOLS
+from boardtape.tables import CLOSED_DAYS, MESSAGES, PENDING_IDS, SYMBOLS
 from tests.stops import Stopped, stopping_at_step
 from tests.support import day, frame, values, write_inputs
 
@@ -15,7 +15,7 @@ def warehouse(spark, tmp_path, target) -> Warehouse:
 
 
 def days(spark, *rows: tuple):
-    return frame(spark, DAILY_SENTIMENT, [{"ticker": t, "date": day(d), "posts": n} for t, d, n in rows])
+    return frame(spark, CLOSED_DAYS, [{"ticker": t, "date": day(d), "posts": n} for t, d, n in rows])
 
 
 def test_a_step_shows_all_its_writes_or_none(spark, warehouse, target):
@@ -55,11 +55,11 @@ def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, target):
 
 
 def test_merge_matches_null_keys_and_spares_other_partitions(spark, warehouse):
-    warehouse.replace(DAILY_SENTIMENT, days(spark, ("a", "2021-01-31", 1), (None, "2021-02-01", 2)))
-    january = warehouse.read(DAILY_SENTIMENT, [202101]).inputFiles()
-    warehouse.merge(DAILY_SENTIMENT, days(spark, (None, "2021-02-01", None), ("b", "2021-03-01", 3)))
-    assert values(warehouse.read(DAILY_SENTIMENT), "ticker", "posts") == [(None, None), ("a", 1), ("b", 3)]
-    assert warehouse.read(DAILY_SENTIMENT, [202101]).inputFiles() == january
+    warehouse.replace(CLOSED_DAYS, days(spark, ("a", "2021-01-31", 1), (None, "2021-02-01", 2)))
+    january = warehouse.read(CLOSED_DAYS, [202101]).inputFiles()
+    warehouse.merge(CLOSED_DAYS, days(spark, (None, "2021-02-01", None), ("b", "2021-03-01", 3)))
+    assert values(warehouse.read(CLOSED_DAYS), "ticker", "posts") == [(None, None), ("a", 1), ("b", 3)]
+    assert warehouse.read(CLOSED_DAYS, [202101]).inputFiles() == january
 
 
 def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse):
