@@ -61,6 +61,11 @@ def tune(flagged: DataFrame) -> Tuning:
     return Tuning(training.fit(SHAPES[shape], penalty), training, candidates)
 
 
+def working_moments(flagged: DataFrame) -> Moments:
+    """The moments of the rows to which ``tune`` fits its winner."""
+    return moments(with_inputs(flagged.where("working_train")), SHAPES["interacting"])[0]
+
+
 def explain(rows: DataFrame, model: LinearModel, background: Moments) -> DataFrame:
     """Split each prediction into a ``base_value``, one effect per feature, and any ``clipping``.
 
@@ -102,4 +107,4 @@ def _shapley_value(name: str, model: LinearModel, background: Moments) -> Column
             # The mean of what this input adds when it is revealed before the other, and after it.
             share = f"({share} + {name} * {mean(other)} - {mean(name)} * {other}) / 2"
         shares.append(f"{coefficient!r}D * ({share})")
-    return F.expr(" + ".join(shares))
+    return F.expr(" + ".join(shares) or "0D")

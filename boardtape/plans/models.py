@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boardtape.jobs import daily_table as jobs
 from boardtape.jobs.cycle import run_daily_cycle
 from boardtape.jobs.daily_table import current_daily_rows
+from boardtape.jobs.models import current_model, store_baseline, store_tuned_model
 from boardtape.models import baseline, run_classifier, text_polarity, ticker_kinds, tuning
 from boardtape.models.inputs import with_inputs
 from boardtape.models.saved import save_model
@@ -16,18 +17,12 @@ from boardtape.operators.splits import labelled_rows, split_flags
 from boardtape.settings import PRICE_TEST_START, RUN_TIME, TEXT_TEST_START
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import (
-    BASELINE_MODEL,
-    MESSAGE_TEXTS,
-    MESSAGES,
-    MODEL_CANDIDATES,
-    TUNED_MODEL,
-)
+from boardtape.tables import BASELINE_MODEL, MESSAGE_TEXTS, MESSAGES, TUNED_MODEL
 
 
 def fit_linear_target(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fit the baseline linear model of the target, and store its coefficients for scoring."""
-    return _store_baseline(Warehouse.for_run(spark, source, target))
+    return store_baseline(Warehouse.for_run(spark, source, target))
 
 
 def score_daily_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +36,7 @@ def score_stored_days(
     """Run the daily cycle and then score it, with a baseline that is fitted first only if none is stored."""
     warehouse = Warehouse.for_run(spark, source, target)
     if not warehouse.holds(BASELINE_MODEL):
-        _store_baseline(warehouse)
+        store_baseline(warehouse)
     run_daily_cycle(warehouse, run_time)
     return jobs.score_stored_days(warehouse)
 
@@ -52,15 +47,19 @@ def walk_forward_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_watchlist(spark: SparkSession, folder: str, size: int = 50) -> DataFrame:
-    """List the tickers that the baseline finds most promising on the newest trading day."""
-    daily = materialize(current_daily_rows(Warehouse(spark, folder)).drop(*AVERAGES))
-    return baseline.watchlist(daily, baseline.fit_baseline(daily), size)
+    """List the tickers that the baseline finds most promising on the newest trading day.
+
+    The stored baseline is used as long as its sources have not changed; otherwise one is fitted.
+    """
+    warehouse = Warehouse(spark, folder)
+    daily = _rereadable(warehouse, current_daily_rows(warehouse).drop(*AVERAGES))
+    return baseline.watchlist(daily, current_model(warehouse, BASELINE_MODEL) or baseline.fit_baseline(daily), size)
 
 
 def backtest_watchlist(spark: SparkSession, folder: str, size: int = 50) -> DataFrame:
     """Show month by month whether past watchlists would have picked more risers than chance."""
-    daily = materialize(current_daily_rows(Warehouse(spark, folder)).drop(*AVERAGES))
-    return baseline.backtest_watchlist(daily, size)
+    warehouse = Warehouse(spark, folder)
+    return baseline.backtest_watchlist(_rereadable(warehouse, current_daily_rows(warehouse).drop(*AVERAGES)), size)
 
 
 def tune_target_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -70,17 +69,19 @@ def tune_target_model(spark: SparkSession, source: str, target: str | None = Non
     """
     warehouse = Warehouse.for_run(spark, source, target)
     examples = _examples(warehouse)
-    outcome = tuning.tune(examples)
-    with warehouse.step():
-        warehouse.replace(MODEL_CANDIDATES, MODEL_CANDIDATES.frame(spark, outcome.candidates))
-        warehouse.replace(TUNED_MODEL, outcome.model.to_frame(spark))
-    prediction = tuning.bounded_prediction(outcome.model).alias("prediction")
+    prediction = tuning.bounded_prediction(store_tuned_model(warehouse, examples)).alias("prediction")
     return with_inputs(examples).select(*TICKER_DAY, "working_validation", "target", prediction)
 
 
 def explain_target_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Split each prediction of the tuned model over its features, to see what sentiment adds."""
-    examples = _examples(Warehouse(spark, folder))
+    """Split each prediction of the tuned model over its features, to see what sentiment adds.
+
+    The stored model is explained as long as its sources have not changed; otherwise one is tuned.
+    """
+    warehouse = Warehouse(spark, folder)
+    examples = _examples(warehouse)
+    if stored := current_model(warehouse, TUNED_MODEL):
+        return tuning.explain(examples, stored, tuning.working_moments(examples))
     outcome = tuning.tune(examples)
     return tuning.explain(examples, outcome.model, outcome.training)
 
@@ -119,10 +120,10 @@ def cluster_tickers(spark: SparkSession, folder: str, kinds: int = 5) -> DataFra
     return ticker_kinds.cluster_tickers(ticker_kinds.ticker_profiles(labelled), kinds)
 
 
-def _store_baseline(warehouse: Warehouse) -> DataFrame:
-    model = baseline.fit_baseline(current_daily_rows(warehouse))
-    return warehouse.replace(BASELINE_MODEL, model.to_frame(warehouse.spark))
+def _examples(warehouse: Warehouse) -> DataFrame:
+    return split_flags(_rereadable(warehouse, labelled_rows(current_daily_rows(warehouse))))
 
 
-def _examples(warehouse: Warehouse) -> DataFrame:
-    return split_flags(materialize(labelled_rows(current_daily_rows(warehouse))))
+def _rereadable(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Rows of the daily table that are cheap to read again; those of the stored one already are."""
+    return rows if jobs.board_date_is_current(warehouse) else materialize(rows)

@@ -17,7 +17,7 @@ from boardtape.operators.splits import FEATURES, labelled_rows, split_flags
 from boardtape.plans import models as plans
 from boardtape.settings import PRICE_TEST_START, TEXT_TEST_START
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import BASELINE_MODEL, BOARD_DATE, MESSAGE_TEXTS, MODEL_CANDIDATES, TUNED_MODEL
+from boardtape.tables import BASELINE_MODEL, BOARD_DATE, MESSAGE_TEXTS, MODEL_CANDIDATES, SYMBOLS, TUNED_MODEL
 from tests import brute_force
 from tests.support import assert_same_rows, frame, read_input, records, stated, values
 
@@ -112,6 +112,24 @@ def test_watchlist_holds_the_best_scores_of_the_newest_day(spark, sample, daily,
     assert_same_rows(plans.latest_watchlist(spark, sample), expected, 1e-7)
 
 
+@pytest.mark.parametrize(
+    ("fit", "use", "stored", "column"),
+    [
+        (plans.fit_linear_target, plans.latest_watchlist, BASELINE_MODEL, "score"),
+        (plans.tune_target_model, plans.explain_target_model, TUNED_MODEL, "prediction"),
+    ],
+)
+def test_a_stored_model_is_used_until_its_sources_change(spark, tiny, target, fit, use, stored, column):
+    fit(spark, tiny, target)
+    refitted = records(use(spark, tiny))
+    assert_same_rows(use(spark, target), refitted, 1e-6)
+    warehouse = Warehouse(spark, target)
+    warehouse.replace(stored, LinearModel({(): 0.125}, 1).to_frame(spark))
+    assert set(values(use(spark, target), column)) == {(0.125,)}
+    warehouse.replace(SYMBOLS, warehouse.read(SYMBOLS))
+    assert_same_rows(use(spark, target), refitted, 1e-6)
+
+
 def test_backtest_picks_each_day_with_the_model_known_then(spark, sample, daily, labelled):
     priced, expected = daily[daily.ohlc > 0], []
     for month, rows in priced.groupby(priced.date.map(lambda date: date.replace(day=1))):
