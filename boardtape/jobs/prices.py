@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boardtape.functions.dates import day_of
 from boardtape.operators import prices, reverse_splits
 from boardtape.operators.keyed import union_batches
-from boardtape.operators.layout import lookup, spread
+from boardtape.operators.layout import lookup, spread, whole_row
 from boardtape.operators.symbols import SHARDS, flag_unavailable, ticker_universe
 from boardtape.sources.price_files import FIELD_TYPES, parse_price_files
 from boardtape.sources.scratch import materialize
@@ -100,7 +100,7 @@ def stage_feed_shards(warehouse: Warehouse, shards: Collection[int] = range(SHAR
     with warehouse.step():
         universe = ticker_universe(warehouse.read(SYMBOLS)).where(F.col("shard").isin(*shards))
         feed = prices.bar_metrics(prices.nan_to_null(warehouse.read(PRICE_FEED)))
-        warehouse.replace(STAGED_BARS, lookup(feed, universe, ["ticker"], PRICE_FEED.columns), shards)
+        warehouse.replace(STAGED_BARS, lookup(feed, universe, ["ticker"], whole_row(feed)), shards)
 
 
 def read_price_files(warehouse: Warehouse, files: DataFrame | None = None) -> DataFrame:

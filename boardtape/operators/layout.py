@@ -3,7 +3,7 @@
 from math import isqrt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS = 50
@@ -40,8 +40,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return _sql_settings(rows).defaultNumShufflePartitions()
 
 
+def whole_row(rows: DataFrame) -> list[str | Column]:
+    """A ``row_id`` for a scan that has none. It also parts exact repeats, by the file split that holds them."""
+    return [*rows.columns, F.spark_partition_id()]
+
+
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], row_id: str | list[str], how: str = "inner"
+    rows: DataFrame, dimension: DataFrame, keys: list[str], row_id: str | list[str | Column], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join for ``rows`` in which a few keys, or null, may dominate.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardtape.operators.keyed import union_batches
-from boardtape.operators.layout import lookup
+from boardtape.operators.layout import lookup, whole_row
 from boardtape.sources.folders import Folder
 from boardtape.sources.price_files import parse_price_lines
 from boardtape.tables import MESSAGE_PAYLOADS, PAGE_CAPTURES, PRICE_FEED, PRICE_FILES, UNREADABLE_LINES, Table
@@ -58,7 +58,7 @@ def read_bars(spark: SparkSession, folder: str, universe: DataFrame | None = Non
     lines = spark.read.schema("value string, ticker string").text(str(folder))
     bars = parse_price_lines(lines.selectExpr("ticker", "value AS line", _FETCHED_AT)).where("valid")
     if universe is not None:
-        bars = lookup(bars, universe.select("ticker").distinct(), ["ticker"], ["line", "fetched_at"])
+        bars = lookup(bars, universe.select("ticker").distinct(), ["ticker"], whole_row(bars))
     return PRICE_FEED.conform(bars)
 
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from boardtape.jobs.prices import stage_feed_shards
+from boardtape.operators.activity import message_funnel
 from boardtape.operators.layout import lookup
 from boardtape.operators.ordered import accumulate, in_even_blocks, with_neighbour
 from boardtape.operators.sentiment import daily_ranking
@@ -13,9 +15,9 @@ from boardtape.operators.symbols import resolve_tickers
 from boardtape.plans import boards, daily_table, message_log, sentiment
 from boardtape.plans.catalog import entry_points
 from boardtape.settings import RUN_TIME
-from boardtape.sources.warehouse import read_table, read_tables
-from boardtape.tables import MESSAGES, PAGE_CAPTURES, SYMBOLS
-from tests.support import assert_same_rows, values
+from boardtape.sources.warehouse import Warehouse, read_table, read_tables
+from boardtape.tables import MESSAGES, PAGE_CAPTURES, PRICE_BARS, PRICE_FEED, SYMBOLS
+from tests.support import assert_same_rows, configured, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -25,6 +27,22 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def worst_imbalance(rows) -> float:
+    """The largest part of any sizeable shuffle, as a multiple of that shuffle's mean part."""
+
+    def shuffles(node):
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            yield from shuffles(node.plan())
+        for place in range(node.children().size()):
+            yield from shuffles(node.children().apply(place))
+
+    rows.toArrow()
+    found = shuffles(rows._jdf.queryExecution().executedPlan().executedPlan())
+    return max(max(parts) * len(parts) / sum(parts) for parts in found if sum(parts) > 200_000)
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows has one key, and another third has none."""
@@ -103,3 +121,28 @@ def test_pages_are_parsed_before_any_shuffle_when_their_ids_cannot_be_broadcast(
     plan = final_plan(resolve_tickers(*read_tables(spark, tiny, SYMBOLS, PAGE_CAPTURES), RUN_TIME))
     above, below = plan.split("ArrowEvalPython")
     assert "html" not in above and "Exchange" not in below.split("FileScan")[0]
+
+
+def test_a_bar_repeated_in_a_third_of_the_feed_is_staged_by_many_tasks(spark, tmp_path, monkeypatch):
+    boards = spark.range(2_000).selectExpr(
+        "id symbol_id", "string(id) ticker", "'usotc' exchange", "'active' status", "true price_data_available"
+    )
+    feed = spark.range(0, 30_000, 1, 40).selectExpr("string(IF(id % 3 = 0, 7, id % 2000)) ticker", "1D close")
+    for table, rows in ((SYMBOLS, boards), (PRICE_FEED, feed)):
+        table.conform(rows).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    warehouse, staged = Warehouse(spark, str(tmp_path)), []
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows, shards: staged.append(rows))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        stage_feed_shards(warehouse)
+        sizes = [size for (size,) in values(staged[0].groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 5
+
+
+def test_unknown_boards_of_one_day_do_not_crowd_a_task_of_the_funnel(spark):
+    posts = spark.range(60_000).selectExpr("string(id) board_code", "TIMESTAMP '2021-03-01 12:00:00Z' message_date")
+    boards = spark.range(30_000).selectExpr(
+        "id symbol_id", "string(id) board_code", "string(id) ticker", "'usotc' exchange", "DATE '2021-03-01' date"
+    )
+    funnel = message_funnel(MESSAGES.conform(posts), SYMBOLS.conform(boards), PRICE_BARS.conform(boards))
+    assert worst_imbalance(funnel) < 1.2
+    assert values(funnel, "outcome", "message_count") == [("unknown_board", 30_000), ("used", 30_000)]
