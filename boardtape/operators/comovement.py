@@ -7,6 +7,8 @@ than one per ticker and band; the number of bands follows from the accepted chan
 """
 
 import math
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 
 from boardtape.operators.layout import lookup, shared, spread
 from boardtape.operators.prices import by_ticker
-from boardtape.sources.scratch import materialize
+from boardtape.sources.scratch import materialize, result_of
 
 # A bucket with more tickers than this is compared in several tasks.
 TILE_SIZE = 256
+# Bands are searched in groups of about this many bucket entries, which bounds the size of a shuffle.
+ENTRIES_AT_ONCE = 50_000_000
 
 
 def move_patterns(bars: DataFrame) -> DataFrame:
@@ -55,22 +59,11 @@ def comoving_tickers(
     """
     patterns = materialize(move_patterns(bars).where(F.col("moves") >= min_moves))
     leaders = materialize(patterns.groupBy("pattern", "moves").agg(F.min("ticker").alias("leader")))
-    bits, bands = _key_shape(leaders.count(), min_similarity, miss_chance)
-
-    def side(suffix: str) -> DataFrame:
-        return leaders.toDF(*(f"{name}_{suffix}" for name in leaders.columns))
-
-    themselves = leaders.selectExpr("leader AS leader_a", "leader AS leader_b")
-    similar = (
-        _candidates(leaders, bits, bands, min_similarity)
-        .unionByName(themselves)
-        .join(side("a"), "leader_a")
-        .join(side("b"), "leader_b")
-        .withColumn("agreement", _agreement(F.col("pattern_a"), F.col("pattern_b")))
-        .withColumn("similarity", F.expr("agreement / sqrt(moves_a * moves_b)"))
-        .where(F.col("similarity") >= min_similarity)
-        .select("leader_a", "leader_b", "agreement", "similarity")
-    )
+    count = leaders.count()
+    bits, bands = _key_shape(count, min_similarity, miss_chance)
+    similar = leaders.selectExpr("leader AS leader_a", "leader AS leader_b", "moves AS agreement", "1D AS similarity")
+    for group in batched(range(bands), ENTRIES_AT_ONCE // (count + 1) + 1):
+        similar = similar.union(result_of(_new_pairs, leaders, similar, bits, group, min_similarity))
     members = materialize(
         lookup(patterns, leaders, ["pattern", "moves"], "ticker").select("leader", "ticker")
     )
@@ -96,8 +89,28 @@ def _key_shape(tickers: int, similarity: float, miss_chance: float) -> tuple[int
     return bits, math.ceil(math.log(miss_chance) / math.log1p(-meeting_chance))
 
 
-def _candidates(leaders: DataFrame, bits: int, bands: int, min_similarity: float) -> DataFrame:
-    """The distinct pairs that share a bucket in some band, and whose numbers of moves allow a match.
+def _new_pairs(
+    leaders: DataFrame, known: DataFrame, bits: int, bands: Sequence[int], min_similarity: float
+) -> DataFrame:
+    """The pairs that these bands add to the ``known`` ones, each checked exactly."""
+
+    def side(suffix: str) -> DataFrame:
+        return leaders.toDF(*(f"{name}_{suffix}" for name in leaders.columns))
+
+    return (
+        _candidates(leaders, bits, bands, min_similarity)
+        .join(known, ["leader_a", "leader_b"], "left_anti")
+        .join(side("a"), "leader_a")
+        .join(side("b"), "leader_b")
+        .withColumn("agreement", _agreement(F.col("pattern_a"), F.col("pattern_b")))
+        .withColumn("similarity", F.expr("agreement / sqrt(moves_a * moves_b)"))
+        .where(F.col("similarity") >= min_similarity)
+        .select(known.columns)
+    )
+
+
+def _candidates(leaders: DataFrame, bits: int, bands: Sequence[int], min_similarity: float) -> DataFrame:
+    """The distinct pairs that share a bucket in one of the bands, and whose numbers of moves allow a match.
 
     Two tickers cannot agree on more days than the quieter one moves.
     """
@@ -125,7 +138,7 @@ def _candidates(leaders: DataFrame, bits: int, bands: int, min_similarity: float
     )
 
 
-def _bucket_keys(pattern: Column, bits: int, bands: int) -> Column:
+def _bucket_keys(pattern: Column, bits: int, bands: Sequence[int]) -> Column:
     """One key per band: the band, and the sides of its hyperplanes on which the moves lie."""
 
     def day_flags(bitmaps: pa.Array) -> np.ndarray:
@@ -139,13 +152,13 @@ def _bucket_keys(pattern: Column, bits: int, bands: int) -> Column:
         moves = np.zeros((len(patterns), len(words), 64), np.float32)
         moves[owners, places] = 2 * day_flags(rose) - day_flags(moved)
         moves = moves.reshape(len(patterns), -1)
-        # Seeding by word gives every task the same hyperplanes for the same days.
-        sources = [np.random.default_rng(int(number) % 2**32) for number in words]
-        keys = np.empty((len(patterns), bands), np.int64)
-        for band in range(bands):
+        keys = np.empty((len(patterns), len(bands)), np.int64)
+        for place, band in enumerate(bands):
+            # Seeding by word and band gives every task the same hyperplanes for the same days.
+            sources = [np.random.default_rng([int(number) % 2**32, band]) for number in words]
             planes = np.vstack([source.standard_normal((64, bits), np.float32) for source in sources])
-            keys[:, band] = (band << bits) + (moves @ planes > 0) @ (1 << np.arange(bits))
-        return pa.FixedSizeListArray.from_arrays(keys.ravel(), bands).cast(pa.list_(pa.int64()))
+            keys[:, place] = (band << bits) + (moves @ planes > 0) @ (1 << np.arange(bits))
+        return pa.FixedSizeListArray.from_arrays(keys.ravel(), len(bands)).cast(pa.list_(pa.int64()))
 
     return bucket_keys(pattern)
 

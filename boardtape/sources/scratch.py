@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -60,6 +60,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def result_of(build: Callable[..., DataFrame], rows: DataFrame, *arguments: object) -> DataFrame:
+    """Materialize ``build(rows, *arguments)``, and free the scratch space that it took on the way."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        result = build(rows, *arguments)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

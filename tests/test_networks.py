@@ -78,5 +78,6 @@ def test_comoving_tickers_with_many_copies_and_near_copies(spark, as_if_large, m
         for place, close in enumerate(200 + moves.cumsum())
     ]
     monkeypatch.setattr(comovement, "TILE_SIZE", 3)
+    monkeypatch.setattr(comovement, "ENTRIES_AT_ONCE", 1_000)
     found = comovement.comoving_tickers(frame(spark, PRICE_BARS, bars))
     assert_same_rows(found, all_similar_pairs(pd.DataFrame(bars)))
