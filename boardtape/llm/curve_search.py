@@ -9,6 +9,9 @@ How wide a window must be depends on the data, so it is measured: for a bounded
 scan finds the true neighbours, and the window is the narrowest that holds the wanted share of them. On
 clustered vectors it stays about as small as a cluster. On noise in many dimensions no order keeps
 neighbours together, and it remains a fixed share of the rows.
+
+Every curve needs the vectors in its own order. So the curves are taken in waves, down to one at a time
+for a large table, and only each query's best so far are carried from wave to wave.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardtape.llm.vectors import as_matrix, best_of_each, ranked, usable_vectors
+from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import lookup
 from boardtape.operators.ordered import accumulate
-from boardtape.sources.scratch import materialize
+from boardtape.sources.scratch import materialize, result_of
 
 PAGE_VALUES = 1 << 21
+WAVE_VALUES = 1 << 28
 _QUERIES_AT_ONCE = 64
 # Each axis of a curve spans this many standard deviations of the projected vectors.
 _AXIS_SPAN = 8
@@ -43,6 +48,7 @@ def nearest_neighbours(
     sample_queries: int = 256,
     skip_own_id: bool = True,
     page_values: int = PAGE_VALUES,
+    wave_values: int = WAVE_VALUES,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -52,7 +58,8 @@ def nearest_neighbours(
     The ``curves`` run through projections to ``axes`` dimensions, scaled on ``sample_rows`` vectors, and
     every row lies on all of them. A query sees ``window`` rows to either side. Unless that is given, it
     is chosen so that ``sample_queries`` queries reach ``recall`` against brute force. A task holds
-    ``page_values`` components of consecutive rows.
+    ``page_values`` components of consecutive rows, and a wave moves ``wave_values`` components or one
+    copy of the table, whichever is more. Neither changes the result.
 
     Ties go to the smaller id, and a query with at most ``k`` candidates gets them all. A row takes no
     part if its id is null, or its vector is null, empty or zero or holds null or non-finite values.
@@ -75,13 +82,19 @@ def nearest_neighbours(
         return ranked(no_hits, k, id_column).withColumn("window", F.lit(0).cast("long"))
 
     sample = as_matrix(_sample(vectors, sample_rows)["vector"], width)
-    places = _places(vectors, queries, Curves.fit(sample, np.sqrt(largest), curves, axes, seed))
+    groups = Curves.fit(sample, np.sqrt(largest), curves, axes, seed).in_groups(max(wave_values // (count * width), 1))
+    waves = [result_of(_places, vectors, queries, group) for group in groups]
     scorer = _Scorer(k, width, skip_own_id)
     if window is None:
-        window = _window_for(recall, _true_neighbours(vectors, _sample(queries, sample_queries), scorer), places)
+        window = _window_for(recall, _true_neighbours(vectors, _sample(queries, sample_queries), scorer), waves)
     window = max(window, k + 1)
-    hits = _search_windows(vectors, queries, places, count, window, max(page_values // width, 1), scorer)
-    return ranked(hits.distinct(), k, id_column).withColumn("window", F.lit(window).cast("long"))
+    best = None
+    for places in waves:
+        hits = _search_windows(vectors, queries, places, count, window, max(page_values // width, 1), scorer)
+        if best is not None:
+            hits = hits.union(materialize(best.drop("rank")))
+        best = ranked(hits.distinct(), k, id_column)
+    return best.withColumn("window", F.lit(window).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -103,6 +116,10 @@ class Curves:
         centres = 0.5 + random.uniform(-0.5, 0.5, (curves, shape[2])) / _AXIS_SPAN
         return cls(radius, directions / spans[:, None], centres - projected.mean(axis=1) / spans)
 
+    def in_groups(self, size: int) -> Iterator["Curves"]:
+        for start in range(0, len(self.shifts), size):
+            yield Curves(self.radius, self.projections[start : start + size], self.shifts[start : start + size])
+
     def keys(self, vectors: np.ndarray, asking: bool) -> np.ndarray:
         """A row of Hilbert keys for each curve. Only a query's direction matters, not its length."""
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True) if asking else self.radius
@@ -193,7 +210,7 @@ def _places(vectors: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame
     ordered = both.select("curve", F.struct("key", "held", "id").alias("order"), "held")
     counted = accumulate(ordered, ["curve"], "order", ["held"])
     by_curve = F.sort_array(F.collect_list(F.struct("curve", "held_ahead")))
-    return materialize(counted.groupBy("order.id", "held").agg(by_curve["held_ahead"].alias("places")))
+    return counted.groupBy("order.id", "held").agg(by_curve["held_ahead"].alias("places"))
 
 
 def _true_neighbours(vectors: DataFrame, probes: pa.Table, scorer: _Scorer) -> DataFrame:
@@ -205,14 +222,15 @@ def _true_neighbours(vectors: DataFrame, probes: pa.Table, scorer: _Scorer) -> D
     return ranked(vectors.select("id", "vector").mapInArrow(scan, _HITS), scorer.k, "id")
 
 
-def _window_for(recall: float, neighbours: DataFrame, places: DataFrame) -> int:
+def _window_for(recall: float, neighbours: DataFrame, waves: list[DataFrame]) -> int:
     """The narrowest window that, on some curve, reaches the share ``recall`` of the true neighbours."""
-    origins = places.where("held = 0").selectExpr("id AS query_id", "places AS origins")
-    # Both broadcasts have at most k rows for each sampled query.
+    places = union_batches(*(rows.withColumn("wave", F.lit(wave)) for wave, rows in enumerate(waves)))
+    origins = places.where("held = 0").selectExpr("wave", "id AS query_id", "places AS origins")
+    # Both broadcasts have at most k rows for each sampled query and wave.
     asked = origins.join(F.broadcast(neighbours), "query_id")
-    pairs = places.where("held = 1").join(F.broadcast(asked), "id")
+    pairs = places.where("held = 1").join(F.broadcast(asked), ["wave", "id"])
     reach = "array_min(zip_with(places, origins, (place, origin) -> greatest(place - origin + 1, origin - place)))"
-    needed = pairs.selectExpr(f"{reach} AS reach")
+    needed = pairs.groupBy("query_id", "id").agg(F.expr(f"min({reach}) AS reach"))
     return int(needed.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY reach)").first()[0] or 0)
 
 

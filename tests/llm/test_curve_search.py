@@ -49,6 +49,14 @@ def test_equal_vectors_and_uneven_lengths_over_small_pages(spark):
     assert values(found, *RESULT) == top_products(vectors, vectors, 4)
 
 
+def test_waves_of_curves_find_what_all_at_once_do(spark):
+    rows = embeddings_frame(spark, enumerate(np.random.default_rng(3).normal(size=(300, 6)).tolist()))
+    settings = {"k": 5, "curves": 3, "recall": 0.8, "sample_queries": 30}
+    at_once = values(nearest_neighbours(rows, rows, **settings))
+    assert 6 < at_once[0][-1] < 100
+    assert values(nearest_neighbours(rows, rows, wave_values=2 * 300 * 6, **settings)) == at_once
+
+
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     usable = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [-0.5], 4: [1e-20, 1e20]}
     unusable = [[0.0, 0.0], [], None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
