@@ -20,6 +20,15 @@ def document_key(id_column: str, *content: str) -> Column:
     )
 
 
+def with_document_key(documents: DataFrame, key: str, id_column: str, *content: str) -> DataFrame:
+    """Add the ``document_key`` under the name ``key``, typed as it will read back from storage.
+
+    Stored fields are all nullable. A join with any other type casts, and so shuffles the texts once more.
+    """
+    keyed = documents.withColumn(key, document_key(id_column, *content))
+    return keyed.withColumn(key, F.col(key).cast(keyed.schema[key].dataType.toNullable()))
+
+
 def one_row_per(rows: DataFrame, key: str) -> DataFrame:
     """One of the rows that share a ``key``. Spark drops repeats within each task before it shuffles."""
     turn = spare_name("turn")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardtape.llm.identity import document_key, one_row_per, spare_name
+from boardtape.llm.identity import document_key, one_row_per, spare_name, with_document_key
 from boardtape.operators.layout import lookup, shuffle_tasks
 from boardtape.operators.ordered import accumulate
 from boardtape.sources.scratch import materialize
@@ -74,7 +74,7 @@ class Mixture:
         # Passing the words through a one-element array cuts the text once, instead of once per stretch.
         words = F.array(F.regexp_extract_all(self.text_column, F.lit(_WORD_WITH_SPACE), 0))
         text = F.when(F.isnull(parts), F.col(self.text_column)).otherwise(F.transform(words, excerpt)[0])
-        keyed = documents.withColumn(key, document_key(self.id_column, self.text_column, self.source_column))
+        keyed = with_document_key(documents, key, self.id_column, self.text_column, self.source_column)
         return one_row_per(keyed, key).join(taken, key).withColumn(self.text_column, text).drop(key, parts)
 
 

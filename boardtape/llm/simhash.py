@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from boardtape.llm.identity import document_key, one_row_per, spare_name
+from boardtape.llm.identity import one_row_per, spare_name, with_document_key
 from boardtape.llm.workers import map_texts
 from boardtape.operators.graphs import connected_components
 from boardtape.operators.layout import lookup
@@ -88,7 +88,7 @@ def drop_near_duplicates(
     It is the row with the smallest id, null coming last, and it stays once even if it is repeated.
     """
     key = spare_name("key")
-    keyed = documents.withColumn(key, document_key(id_column, text_column))
+    keyed = with_document_key(documents, key, id_column, text_column)
     groups = near_duplicate_groups(keyed, shingle_words, max_distance, segments, key, text_column)
     beaten = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
     return one_row_per(keyed, key).join(beaten, key, "left_anti").drop(key)

@@ -81,6 +81,16 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_carrying(rows: DataFrame, column: str) -> int:
+    """How many of the planned shuffles move the column."""
+
+    def count(node) -> int:
+        below = sum(count(node.children().apply(place)) for place in range(node.children().size()))
+        return below + (node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()))
+
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _frame(spark: SparkSession, table: pa.Table, clashing: bool) -> DataFrame:
     for name in CLASHING * clashing:
         table = table.append_column(name, pa.array(["extra"] * table.num_rows, pa.string()))

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from boardtape.sources.scratch import materialize
-from tests.llm.corpus import ODD_DOCUMENTS, documents_frame
+from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, shuffles_carrying
 from tests.support import read_input, records, values
 
 
@@ -45,3 +45,9 @@ def test_every_stage_takes_odd_rows_and_none(spark, tiny, rows, name, stage):
     result = materialize(stage(spark, documents, tiny))
     assert result.isEmpty() == (not rows)
     assert name == "packing" or result.dtypes == documents.dtypes
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix_to_weights])
+def test_texts_cross_one_shuffle(spark, tiny, as_if_large, stage):
+    documents = spark.read.parquet(f"{tiny}/documents.parquet")
+    assert shuffles_carrying(stage(spark, documents, tiny), "text") == 1
