@@ -78,11 +78,11 @@ class Warehouse:
         """The folders that make up the tables now. Others hold old versions, for the owner to clear."""
         return sorted(path for folders in self._tables.values() for path in folders)
 
-    def version(self, *tables: Table) -> str:
-        """A text that changes whenever a job writes one of the tables, or one is replaced at the source."""
+    def version(self, *tables: Table, partitions: Collection[int] | None = None) -> str:
+        """A text that changes whenever the tables, or their ``partitions``, are written here or at the source."""
         folders = []
         for table in tables:
-            for path in sorted(self._folders(table)):
+            for path in sorted(self._select(table, partitions)):
                 is_own = path.startswith(f"{self.root}/{table.name}/")
                 folders.append([self._relative(path), None if is_own else Folder(self.spark, path).extent()])
         return sha256(json.dumps(folders).encode()).hexdigest()
@@ -228,7 +228,7 @@ class Warehouse:
             name: {self._absolute(path): partition for path, partition in folders.items()}
             for name, folders in state.get("tables", {}).items()
         }
-        self.marks: dict[str, int | str] = state.get("marks", {})
+        self.marks: dict[str, int | str | dict[str, str]] = state.get("marks", {})
 
     def _publish(self) -> None:
         tables = {

@@ -24,8 +24,12 @@ from boardtape.tables import (
     MESSAGES,
     REJECTED_PAYLOADS,
     WAITING_PAYLOADS,
+    pending_partition,
 )
 
+# The versions of the pending messages against which the waiting payloads were last held.
+_QUEUES_SEEN = "waiting_payload_queues"
+
 
 def follow_frontier(
     probes: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -59,13 +63,11 @@ def follow_messages(
 
     A message takes every payload until one gives it a status. A payload that arrives before its
     message's stub waits, untouched, until a batch finds that stub; a malformed one is set aside.
+    Waiting payloads are read again only in id ranges whose pending messages another job has written.
     """
 
     def patch(batch: DataFrame) -> None:
-        waiting = warehouse.read(WAITING_PAYLOADS)
-        queue = warehouse.read_around(MESSAGES, waiting.selectExpr("message_id", "NULL AS status"))
-        stubs = message_log.pending_messages(queue).select("message_id")
-        due = materialize(lookup(waiting, stubs, ["message_id"], message_log.PAYLOAD_ORDER))
+        due = _due_payloads(warehouse)
         parsed = materialize(parse_payloads(batch.unionByName(due)))
         warehouse.append(REJECTED_PAYLOADS, parsed.where("outcome = 'malformed'"))
 
@@ -82,5 +84,26 @@ def follow_messages(
         patched = message_log.apply_patches(message_log.accumulated_patches(addressed, applied))
         pending = message_log.pending_messages(addressed)
         warehouse.merge(MESSAGES, patched, superseded=pending)
+        warehouse.marks[_QUEUES_SEEN] = _queue_versions(warehouse)
 
     return start_stream(payloads, warehouse, "follow_messages", patch, every)
+
+
+def _due_payloads(warehouse: Warehouse) -> DataFrame:
+    """The waiting payloads whose stub has come since the last batch."""
+    seen = warehouse.marks.get(_QUEUES_SEEN, {})
+    ranges = [int(ids) for ids, version in _queue_versions(warehouse).items() if seen.get(ids) != version]
+    waiting = warehouse.read(WAITING_PAYLOADS, ranges)
+    if not ranges:
+        return waiting
+    queue = warehouse.read(MESSAGES, [pending_partition(ids) for ids in ranges])
+    stubs = message_log.pending_messages(queue).select("message_id")
+    return materialize(lookup(waiting, stubs, ["message_id"], message_log.PAYLOAD_ORDER))
+
+
+def _queue_versions(warehouse: Warehouse) -> dict[str, str]:
+    """For each id range in which payloads wait, the version of its pending messages."""
+    return {
+        str(ids): warehouse.version(MESSAGES, partitions=[pending_partition(ids)])
+        for ids in warehouse.partitions(WAITING_PAYLOADS)
+    }

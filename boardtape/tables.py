@@ -253,6 +253,11 @@ SCORED_MESSAGES = Table(
 )
 
 
+def pending_partition(id_range: int) -> int:
+    """The partition of ``MESSAGES`` that holds the pending rows of a range of ids."""
+    return id_range * 2 + 1
+
+
 def table_named(name: str) -> Table:
     """The table that is stored under a name, at its full width."""
     declared = [table for table in globals().values() if isinstance(table, Table) and table.name == name]

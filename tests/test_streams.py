@@ -1,4 +1,5 @@
 from operator import itemgetter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +59,10 @@ def post(message_id: int, posted: str, fetched: str | None = None) -> dict:
     return {"message_id": message_id, "board_code": "A", **times}
 
 
+def payload(message_id: int, fetched: str) -> dict:
+    return {"message_id": message_id, "fetched_at": at(fetched), "payload": '{"status": "Active"}'}
+
+
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_stream_equals_applying_its_rows_in_order(spark, sample, name):
     assert_same_rows(getattr(replays, name)(spark, sample), BRUTE_FORCE[name](sample))
@@ -111,9 +116,6 @@ def test_payload_batches_may_be_cut_anywhere(spark, odd, target, deliver, as_if_
 
 
 def test_a_payload_waits_for_its_stub(one_board, deliver):
-    def payload(message_id: int, fetched: str) -> dict:
-        return {"message_id": message_id, "fetched_at": at(fetched), "payload": '{"status": "Active"}'}
-
     deliver(follow_messages, one_board, tables.MESSAGE_PAYLOADS, [payload(7, "2021-12-14")])
     assert one_board.read(tables.MESSAGES).isEmpty()
     extend_message_log(one_board)
@@ -123,6 +125,22 @@ def test_a_payload_waits_for_its_stub(one_board, deliver):
     assert values(one_board.read(tables.WAITING_PAYLOADS), "message_id") == [(500,)]
 
 
+def test_waiting_payloads_are_read_again_only_where_stubs_have_come(spark, one_board, deliver):
+    def ranges_read(*message_ids: int) -> set[str]:
+        batch = [payload(message_id, "2021-12-14") for message_id in message_ids]
+        with patch.object(Warehouse, "_scan", autospec=True, side_effect=Warehouse._scan) as scan:
+            deliver(follow_messages, one_board, tables.MESSAGE_PAYLOADS, batch)
+        scanned = [call.args[2] for call in scan.call_args_list if call.args[1] == tables.WAITING_PAYLOADS]
+        return {path.rpartition("=")[2] for paths in scanned for path in paths}
+
+    assert ranges_read(7, 300_000_007) == {"0", "3"}
+    assert ranges_read(500_000_007) == {"5"}
+    one_board.append(tables.MESSAGES, spark.range(300_000_007, 300_000_009).toDF("message_id"))
+    assert ranges_read(300_000_008) == {"3"}
+    assert values(one_board.read(tables.MESSAGES), "status") == [("Active",), ("Active",)]
+    assert values(one_board.read(tables.WAITING_PAYLOADS), "message_id") == [(7,), (500_000_007,)]
+
+
 def test_a_closed_day_is_never_revised(spark, one_board, target, deliver):
     batches = [
         [post(1, "2021-03-01 10:00"), post(2, "2021-03-01 11:00", "2021-03-02 23:59:59.999999")],
