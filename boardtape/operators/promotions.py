@@ -19,15 +19,19 @@ from boardtape.operators.sentiment import BASELINE_DAYS, board_tallies, days_bef
 
 @dataclass(frozen=True)
 class Limits:
-    """From where on each measure counts as a signal, and how many it takes beside posting."""
+    """From where on each measure counts as a signal, and how many it takes beside posting.
 
-    posts: int = 5
-    post_surge: float = 3.0
-    tone_lift: float = 0.1
+    The defaults balance missed against false alarms on outside reports of promotions. Asking for two
+    further signals gives somewhat surer flags, but finds far fewer promotions.
+    """
+
+    posts: int = 3
+    post_surge: float = 2.0
+    tone_lift: float = 0.2
     mention_surge: float = 1.5
     volume_ratio: float = 2.0
     price_ratio: float = 1.25
-    further_signals: int = 2
+    further_signals: int = 1
 
 
 def unusual_activity(
@@ -75,7 +79,8 @@ def unusual_activity(
 def flag_promotions(activity: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The days on which a surge of posts comes with enough further ``signals``, which are named."""
     tests = {
-        "tone": F.col("tone_lift") >= limits.tone_lift,
+        # Means of a few short decimals can differ by just the limit, where rounding noise must not decide.
+        "tone": F.round("tone_lift", 9) >= limits.tone_lift,
         "mentions": F.col("mention_surge") >= limits.mention_surge,
         "volume": F.col("volume_ratio") >= limits.volume_ratio,
         "price": F.col("price_ratio") >= limits.price_ratio,

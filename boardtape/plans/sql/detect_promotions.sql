@@ -1,4 +1,4 @@
--- Surges of posts that come with two or more further signals.
+-- Surges of posts that come with a further signal.
 WITH sources AS (
     SELECT ticker, date, 1 AS post, sentiment_polarity AS polarity FROM {{counted_messages}}
     UNION ALL BY NAME
@@ -30,7 +30,7 @@ WITH sources AS (
            if(volume > 0 AND usual_volume > 0, volume / usual_volume, NULL) AS volume_ratio,
            if(price > 0 AND usual_price > 0, price / usual_price, NULL) AS price_ratio,
            [
-               if(tone_lift >= 0.1, 'tone', NULL), if(mention_surge >= 1.5, 'mentions', NULL),
+               if(round(tone_lift, 9) >= 0.2, 'tone', NULL), if(mention_surge >= 1.5, 'mentions', NULL),
                if(volume_ratio >= 2, 'volume', NULL), if(price_ratio >= 1.25, 'price', NULL)
            ] AS raised
     FROM usual
@@ -38,4 +38,4 @@ WITH sources AS (
 SELECT * EXCLUDE (raised), CAST(list_count(raised) AS INTEGER) AS signal_count,
        array_to_string(raised, ',') AS signals
 FROM measured
-WHERE posts >= 5 AND post_surge >= 3 AND list_count(raised) >= 2
+WHERE posts >= 3 AND post_surge >= 2 AND list_count(raised) >= 1

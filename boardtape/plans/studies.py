@@ -54,11 +54,13 @@ def spike_event_study(spark: SparkSession, folder: str) -> DataFrame:
     return studies.event_study(spikes, daily_bars(history))
 
 
-def detect_promotions(spark: SparkSession, folder: str) -> DataFrame:
+def detect_promotions(
+    spark: SparkSession, folder: str, further_signals: int = promotions.Limits.further_signals
+) -> DataFrame:
     """Flag surges of posts that come with unusual tone, outside mentions, volume or price."""
     history, messages, symbols, texts = read_tables(spark, folder, *DAILY_SOURCES, MESSAGE_TEXTS)
     activity = promotions.unusual_activity(messages, texts, symbols, daily_bars(history))
-    return promotions.flag_promotions(activity)
+    return promotions.flag_promotions(activity, promotions.Limits(further_signals=further_signals))
 
 
 def comoving_tickers(spark: SparkSession, folder: str, min_similarity: float = 0.75) -> DataFrame:

@@ -8,7 +8,7 @@ from boardtape.operators.series import with_smoothed
 from boardtape.operators.studies import event_study
 from boardtape.plans.studies import detect_promotions, trailing_indicators
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, at, day, values, write_inputs
+from tests.support import assert_same_rows, at, day, read_input, values, write_inputs
 
 
 @pytest.mark.parametrize("weight", [0.25, 0.99])
@@ -56,3 +56,15 @@ def test_only_a_surge_with_further_signals_counts_as_promotion(spark, tmp_path):
     folder = write_inputs(tmp_path, messages=messages, price_history=bars, symbols=symbols)
     flagged = detect_promotions(spark, folder)
     assert values(flagged, "ticker", "date", "signals") == [("pumped", day("2021-02-10"), "tone,volume")]
+
+
+def test_flags_fall_in_reported_promotions_and_find_a_fair_share_of_them(spark, sample):
+    flags = set(values(detect_promotions(spark, sample), "ticker", "date"))
+    periods = []
+    for report in read_input(sample, "known_promotions"):
+        if report["first_date"] and report["last_date"]:
+            dates = pd.date_range(*sorted([report["first_date"], report["last_date"]])).date
+            periods.append({(report["ticker"].lower(), date) for date in dates})
+    # Only about one in twenty ticker-days lies in a reported period.
+    assert len(flags & set().union(*periods)) > 0.4 * len(flags)
+    assert sum(bool(flags & period) for period in periods) > 0.3 * len(periods)
