@@ -105,4 +105,6 @@ def score_stored_days(warehouse: Warehouse) -> DataFrame:
             raise ValueError(f"nothing to score with: the warehouse lacks {' and '.join(missing)}")
         model = LinearModel.from_frame(warehouse.read(BASELINE_MODEL))
         priced = warehouse.read(BOARD_DATE).where("ohlc > 0").where(F.lit(model.train_rows > 0))
-        return warehouse.replace(DAILY_SCORES, with_inputs(priced).withColumn("score", model.prediction()))
+        scores = with_inputs(priced).withColumn("score", model.prediction())
+        # Each file of the daily table holds one month already.
+        return warehouse.replace(DAILY_SCORES, scores, gather=False)

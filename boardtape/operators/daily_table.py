@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardtape.functions.dates import utc_date
@@ -11,7 +11,7 @@ from boardtape.operators import prices, sentiment
 from boardtape.operators.keyed import union_batches
 from boardtape.operators.layout import lookup
 from boardtape.operators.prices import AVERAGES, BAR_METRICS, TICKER_DAY
-from boardtape.operators.target import attach_target, eligible_targets, label_bars
+from boardtape.operators.target import attach_target, eligible_targets, label_bars, with_first_date
 
 SENTIMENT_COLUMNS = [*sentiment.SCORES, "posts", "daily_ranking"]
 PRICE_COLUMNS = [*BAR_METRICS, *AVERAGES, "target"]
@@ -21,10 +21,19 @@ TARGET_VIEW = "daily_targets"
 
 
 def daily_features(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add the day's sentiment to each bar. A day without posts scores 0 and has no rank."""
+    """Add the day's sentiment to its one bar. A day without posts scores 0 and has no rank.
+
+    Both are sorted into one series per ticker, where a bar finds its sentiment just before it. Unlike a
+    join by ticker and day, this leaves the rows where windows by ticker need them.
+    """
     others = [name for name in bars.columns if name not in TICKER_DAY]
+    series = Window.partitionBy("ticker").orderBy("date", "_is_bar")
+    same_day = F.lag("date").over(series) == F.col("date")
+    talk = {name: F.when(same_day, F.lag(name).over(series)) for name in daily.columns if name not in TICKER_DAY}
     return (
-        bars.join(daily, TICKER_DAY, "left")
+        union_batches(bars.withColumn("_is_bar", F.lit(True)), sentiment.identified(daily))
+        .withColumns(talk)
+        .where("_is_bar")
         .fillna(0, [*sentiment.SCORES, "posts"])
         .select(*daily.columns, *others)
     )
@@ -35,8 +44,7 @@ def featured_bars(
 ) -> DataFrame:
     """The model features of each ticker and trading day.
 
-    Ranks are taken before the join, so tickers without a bar keep their places. Both sides leave
-    their aggregation partitioned by ticker and day, so the bars are not shuffled for the join.
+    Ranks are taken before the bars come in, so tickers without a bar keep their places.
     """
     bars = prices.daily_bars(history).select(*TICKER_DAY, *BAR_METRICS)
     daily = sentiment.daily_sentiment(messages, symbols)
@@ -49,10 +57,10 @@ def daily_rows(history: DataFrame, messages: DataFrame, symbols: DataFrame) -> D
 
 
 def daily_rows_from_averages(averaged: DataFrame, messages: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``daily_rows`` for a history with one bar per day and current averages, which needs no window."""
-    bars = averaged.select(*TICKER_DAY, *BAR_METRICS, *AVERAGES)
+    """``daily_rows`` for a history with one bar per day and current averages, which is shuffled only once."""
+    bars = averaged.where("ticker IS NOT NULL").select(*TICKER_DAY, *BAR_METRICS, *AVERAGES)
     features = daily_features(bars, sentiment.daily_ranking(sentiment.daily_sentiment(messages, symbols)))
-    labelled = attach_target(features.join(prices.date_ranges(bars), "ticker"))
+    labelled = attach_target(with_first_date(features))
     return labelled.select(*features.columns, "target")
 
 

@@ -4,9 +4,12 @@ from collections import Counter
 
 import pytest
 
+from boardtape.jobs.daily_table import build_board_date, score_stored_days
+from boardtape.jobs.models import store_baseline
+from boardtape.operators import daily_table, prices
 from boardtape.operators.message_log import addressees, with_fate
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import MESSAGES
+from boardtape.tables import DAILY_SCORES, MESSAGES, PRICE_BARS, SYMBOLS
 from tests.support import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -77,3 +80,34 @@ def test_payloads_learn_their_fate_without_a_shuffle_of_the_fetched_messages(spa
     addressed = addressees(log, payloads)
     assert values(with_fate(payloads, addressed), "message_id", "fate") == sorted(fates.items())
     assert shuffled_rows(addressed) < 1_000
+
+
+def market(spark, days_apart: int = 1) -> dict:
+    """A hundred bars for each of 40 tickers, and ten posts about one of them."""
+    date = f"date_from_unix_date(int(id DIV 40) * {days_apart}) date"
+    bar = [f"1 + id % 7 {name}" for name in prices.PRICES]
+    post = ["'board' board_code", "timestamp_seconds(id * 50000) message_date", "id / 10 sentiment_polarity"]
+    inputs = {
+        PRICE_BARS: spark.range(4_000).selectExpr("id % 40 ticker", date, *bar, "1000 + id volume"),
+        MESSAGES: spark.range(10).selectExpr("id message_id", *post),
+        SYMBOLS: spark.range(1).selectExpr("'board' board_code", "'7' ticker", "'usotc' exchange"),
+    }
+    return {table: table.conform(rows) for table, rows in inputs.items()}
+
+
+def test_averaged_bars_get_sentiment_and_target_in_one_shuffle(spark):
+    bars, messages, symbols = market(spark).values()
+    averaged = spark.createDataFrame(prices.forward_averages(prices.daily_bars(bars)).toArrow())
+    rows = daily_table.daily_rows_from_averages(averaged, messages, symbols)
+    assert_same_rows(rows, daily_table.daily_rows(bars, messages, symbols))
+    posted = rows.where("posts > 0").selectExpr("ticker", "unix_date(date)", "posts")
+    assert values(posted) == [("7", day, posts) for day, posts in enumerate([2, 2, 2, 1, 2, 1])]
+    assert shuffled_rows(rows) < 4_400
+
+
+def test_scores_are_stored_without_a_shuffle(spark, tmp_path, shuffled_for):
+    warehouse = warehouse_of(spark, tmp_path, market(spark))
+    build_board_date(warehouse)
+    store_baseline(warehouse)
+    assert score_stored_days(warehouse).count() == 4_000
+    assert shuffled_for[DAILY_SCORES] == 0
