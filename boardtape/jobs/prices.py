@@ -13,7 +13,7 @@ from boardtape.operators.layout import lookup, spread, whole_row
 from boardtape.operators.symbols import SHARDS, flag_unavailable, ticker_universe
 from boardtape.sources.price_files import FIELD_TYPES, parse_price_files
 from boardtape.sources.scratch import materialize
-from boardtape.sources.warehouse import Warehouse
+from boardtape.sources.warehouse import Warehouse, scattered
 from boardtape.tables import (
     ADJUSTED_BARS,
     BACKFILLED_TICKERS,
@@ -145,8 +145,9 @@ def _add_bars(warehouse: Warehouse, fresh: DataFrame, *reopened: DataFrame) -> N
         _merge_upserts(warehouse, prices.due_bars(history, fresh, tickers))
         warehouse.clear(BACKFILLED_TICKERS)
     else:
-        bars = prices.bar_metrics(prices.one_bar_per_day(history).unionByName(fresh))
-        warehouse.replace(PRICE_HISTORY, _flag_averaged(prices.forward_averages(bars)))
+        fresh = materialize(fresh)
+        gather = scattered(PRICE_HISTORY, union_batches(history, fresh))
+        warehouse.replace(PRICE_HISTORY, _flag_averaged(prices.averaged_history(history, fresh)), gather=gather)
     warehouse.marks[_AVERAGES_CURRENT] = True
 
 

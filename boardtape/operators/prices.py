@@ -1,7 +1,7 @@
 """Daily bars, their forward averages, and which of them a load has to touch.
 
-Windows by ticker come only after ``one_bar_per_day``. From there on the calendar bounds a ticker's
-rows, however many it had in the input.
+Shuffles by ticker come only after ``one_bar_per_day`` or ``thinned_bars``. From there on the calendar
+bounds a ticker's rows, however many it had in the input.
 """
 
 from datetime import date
@@ -26,6 +26,9 @@ ONE_WEEK_BARS = 5
 TWO_WEEK_BARS = 10
 LOOKBACK_DAYS = 12
 
+# A ticker is crowded if its bars outnumber the days that they span by more than this.
+MAX_SURPLUS_BARS = 1_000
+
 
 def by_ticker() -> WindowSpec:
     """A ticker's days, earliest first."""
@@ -37,6 +40,23 @@ def one_bar_per_day(bars: DataFrame) -> DataFrame:
     return greatest_per_key(bars.select(*TICKER_DAY, *BAR_VALUES), TICKER_DAY, BAR_PRECEDENCE)
 
 
+def thinned_bars(bars: DataFrame) -> DataFrame:
+    """``one_bar_per_day`` for the crowded tickers, and the bars of all others as and where they are."""
+    bars = bars.select(*TICKER_DAY, *BAR_VALUES)
+    surplus = F.col("bars") - F.zeroifnull(F.datediff("latest_date", "first_date") + 1)
+    crowded = F.broadcast(date_ranges(bars).where(surplus > MAX_SURPLUS_BARS).selectExpr("ticker AS crowded"))
+    many, few = (bars.join(crowded, F.expr("ticker <=> crowded"), how) for how in ("left_semi", "left_anti"))
+    return few.unionByName(one_bar_per_day(many))
+
+
+def averaged_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The history's daily bars and the ``fresh_bars``, with metrics and forward averages.
+
+    One shuffle by ticker serves both to settle conflicting bars and to average them.
+    """
+    return forward_averages(daily_bars(thinned_bars(history).unionByName(fresh).repartition("ticker")))
+
+
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """Drop exact repeats, but keep differing bars of one ticker and day."""
     return bars.select(*TICKER_DAY, *BAR_VALUES).distinct()

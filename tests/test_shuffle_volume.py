@@ -3,13 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from boardtape.jobs.daily_table import build_board_date, score_stored_days
 from boardtape.jobs.models import store_baseline
+from boardtape.jobs.prices import update_averages
 from boardtape.operators import daily_table, prices
 from boardtape.operators.message_log import addressees, with_fate
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import DAILY_SCORES, MESSAGES, PRICE_BARS, SYMBOLS
+from boardtape.tables import DAILY_SCORES, MESSAGES, PRICE_BARS, PRICE_HISTORY, SYMBOLS
 from tests.support import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -111,3 +113,20 @@ def test_scores_are_stored_without_a_shuffle(spark, tmp_path, shuffled_for):
     store_baseline(warehouse)
     assert score_stored_days(warehouse).count() == 4_000
     assert shuffled_for[DAILY_SCORES] == 0
+
+
+def test_the_first_price_load_shuffles_each_bar_once(spark, tmp_path, shuffled_for):
+    bars = market(spark)[PRICE_BARS].drop("averaged")
+    rivals = bars.where("ticker = '7'").withColumn("volume", F.lit(1))
+    warehouse = warehouse_of(spark, tmp_path, {PRICE_BARS: bars.union(rivals)})
+    update_averages(warehouse)
+    assert_same_rows(warehouse.read(PRICE_HISTORY).drop("averaged"), prices.forward_averages(prices.bar_metrics(bars)))
+    assert shuffled_for[PRICE_HISTORY] < 5_000
+
+
+@pytest.mark.parametrize("ticker", ["'7'", "NULL"])
+def test_a_crowded_ticker_is_thinned_before_it_meets_in_one_task(spark, ticker):
+    bars = market(spark)[PRICE_BARS]
+    crowd = spark.range(5_000).selectExpr(f"{ticker} ticker", "DATE '1970-06-01' date", "id volume")
+    history = bars.union(PRICE_BARS.conform(crowd))
+    assert_same_rows(prices.thinned_bars(history), prices.one_bar_per_day(history))
