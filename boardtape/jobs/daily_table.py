@@ -14,7 +14,7 @@ from boardtape.operators.keyed import assign_ids, highest
 from boardtape.operators.prices import TICKER_DAY
 from boardtape.operators.splits import labelled_rows, split_flags
 from boardtape.sources.scratch import materialize
-from boardtape.sources.warehouse import Warehouse
+from boardtape.sources.warehouse import Warehouse, scattered
 from boardtape.tables import (
     BASELINE_MODEL,
     BOARD_DATE,
@@ -45,7 +45,8 @@ def build_board_date(warehouse: Warehouse, known_before: datetime | None = None)
             rows = daily_table.daily_rows(history, messages, symbols)
         warehouse.marks[_BUILT_FROM] = "" if known_before else warehouse.version(*DAILY_SOURCES)
         warehouse.marks.pop(_HIGHEST_ID, None)
-        return warehouse.replace(BOARD_DATE, assign_ids(rows, "idx", TICKER_DAY))
+        numbered = assign_ids(rows, "idx", TICKER_DAY)
+        return warehouse.replace(BOARD_DATE, numbered, gather=scattered(BOARD_DATE, history))
 
 
 def board_date_is_current(warehouse: Warehouse) -> bool:

@@ -11,7 +11,7 @@ from boardtape.jobs.prices import update_averages
 from boardtape.operators import daily_table, prices
 from boardtape.operators.message_log import addressees, with_fate
 from boardtape.sources.warehouse import Warehouse
-from boardtape.tables import DAILY_SCORES, MESSAGES, PRICE_BARS, PRICE_HISTORY, SYMBOLS
+from boardtape.tables import BOARD_DATE, DAILY_SCORES, MESSAGES, PRICE_BARS, PRICE_HISTORY, SYMBOLS
 from tests.support import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -130,3 +130,19 @@ def test_a_crowded_ticker_is_thinned_before_it_meets_in_one_task(spark, ticker):
     crowd = spark.range(5_000).selectExpr(f"{ticker} ticker", "DATE '1970-06-01' date", "id volume")
     history = bars.union(PRICE_BARS.conform(crowd))
     assert_same_rows(prices.thinned_bars(history), prices.one_bar_per_day(history))
+
+
+def test_the_daily_table_is_written_by_the_tasks_that_build_it(spark, tmp_path, shuffled_for):
+    warehouse = warehouse_of(spark, tmp_path, market(spark))
+    update_averages(warehouse)
+    assert len(set(values(build_board_date(warehouse), "idx"))) == 4_000
+    assert warehouse.read(BOARD_DATE, [197002]).count() == 28 * 40
+    assert shuffled_for[BOARD_DATE] < 4_400
+
+
+def test_a_history_of_many_months_is_still_gathered_into_few_files(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, market(spark, days_apart=20))
+    update_averages(warehouse)
+    build_board_date(warehouse)
+    for table in (PRICE_HISTORY, BOARD_DATE):
+        assert len(warehouse.read(table, [197002]).inputFiles()) in (1, table.writers)
