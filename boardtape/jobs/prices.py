@@ -115,8 +115,8 @@ def read_price_files(warehouse: Warehouse, files: DataFrame | None = None) -> Da
 def backfill_price_files(warehouse: Warehouse, files: DataFrame | None = None) -> DataFrame:
     """Append the downloaded bars of days that are not stored; the next load averages them."""
     with warehouse.step():
-        offered = prices.distinct_bars(read_price_files(warehouse, files))
-        missing = prices.bar_metrics(prices.new_bars(offered, warehouse.read(PRICE_HISTORY)))
+        unstored = prices.new_bars(read_price_files(warehouse, files), warehouse.read(PRICE_HISTORY))
+        missing = prices.bar_metrics(prices.distinct_bars(unstored))
         added = warehouse.append(PRICE_HISTORY, missing.withColumn("averaged", F.lit(False)))
         if _AVERAGES_CURRENT in warehouse.marks:
             warehouse.append(BACKFILLED_TICKERS, added.select("ticker").distinct())

@@ -57,11 +57,13 @@ def daily_rows(history: DataFrame, messages: DataFrame, symbols: DataFrame) -> D
 
 
 def daily_rows_from_averages(averaged: DataFrame, messages: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``daily_rows`` for a history with one bar per day and current averages, which is shuffled only once."""
-    bars = averaged.where("ticker IS NOT NULL").select(*TICKER_DAY, *BAR_METRICS, *AVERAGES)
+    """``daily_rows`` for a history with one bar per day and current averages, which is shuffled only once.
+
+    The averages would be half of that shuffle. They follow from the metrics, so they are restored after it.
+    """
+    bars = averaged.where("ticker IS NOT NULL").select(*TICKER_DAY, *BAR_METRICS)
     features = daily_features(bars, sentiment.daily_ranking(sentiment.daily_sentiment(messages, symbols)))
-    labelled = attach_target(with_first_date(features))
-    return labelled.select(*features.columns, "target")
+    return label_bars(features).drop("first_date")
 
 
 def register_feature_view(history: DataFrame, messages: DataFrame, symbols: DataFrame) -> None:

@@ -138,8 +138,14 @@ def fresh_bars(
 
 
 def new_bars(bars: DataFrame, history: DataFrame) -> DataFrame:
-    """The bars whose ticker and day are not stored, wherever in the past they lie."""
-    return bars.join(trading_days(history), TICKER_DAY, "left_anti")
+    """The bars whose ticker and day are not stored, wherever in the past they lie.
+
+    Each task packs a ticker's stored days 64 to a bitmap, so little of the history enters a shuffle.
+    """
+    word, bit = F.expr("shiftright(unix_date(date), 6)"), F.expr("shiftleft(1L, unix_date(date) & 63)")
+    stored = history.groupBy(F.col("ticker").alias("_ticker"), word.alias("_word")).agg(F.bit_or(bit).alias("_days"))
+    same_word = (F.col("ticker") == F.col("_ticker")) & (word == F.col("_word"))
+    return bars.join(stored, same_word & (bit.bitwiseAND(F.col("_days")) != 0), "left_anti")
 
 
 def last_bars(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boardtape.jobs.daily_table import build_board_date, score_stored_days
 from boardtape.jobs.models import store_baseline
-from boardtape.jobs.prices import update_averages
+from boardtape.jobs.prices import backfill_price_files, update_averages
 from boardtape.operators import daily_table, prices
 from boardtape.operators.message_log import addressees, with_fate
 from boardtape.sources.warehouse import Warehouse
@@ -19,10 +19,15 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 def shuffled_rows(rows) -> int:
     """How many rows all shuffles of the plan move together."""
+    return shuffle_total(rows, "shuffleRecordsWritten")
+
+
+def shuffle_total(rows, metric: str) -> int:
+    """The sum of a metric over all shuffles of the plan."""
 
     def counts(node):
         if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
+            yield node.metrics().apply(metric).value()
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from counts(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
@@ -146,3 +151,43 @@ def test_a_history_of_many_months_is_still_gathered_into_few_files(spark, tmp_pa
     build_board_date(warehouse)
     for table in (PRICE_HISTORY, BOARD_DATE):
         assert len(warehouse.read(table, [197002]).inputFiles()) in (1, table.writers)
+
+
+def test_a_backfill_shuffles_downloaded_bars_once_and_stored_days_as_bitmaps(spark, tmp_path, shuffled_for):
+    bars = market(spark)[PRICE_BARS].coalesce(1)
+    files = bars.selectExpr("volume file_id", "ticker", "repeat(date || ',1,1,1,1,5' || char(10), 2) body")
+    warehouse = warehouse_of(spark, tmp_path, {PRICE_BARS: bars.where("ticker != '7' OR unix_date(date) != 64")})
+    added = backfill_price_files(warehouse, files)
+    assert values(added.selectExpr("ticker", "unix_date(date)", "volume")) == [("7", 64, 5)]
+    assert shuffled_for[PRICE_HISTORY] < 8_400
+
+
+def test_new_bars_are_told_from_stored_ones_at_the_edges_of_a_bitmap(spark):
+    def bars(keys):
+        rows = spark.createDataFrame(keys, "ticker string, day int")
+        return rows.selectExpr("ticker", "date_from_unix_date(day) date")
+
+    stored = [("a", day) for day in (-65, -64, -1, 0, 63, 64)]
+    unstored = [("a", day) for day in (-129, -63, -2, 1, 31, 32, 62, 65, 127, 128)] + [("A", 0), ("b", 63)]
+    keyless = [(None, 0), ("a", None), (None, None)]
+    found = prices.new_bars(bars(stored + unstored * 2 + keyless), bars(stored * 2 + keyless))
+    assert_same_rows(found, bars(unstored * 2 + keyless))
+
+
+def test_the_averages_stay_out_of_the_daily_tables_shuffle(spark):
+    bars, messages, symbols = market(spark).values()
+    averaged = spark.createDataFrame(prices.forward_averages(prices.daily_bars(bars)).toArrow())
+    # A row takes 88 bytes without the three averages, and 112 with them.
+    assert shuffle_total(daily_table.daily_rows_from_averages(averaged, messages, symbols), "dataSize") < 4_000 * 96
+
+
+def test_the_log_is_stored_with_zstandard_unless_the_session_chooses_a_codec(spark, target):
+    session = spark.newSession()
+
+    def codecs() -> set[str]:
+        stored = Warehouse(session, target).replace(MESSAGES, session.range(10).toDF("message_id"))
+        return {name.split(".")[-2] for name in stored.inputFiles()}
+
+    assert codecs() == {"zstd"}
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert codecs() == {"snappy"}
