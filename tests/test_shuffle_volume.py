@@ -191,3 +191,20 @@ def test_the_log_is_stored_with_zstandard_unless_the_session_chooses_a_codec(spa
     assert codecs() == {"zstd"}
     session.conf.set("spark.sql.parquet.compression.codec", "snappy")
     assert codecs() == {"snappy"}
+
+
+@pytest.mark.parametrize("file_bytes", [100_000, 10_000_000])
+def test_compaction_shuffles_nothing_and_keeps_odd_rows(spark, target, shuffled_for, file_bytes):
+    log = spark.range(20_000).selectExpr(
+        "id DIV 2 message_id", "elt(int(id % 3) + 1, NULL, '', ' Ä') board_code", "sin(id) sentiment_polarity"
+    )
+    warehouse = Warehouse(spark, target)
+    warehouse.clear(MESSAGES)
+    for rows in (log, log.limit(0), log):
+        warehouse.append(MESSAGES, rows)
+    files = len(warehouse.read(MESSAGES).inputFiles())
+    shuffled_for.clear()
+    warehouse.compact(MESSAGES, file_bytes=file_bytes)
+    assert shuffled_for[MESSAGES] == 0
+    assert len(warehouse.read(MESSAGES).inputFiles()) < files
+    assert_same_rows(warehouse.read(MESSAGES), MESSAGES.conform(log.union(log)))

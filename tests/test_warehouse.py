@@ -111,3 +111,16 @@ def test_compaction_follows_the_file_size_survives_a_stop_and_is_done_once(spark
     assert layouts[0] == layouts[1] and 1 < len(layouts[0]) < 6
     assert len(list(Path(target).rglob("*.parquet"))) == len(layouts[0])
     assert values(warehouse.read(PENDING_IDS)) == [(number,) for number in range(30_000)]
+
+
+def test_compaction_packs_uneven_files_by_size_and_leaves_the_session_alone(spark, warehouse):
+    ids = "xxhash64(id) AS message_id"
+    warehouse.append(PENDING_IDS, spark.range(0, 60_000, 1, 20).selectExpr(ids))
+    warehouse.append(PENDING_IDS, spark.range(0, 60, 1, 60).selectExpr(ids))
+    before, settings = values(warehouse.read(PENDING_IDS)), spark.conf.getAll
+    warehouse.compact(PENDING_IDS, file_bytes=100_000)
+    files = warehouse.read(PENDING_IDS).select("_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = [size for _, size in values(files)]
+    assert 5 <= len(sizes) <= 7 and max(sizes) <= 100_000
+    assert values(warehouse.read(PENDING_IDS)) == before
+    assert spark.conf.getAll == settings
