compact_message_log: append to the log without a shuffle or sort

Symptom: Every append to the message log shuffled and sorted all its rows, only for compaction to rewrite the files later.
Evidence: For 0.25 and 2.5 million messages the job shuffled 12 and 129 MB and took 3.5 and 30.1 CPU seconds, in 35 stages with up to 25 MB in a task.
Fix: The log's partitions are wide id ranges, so each task now writes its rows straight into the few that it meets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 817 -> 563 s, shuffle 2.63 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 8.96 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 50 -> 0 MB; at 6 GB of input CPU 2695 -> 2159 s, shuffle 15.97 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 56.06 -> 53.80 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 168 -> 0 MB; with hot keys, at 1 GB of input CPU 809 -> 550 s, shuffle 2.50 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 8.86 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 50 -> 0 MB.

@@ -8,7 +8,7 @@ the folders now making up each table. Until then readers, and a restart, see the
 import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from functools import cache
 from hashlib import sha256
@@ -27,6 +27,8 @@ FILE_BYTES = 128 << 20
 MAX_SMALL_FOLDERS = 30
 # A task writes a file for each partition that it holds. Rows of more partitions than this are gathered first.
 MAX_FILES_PER_TASK = 64
+# A task that appends to wide partitions keeps up to this many files open before it sorts the rest of its rows.
+MAX_OPEN_FILES = 8
 # Partitioned tables are the large ones. They get this codec instead of Snappy, unless the session chooses one.
 LARGE_TABLE_CODEC = "zstd"
 
@@ -108,7 +110,8 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, with omitted columns null, and return them as stored."""
         with self.step():
-            added = self.replace(table, rows, partitions=())
+            with _unsorted_writes(rows.sparkSession) if table.wide_partitions else nullcontext():
+                added = self.replace(table, rows, partitions=(), gather=not table.wide_partitions)
             self.compact(table, MAX_SMALL_FOLDERS)
         return added
 
@@ -342,6 +345,20 @@ def _partitions_in(table: Table, rows: DataFrame) -> list[int]:
     return [row[0] for row in rows.selectExpr(table.partition).distinct().collect()]
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several partitions at once instead of sorting by partition, unless the session chooses."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:
     """A copy of the session whose scans fill each task with ``task_bytes`` of files, however small those are."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

@@ -13,7 +13,8 @@ class Table:
 
     ``key`` identifies a row in merges. ``partition`` is an integer SQL expression that says which
     folder a row is stored in; a merge rewrites only the folders that it touches. ``writers`` is the
-    number of tasks that share a partition even before it is large.
+    number of tasks that share a partition even before it is large. ``wide_partitions`` span so much
+    that the rows of one task fall into just a few of them, which spares appends a shuffle.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition: str | None = None
     writers: int = 2
+    wide_partitions: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -71,6 +73,7 @@ MESSAGES = Table(
     # Pending rows are kept apart, so that patching them never rewrites the fetched ones.
     f"({_ID_RANGE}) * 2 + int(status IS NULL)",
     writers=16,
+    wide_partitions=True,
 )
 SYMBOLS = Table(
     "symbols",

@@ -7,6 +7,7 @@ from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import CLOSED_DAYS, MESSAGES, PENDING_IDS, SYMBOLS
 from tests.stops import Stopped, stopping_at_step
 from tests.support import day, frame, values, write_inputs
+from tests.task_totals import task_totals
 
 
 @pytest.fixture
@@ -124,3 +125,28 @@ def test_compaction_packs_uneven_files_by_size_and_leaves_the_session_alone(spar
     assert 5 <= len(sizes) <= 7 and max(sizes) <= 100_000
     assert values(warehouse.read(PENDING_IDS)) == before
     assert spark.conf.getAll == settings
+
+
+def test_an_append_to_the_log_neither_shuffles_nor_sorts(spark, warehouse, tmp_path):
+    rows = spark.range(99_999_000, 100_001_000, 1, 3).selectExpr("id message_id", "IF(id % 5 = 0, NULL, '') status")
+    warehouse.clear(MESSAGES)
+    settings = spark.conf.getAll
+    with task_totals(spark, tmp_path / "log") as totals:
+        warehouse.append(MESSAGES, rows)
+    assert totals == {"read": 2_000, "shuffled": 0, "memory": 0}
+    assert [warehouse.read(MESSAGES, [part]).count() for part in range(4)] == [800, 200, 800, 200]
+    assert spark.conf.getAll == settings
+
+
+def test_repeated_blank_and_scattered_messages_survive_appends_and_compaction(spark, warehouse):
+    blanks = [
+        {"message_id": number * 100_000_000, "status": blank, "board_code": blank}
+        for number in range(-1, 5)
+        for blank in (None, "")
+    ]
+    warehouse.clear(MESSAGES)
+    for rows in (blanks * 2, [], blanks):
+        warehouse.append(MESSAGES, frame(spark, MESSAGES, rows).coalesce(1))
+    warehouse.compact(MESSAGES)
+    assert values(warehouse.read(MESSAGES)) == values(frame(spark, MESSAGES, blanks * 3))
+    assert len(warehouse.read(MESSAGES).inputFiles()) == len(blanks)
