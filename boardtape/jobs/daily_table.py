@@ -69,8 +69,9 @@ def update_board_date(warehouse: Warehouse, since: datetime) -> None:
     """
     with warehouse.step():
         if _HIGHEST_ID not in warehouse.marks:
-            warehouse.replace(SERIES_ENDS, daily_table.series_ends(warehouse.read(BOARD_DATE)))
-            warehouse.marks[_HIGHEST_ID] = highest(warehouse.read(BOARD_DATE), "idx")
+            built_ends = materialize(daily_table.series_ends(warehouse.read(BOARD_DATE), greatest=["idx"]))
+            warehouse.replace(SERIES_ENDS, built_ends)
+            warehouse.marks[_HIGHEST_ID] = highest(built_ends, "idx")
         history, messages, symbols, ends = map(warehouse.read, (*DAILY_SOURCES, SERIES_ENDS))
         fresh = materialize(daily_table.bars_beyond(history, ends))
         tail_months = "explode(sequence(trunc(tail_date, 'month'), latest_date, INTERVAL 1 MONTH)) AS date"
@@ -85,9 +86,10 @@ def update_board_date(warehouse: Warehouse, since: datetime) -> None:
         numbered = materialize(assign_ids(new, "idx", TICKER_DAY, above=warehouse.marks[_HIGHEST_ID]))
         warehouse.merge(BOARD_DATE, changed.unionByName(numbered), superseded=changed)
 
-        first_dates = repriced.select("ticker", "first_date").distinct()
-        moved_ends = daily_table.series_ends(repriced).drop("first_date").join(first_dates, "ticker")
-        warehouse.merge(SERIES_ENDS, moved_ends, superseded=first_dates)
+        # The repriced rows are only the end of each series, but carry the date on which it began.
+        moved = daily_table.series_ends(repriced.withColumnRenamed("first_date", "began"), greatest=["began"])
+        extended = fresh.select("ticker").distinct()
+        warehouse.merge(SERIES_ENDS, moved.withColumn("first_date", F.col("began")), superseded=extended)
         warehouse.marks[_HIGHEST_ID] = max(warehouse.marks[_HIGHEST_ID], highest(numbered, "idx"))
 
 

@@ -1,5 +1,6 @@
 """The daily table: sentiment, rank, prices and target for every ticker and trading day."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, Window
@@ -77,10 +78,21 @@ def register_target_view(history: DataFrame) -> None:
     eligible_targets(prices.daily_bars(history)).createOrReplaceTempView(TARGET_VIEW)
 
 
-def series_ends(rows: DataFrame) -> DataFrame:
-    """Each ticker's ``first_date`` and ``latest_date``, and the ``tail_date`` where its last ten bars begin."""
-    tails = prices.last_bars(rows.select(*TICKER_DAY)).groupBy("ticker").agg(F.min("date").alias("tail_date"))
-    return prices.date_ranges(rows).join(tails, "ticker").drop("bars")
+def series_ends(rows: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
+    """Each ticker's ``first_date``, ``latest_date`` and ``tail_date``, and the ``greatest`` of other columns.
+
+    The ``tail_date`` is its first day in the month where its last ten bars begin. Stored rows are read by
+    month, so one pass that counts each ticker's bars per month is enough to find them again.
+    """
+    months = prices.date_ranges(rows, F.trunc("date", "month").alias("date"), greatest=greatest)
+    # Ordered as in ``last_bars``, so that one sort serves both.
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    series = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overall = {name: F.max(name).over(series) for name in ("latest_date", *greatest)}
+    overall["first_date"] = F.min("first_date").over(series)
+    months = months.where("ticker IS NOT NULL").withColumn("tail_date", F.col("first_date")).withColumns(overall)
+    tails = prices.last_bars(months, counted_by="bars")
+    return tails.groupBy("ticker", *overall).agg(F.min("tail_date").alias("tail_date"))
 
 
 def bars_beyond(history: DataFrame, ends: DataFrame) -> DataFrame:

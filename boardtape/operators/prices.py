@@ -4,6 +4,7 @@ Shuffles by ticker come only after ``one_bar_per_day`` or ``thinned_bars``. From
 bounds a ticker's rows, however many it had in the input.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -98,12 +99,16 @@ def forward_averages(bars: DataFrame) -> DataFrame:
     )
 
 
-def date_ranges(bars: DataFrame) -> DataFrame:
-    """Each ticker's ``first_date`` and ``latest_date``, and its number of ``bars``."""
-    return bars.groupBy("ticker").agg(
+def date_ranges(bars: DataFrame, *by: Column, greatest: Sequence[str] = ()) -> DataFrame:
+    """Each ticker's ``first_date`` and ``latest_date``, and its number of ``bars``.
+
+    They can be split ``by`` further keys, and come with the ``greatest`` value of other columns.
+    """
+    return bars.groupBy("ticker", *by).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("latest_date"),
         F.count("*").alias("bars"),
+        *(F.max(name).alias(name) for name in greatest),
     )
 
 
@@ -148,12 +153,17 @@ def new_bars(bars: DataFrame, history: DataFrame) -> DataFrame:
     return bars.join(stored, same_word & (bit.bitwiseAND(F.col("_days")) != 0), "left_anti")
 
 
-def last_bars(bars: DataFrame) -> DataFrame:
+def last_bars(bars: DataFrame, counted_by: str | None = None) -> DataFrame:
     """Each ticker's last ten bars: those whose averages a further bar would change.
 
     Spark applies the limit in every task before the shuffle, so little of the history moves.
+    Rows that sum up several bars, ``counted_by`` a column, are kept if they hold any of the ten.
     """
-    recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    if counted_by:
+        recency = F.sum(counted_by).over(latest_first) - F.col(counted_by) + 1
+    else:
+        recency = F.row_number().over(latest_first)
     return bars.withColumn("_age", recency).where(F.col("_age") <= TWO_WEEK_BARS).drop("_age")
 
 

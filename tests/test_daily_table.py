@@ -13,6 +13,7 @@ from boardtape.sources.warehouse import Warehouse
 from boardtape.tables import BOARD_DATE, COMBINED_DATA, MESSAGES, PRICE_BARS, SYMBOLS
 from tests.stops import stopping_at_step
 from tests.support import assert_same_rows, at, day, frame, records, stated, values, write_inputs
+from tests.task_totals import task_totals
 
 
 def flat_bar(ticker: str, date, price: float, volume: int = 100) -> dict:
@@ -203,3 +204,37 @@ def test_the_stored_table_is_reused_only_while_its_sources_stay_the_same(spark,
     jobs.build_board_date(warehouse)
     warehouse.append(PRICE_BARS, frame(spark, PRICE_BARS, bars[2:]))
     assert jobs.current_daily_rows(warehouse).count() == 3
+
+
+def test_series_ends_read_their_rows_once(spark, tmp_path):
+    rows = spark.range(600).selectExpr("string(id % 3) AS ticker", "DATE '2021-01-01' + int(id DIV 3) AS date")
+    with task_totals(spark, tmp_path / "log") as totals:
+        assert len(records(daily_table.series_ends(rows))) == 3
+    assert totals["read"] == 600
+
+
+def test_series_ends_find_the_month_of_the_tenth_last_bar(spark):
+    january = [day("2021-01-30"), day("2021-01-31")]
+    march = [day("2021-03-02") + timedelta(days=n) for n in range(10)]
+    series = {"nine": january + march[:9], "ten": january + march, "young": march[:1], None: march}
+    rows = [
+        {"ticker": ticker, "date": date, "idx": 100 * number - place}
+        for number, (ticker, dates) in enumerate(series.items(), 1)
+        for place, date in enumerate(dates)
+    ]
+    ends = daily_table.series_ends(frame(spark, BOARD_DATE, rows), greatest=["idx"])
+    assert values(ends, "ticker", "first_date", "tail_date", "latest_date", "idx") == [
+        ("nine", january[0], january[0], march[8], 100),
+        ("ten", january[0], march[0], march[9], 200),
+        ("young", march[0], march[0], march[0], 300),
+    ]
+    assert daily_table.series_ends(frame(spark, BOARD_DATE, [])).isEmpty()
+
+
+def test_updates_reach_back_over_the_months_of_a_sparse_series_with_repeated_bars(spark, tmp_path, target):
+    bars = [flat_bar("a", day("2021-03-01") + timedelta(days=20 * n), 1 + n % 7, 1000) for n in range(16)]
+    for known in (bars[:15], bars):
+        folder = write_inputs(tmp_path / "inputs", price_history=known * 2, messages=[{"message_id": 1}])
+        updated = plans.update_board_date(spark, folder, target)
+        assert_same_rows(updated.drop("idx"), stated(folder, "daily_rows"))
+        assert_unique_positive_ids(updated)
