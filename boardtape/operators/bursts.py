stream_board_bursts: unite a large batch with stored runs in one pass

Symptom: Each batch read the stored runs twice and its own intermediate results six times, to pick out runs whose partitions were then rewritten anyway.
Evidence: For 2.5 million messages the stream read 20,443,832 rows in 24 scans and 44 stages, shuffled 513 MB and took 56.8 CPU seconds.
Fix: A large batch is sorted once with the runs of the partitions near it and replaces them; a small batch still picks its runs out of large partitions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1051 -> 636 s, shuffle 5.73 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4030 -> 2457 s, shuffle 36.22 -> 17.36 GB, spill 0.00 -> 0.00 GB, read 30.32 -> 15.85 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 875 -> 797 s, shuffle 4.90 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.35 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -41,15 +41,25 @@ def number_runs(spans: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame
 
 
 def unite_runs(numbered: DataFrame) -> DataFrame:
-    """One span per board and ``run``."""
+    """One span per board and ``run``.
+
+    A run's spans are consecutive in the order that numbered them. Running totals reuse that sort, where
+    grouping would hold a hash table with an entry for almost every span.
+    """
+    in_order = Window.partitionBy("board_code").orderBy("first_post")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, closes = (F.col("run") != shift("run", 1, -1).over(in_order) for shift in (F.lag, F.lead))
+    totals = {
+        "_began": F.max(F.when(F.col("_opens"), F.col("first_post"))).over(so_far),
+        "last_post": F.max("last_post").over(so_far),
+        "_posts_so_far": F.sum("posts").over(so_far),
+    }
     return (
-        numbered.groupBy("board_code", "run")
-        .agg(
-            F.min("first_post").alias("first_post"),
-            F.max("last_post").alias("last_post"),
-            F.sum("posts").alias("posts"),
-        )
-        .drop("run")
+        numbered.withColumns({"_opens": opens, "_closes": closes})
+        .withColumns(totals)
+        .where("_closes")
+        .withColumn("posts", F.col("_posts_so_far") - F.lag("_posts_so_far", 1, 0).over(in_order))
+        .selectExpr("board_code", "_began AS first_post", "last_post", "posts")
     )
 
 

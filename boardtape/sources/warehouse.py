@@ -120,6 +120,11 @@ class Warehouse:
         with self.step():
             self._tables[table.name] = {}
 
+    def drop_partitions(self, table: Table, partitions: Collection[int]) -> None:
+        """Take those of the given ``partitions`` in which jobs have stored rows out of the table."""
+        with self.step():
+            self._exchange(table, [path for path, part in self._folders(table).items() if part in partitions], {})
+
     def append_unseen(self, table: Table, rows: DataFrame) -> None:
         """Add the rows that are not stored already, so that a rerun repeats none."""
         with self.step():

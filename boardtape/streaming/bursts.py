@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardtape.operators.activity import board_posts
 from boardtape.operators.bursts import MAX_PAUSE, number_runs, posting_spans, unite_runs
+from boardtape.operators.keyed import union_batches
+from boardtape.operators.layout import fits_broadcast
 from boardtape.sources.scratch import materialize
 from boardtape.sources.warehouse import Warehouse
 from boardtape.streaming.runner import start_stream
-from boardtape.tables import POSTING_RUNS
+from boardtape.tables import POSTING_RUNS, thirty_days_of
 
 
 def follow_posting_runs(
@@ -18,28 +20,52 @@ def follow_posting_runs(
     """Keep every board's runs of posts stored; a message, however late, may extend or unite them.
 
     Spark's session windows would send all of a board's posts to one task, and can revise a closed
-    session only by emitting every session again. Here a batch replaces just the runs it touches.
+    session only by emitting every session again. Here a batch replaces just the partitions it touches.
     """
 
     def extend_runs(batch: DataFrame) -> None:
         arrived = materialize(posting_spans(batch))
-        reach = arrived.groupBy("board_code").agg(
-            (F.min("first_post") - MAX_PAUSE).alias("since"), (F.max("last_post") + MAX_PAUSE).alias("until")
-        )
-        earliest = reach.selectExpr("min(since) AS last_post").selectExpr(POSTING_RUNS.partition).first()[0]
-        if earliest is None:
-            return
-        in_reach = [part for part in warehouse.partitions(POSTING_RUNS) if part >= earliest]
-        stored = (
-            warehouse.read(POSTING_RUNS, in_reach)
-            .join(reach, "board_code")
-            .where("last_post >= since AND first_post <= until")
-            .select(*POSTING_RUNS.columns, F.lit(False).alias("is_new"))
-        )
-        spans = stored.unionByName(arrived.withColumn("is_new", F.lit(True)))
-        gains_posts = F.bool_or("is_new").over(Window.partitionBy("board_code", "run"))
-        touched = materialize(number_runs(spans).withColumn("gains", gains_posts).where("gains"))
-        warehouse.merge(POSTING_RUNS, unite_runs(touched), superseded=touched.where("NOT is_new"))
+        edges = _reach(arrived).selectExpr("explode(array(since, until)) AS last_post")
+        near = warehouse.partitions_of(POSTING_RUNS, edges) or []
+        # A run is filed by its last post, so one in a later partition can reach back to the batch.
+        later = [part for part in warehouse.partitions(POSTING_RUNS) - set(near) if near and part > min(near)]
+        nearby, beyond = warehouse.read(POSTING_RUNS, near), warehouse.read(POSTING_RUNS, later)
+        if fits_broadcast(arrived) and not fits_broadcast(nearby):
+            # A small batch picks its runs out of large partitions without shuffling those.
+            touched = materialize(_touched_spans(nearby.unionByName(beyond), arrived))
+            warehouse.merge(POSTING_RUNS, unite_runs(touched), superseded=touched.where("NOT is_new"))
+        else:
+            # Otherwise picking them out costs more than one pass over all runs of the near partitions.
+            outlasting = materialize(_outlasting_runs(beyond, arrived)) if later else beyond
+            runs = unite_runs(number_runs(union_batches(nearby, outlasting, arrived)))
+            warehouse.drop_partitions(POSTING_RUNS, near)
+            warehouse.merge(POSTING_RUNS, runs, superseded=outlasting)
 
     posts = board_posts(messages).select("board_code", "message_date")
     return start_stream(posts, warehouse, "follow_posting_runs", extend_runs, every)
+
+
+def _reach(spans: DataFrame) -> DataFrame:
+    """The times, ``since`` and ``until``, within which each span joins a run of its board."""
+    since, until = F.col("first_post") - MAX_PAUSE, F.col("last_post") + MAX_PAUSE
+    return spans.select("board_code", since.alias("since"), until.alias("until"))
+
+
+def _touched_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived spans (``is_new``) and the stored runs that they join, numbered by ``run``."""
+    reach = _reach(arrived).groupBy("board_code").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    in_reach = (
+        stored.join(reach, "board_code")
+        .where("last_post >= since AND first_post <= until")
+        .select(*POSTING_RUNS.columns, F.lit(False).alias("is_new"))
+    )
+    spans = in_reach.unionByName(arrived.withColumn("is_new", F.lit(True)))
+    gains_posts = F.bool_or("is_new").over(Window.partitionBy("board_code", "run"))
+    return number_runs(spans).withColumn("gains", gains_posts).where("gains")
+
+
+def _outlasting_runs(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored runs that began before their own partition, and that an arrived span joins."""
+    crossing = stored.where(f"{thirty_days_of('first_post')} < {POSTING_RUNS.partition}").alias("run")
+    joins = F.expr("run.board_code = span.board_code AND last_post >= since AND first_post <= until")
+    return crossing.join(_reach(arrived).alias("span"), joins, "left_semi")

@@ -53,7 +53,8 @@ def _month_of(date: str) -> str:
     return f"year({date}) * 100 + month({date})"
 
 
-def _thirty_days_of(instant: str) -> str:
+def thirty_days_of(instant: str) -> str:
+    """SQL for the number of the thirty-day period that holds an instant."""
     return f"unix_seconds({instant}) DIV {30 * 24 * 3600}"
 
 
@@ -226,13 +227,13 @@ SLIDING_BUZZ = Table(
     "sliding_buzz",
     "ticker string, period_start timestamp, posts bigint, sentiment_polarity double",
     ("ticker", "period_start"),
-    _thirty_days_of("period_start"),
+    thirty_days_of("period_start"),
 )
 POSTING_RUNS = Table(
     "posting_runs",
     "board_code string, first_post timestamp, last_post timestamp, posts bigint",
     ("board_code", "last_post"),
-    _thirty_days_of("last_post"),
+    thirty_days_of("last_post"),
 )
 LAST_NOTICES = Table(
     "last_notices",

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from operator import itemgetter
 from unittest.mock import patch
 
@@ -17,7 +18,19 @@ from boardtape.streaming.runner import read_inbox
 from boardtape.streaming.sentiment import follow_daily_sentiment, publish_closed_days
 from tests import brute_force
 from tests.stops import stopping_at_step
-from tests.support import arrow, assert_same_rows, at, day, read_input, records, stated, values, write_inputs
+from tests.support import (
+    arrow,
+    assert_same_rows,
+    at,
+    configured,
+    day,
+    read_input,
+    records,
+    stated,
+    values,
+    write_inputs,
+)
+from tests.task_totals import task_totals
 
 BRUTE_FORCE = {
     "stream_prices": brute_force.streamed_history,
@@ -215,6 +228,50 @@ def test_a_late_post_unites_runs_stored_in_different_partitions(one_board, deliv
     ]
 
 
+def posts_every(minutes: int, start: str, count: int, board: str | None = "A") -> list[dict]:
+    times = (at(start) + timedelta(minutes=minutes * n) for n in range(count))
+    return [{"message_id": n, "board_code": board, "message_date": time} for n, time in enumerate(times)]
+
+
+def test_a_large_batch_reads_the_stored_runs_once(spark, as_if_large, one_board, deliver, tmp_path):
+    deliver(follow_posting_runs, one_board, tables.MESSAGES, posts_every(40, "2021-03-05", 1_000))
+    with task_totals(spark, tmp_path / "log") as totals:
+        deliver(follow_posting_runs, one_board, tables.MESSAGES, posts_every(400, "2021-03-05 00:20", 100))
+    assert totals["read"] < 1_500 and totals["shuffled"] < 2_200
+    assert values(one_board.read(tables.POSTING_RUNS), "posts") == [(1,)] * 800 + [(3,)] * 100
+
+
+def test_a_small_batch_sorts_only_the_runs_in_its_reach(spark, one_board, deliver, tmp_path):
+    deliver(follow_posting_runs, one_board, tables.MESSAGES, posts_every(40, "2021-03-05", 1_000))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        with task_totals(spark, tmp_path / "log") as totals:
+            deliver(follow_posting_runs, one_board, tables.MESSAGES, [post(1, "2021-03-05 00:20")])
+    assert totals["shuffled"] < 1_100
+    assert values(one_board.read(tables.POSTING_RUNS), "posts") == [(1,)] * 998 + [(3,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "4k"])
+def test_late_repeated_and_blank_posts_extend_a_run_that_ends_months_later(spark, one_board, deliver, broadcast_limit):
+    unbroken, apart = posts_every(30, "2021-03-10", 3_000), posts_every(40, "2021-03-05", 4_000, "B")
+    elsewhere = posts_every(30, "2021-06-01 23:30", 3, "C")
+    deliver(follow_posting_runs, one_board, tables.MESSAGES, unbroken + apart + elsewhere)
+    _, between, _, last = sorted(one_board.partitions(tables.POSTING_RUNS))
+    untouched = set(one_board.read(tables.POSTING_RUNS, [between, last]).inputFiles())
+
+    blank = [{"board_code": "A"}, *posts_every(1, "2021-03-10", 3, None), *posts_every(1, "2021-03-10", 3, "")]
+    late = posts_every(30, "2021-03-09 23:30", 3) * 2
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for batch in (blank, late + blank):
+            deliver(follow_posting_runs, one_board, tables.MESSAGES, batch)
+    runs = one_board.read(tables.POSTING_RUNS)
+    assert values(runs) == [
+        ("A", late[0]["message_date"], unbroken[-1]["message_date"], 3_006),
+        *(("B", row["message_date"], row["message_date"], 1) for row in apart),
+        ("C", elsewhere[0]["message_date"], elsewhere[-1]["message_date"], 3),
+    ]
+    assert untouched < set(runs.inputFiles())
+
+
 def test_a_price_delivery_may_be_cut_anywhere_and_stopped_in_between(spark, tmp_path, target):
     def bar(ticker: str, date: str, volume: int = 1) -> dict:
         prices = dict.fromkeys(["open", "high", "low", "close"], float(date) * volume)
